@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerspark.plans import banking, fraud
+from ledgerspark.plans import banking, claim_history, claims, fraud
 from ledgerspark.plans.ledger import clean_ledger
 from ledgerspark.sources.tables import scan
 
@@ -85,3 +85,79 @@ def fraud_report_lifetime_job(spark: SparkSession, root: str) -> DataFrame:
 def transaction_fraud_flags_job(spark: SparkSession, root: str) -> DataFrame:
     """Per-transaction fraud signal flags."""
     return fraud.transaction_fraud_flags(_ledger(spark, root))
+
+
+# Claims ------------------------------------------------------------------------
+
+def _decisions(spark: SparkSession, root: str) -> DataFrame:
+    return claims.process_claims(scan(spark, root, "claim_requests"), scan(spark, root, "claims"),
+                                 scan(spark, root, "policies"))
+
+
+def process_claims_job(spark: SparkSession, root: str) -> DataFrame:
+    """Decisions of one adjudication run over the request batch."""
+    return _decisions(spark, root)
+
+
+def resolved_claims_job(spark: SparkSession, root: str) -> DataFrame:
+    """The claims table after the run."""
+    return claims.resolved_claims(scan(spark, root, "claims"), _decisions(spark, root))
+
+
+def claim_payments_job(spark: SparkSession, root: str) -> DataFrame:
+    """Payments made by the run."""
+    return claims.claim_payments(_decisions(spark, root))
+
+
+def claim_fraud_cases_job(spark: SparkSession, root: str) -> DataFrame:
+    """Fraud cases recorded by the run."""
+    return claims.claim_fraud_cases(_decisions(spark, root))
+
+
+def claim_errors_job(spark: SparkSession, root: str) -> DataFrame:
+    """Requests the run cannot process."""
+    return claims.claim_errors(scan(spark, root, "claim_requests"), scan(spark, root, "claims"))
+
+
+def claim_audit_log_job(spark: SparkSession, root: str) -> DataFrame:
+    """Every action the run takes."""
+    return claims.claim_audit_log(_decisions(spark, root))
+
+
+def rejection_reason_summary_job(spark: SparkSession, root: str) -> DataFrame:
+    """Run outcome by reason."""
+    return claims.rejection_reason_summary(_decisions(spark, root))
+
+
+def process_claims_unchecked_job(spark: SparkSession, root: str) -> DataFrame:
+    """The naive claim procedure over every request."""
+    return claims.process_claims_unchecked(scan(spark, root, "claim_requests"),
+                                           scan(spark, root, "claims"))
+
+
+def double_payments_job(spark: SparkSession, root: str) -> DataFrame:
+    """Claims paid more than once."""
+    return claim_history.double_payments(scan(spark, root, "payments"))
+
+
+def payment_reconciliation_job(spark: SparkSession, root: str) -> DataFrame:
+    """Payment history checked against claims."""
+    return claim_history.payment_reconciliation(scan(spark, root, "payments"),
+                                                scan(spark, root, "claims"))
+
+
+def policy_claim_summary_job(spark: SparkSession, root: str) -> DataFrame:
+    """Claims per policy."""
+    return claim_history.policy_claim_summary(scan(spark, root, "policies"),
+                                              scan(spark, root, "claims"))
+
+
+def policy_payout_totals_job(spark: SparkSession, root: str) -> DataFrame:
+    """Payouts per policy against the insured amount."""
+    return claim_history.policy_payout_totals(scan(spark, root, "payments"),
+                                              scan(spark, root, "policies"))
+
+
+def monthly_claim_volume_job(spark: SparkSession, root: str) -> DataFrame:
+    """Claims filed per month."""
+    return claim_history.monthly_claim_volume(scan(spark, root, "claims"))

@@ -28,7 +28,7 @@ def _fragment(name: str) -> str:
 def statement(name: str) -> str:
     """The SQL statement for job ``name`` with its shared fragments filled in."""
     text = (_HERE / f"{name}.sql").read_text()
-    parts = {"ledger": _fragment("ledger")}
+    parts = {"ledger": _fragment("ledger"), "decisions": _fragment("decisions")}
     if "{signals}" in text:
         parts["signals"] = _fragment("fraud_signals").replace(
             "{in_period}", _PERIODS.get(name, "TRUE"))
