@@ -10,7 +10,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerspark.plans import banking, claim_history, claims, fraud
+from ledgerspark.plans import banking, claim_history, claims, fraud, quality
+from ledgerspark.plans.ledger import first_deliveries
+from ledgerspark.sources.schemas import RAW_SCHEMAS
 from ledgerspark.plans.ledger import clean_ledger
 from ledgerspark.sources.tables import scan
 
@@ -161,3 +163,60 @@ def policy_payout_totals_job(spark: SparkSession, root: str) -> DataFrame:
 def monthly_claim_volume_job(spark: SparkSession, root: str) -> DataFrame:
     """Claims filed per month."""
     return claim_history.monthly_claim_volume(scan(spark, root, "claims"))
+
+
+# Loads and validation ------------------------------------------------------------
+
+def _all_tables(spark: SparkSession, root: str) -> dict[str, DataFrame]:
+    return {t: scan(spark, root, t) for t in RAW_SCHEMAS}
+
+
+def ledger_load_job(spark: SparkSession, root: str) -> DataFrame:
+    """Accepted rows of the ledger load."""
+    return quality.ledger_load(scan(spark, root, "ledger_entries"), _customers(spark, root))[0]
+
+
+def customer_load_job(spark: SparkSession, root: str) -> DataFrame:
+    """Accepted rows of the customer load."""
+    return quality.customer_load(_customers(spark, root))[0]
+
+
+def evaluation_load_job(spark: SparkSession, root: str) -> DataFrame:
+    """Accepted rows of the evaluation load."""
+    return quality.evaluation_load(scan(spark, root, "evaluates"), _customers(spark, root))[0]
+
+
+def suspicious_note_load_job(spark: SparkSession, root: str) -> DataFrame:
+    """Accepted rows of the transaction-note load."""
+    return quality.suspicious_note_load(scan(spark, root, "suspicious_transactions"),
+                                        scan(spark, root, "ledger_entries"))[0]
+
+
+def claim_load_job(spark: SparkSession, root: str) -> DataFrame:
+    """Accepted rows of the claims load."""
+    return quality.claim_load(scan(spark, root, "claims"), scan(spark, root, "policies"))[0]
+
+
+def primary_key_violations_job(spark: SparkSession, root: str) -> DataFrame:
+    """NULL and repeated primary keys."""
+    return quality.primary_key_violations(_all_tables(spark, root))
+
+
+def orphan_references_job(spark: SparkSession, root: str) -> DataFrame:
+    """Dangling references."""
+    return quality.orphan_references(_all_tables(spark, root))
+
+
+def type_violations_job(spark: SparkSession, root: str) -> DataFrame:
+    """Values beyond declared lengths and precision."""
+    return quality.type_violations(_all_tables(spark, root))
+
+
+def ledger_conflicts_job(spark: SparkSession, root: str) -> DataFrame:
+    """Transactions delivered in several versions."""
+    return quality.ledger_conflicts(scan(spark, root, "ledger_entries"))
+
+
+def late_arrivals_job(spark: SparkSession, root: str) -> DataFrame:
+    """Transactions recorded more than a day late."""
+    return quality.late_arrivals(first_deliveries(scan(spark, root, "ledger_entries")))
