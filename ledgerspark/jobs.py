@@ -10,7 +10,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerspark.plans import banking, claim_history, claims, fraud, quality
+from ledgerspark.plans import (banking, claim_history, claims, fraud, insights, profile, quality,
+                               snapshots)
 from ledgerspark.plans.ledger import first_deliveries
 from ledgerspark.sources.schemas import RAW_SCHEMAS
 from ledgerspark.plans.ledger import clean_ledger
@@ -220,3 +221,113 @@ def ledger_conflicts_job(spark: SparkSession, root: str) -> DataFrame:
 def late_arrivals_job(spark: SparkSession, root: str) -> DataFrame:
     """Transactions recorded more than a day late."""
     return quality.late_arrivals(first_deliveries(scan(spark, root, "ledger_entries")))
+
+
+# Insights ------------------------------------------------------------------------
+
+def activity_ranking_job(spark: SparkSession, root: str) -> DataFrame:
+    """The 100 most active customers."""
+    return insights.activity_ranking(_ledger(spark, root))
+
+
+def top_depositors_job(spark: SparkSession, root: str) -> DataFrame:
+    """The ten largest depositors of the trailing year."""
+    return insights.top_depositors(_ledger(spark, root))
+
+
+def top_withdrawers_job(spark: SparkSession, root: str) -> DataFrame:
+    """The ten largest withdrawers of the trailing year."""
+    return insights.top_withdrawers(_ledger(spark, root))
+
+
+def balance_swings_job(spark: SparkSession, root: str) -> DataFrame:
+    """Daily balance changes per customer."""
+    return insights.balance_swings(_ledger(spark, root))
+
+
+def vip_high_value_job(spark: SparkSession, root: str) -> DataFrame:
+    """Large transactions by VIP flag."""
+    return insights.vip_high_value(_customers(spark, root), _ledger(spark, root))
+
+
+def anomalous_amounts_job(spark: SparkSession, root: str) -> DataFrame:
+    """Amounts far above the customer's median."""
+    return insights.anomalous_amounts(_ledger(spark, root))
+
+
+def monthly_cash_flow_job(spark: SparkSession, root: str) -> DataFrame:
+    """Bank-wide monthly cash flow."""
+    return insights.monthly_cash_flow(_ledger(spark, root))
+
+
+def monthly_statements_job(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly statements per customer."""
+    return insights.monthly_statements(_ledger(spark, root))
+
+
+def bank_daily_totals_job(spark: SparkSession, root: str) -> DataFrame:
+    """Bank-wide daily totals."""
+    return insights.bank_daily_totals(_ledger(spark, root))
+
+
+def country_cash_flow_job(spark: SparkSession, root: str) -> DataFrame:
+    """Cash flow by transaction location."""
+    return insights.country_cash_flow(_ledger(spark, root), _customers(spark, root))
+
+
+def latest_customer_scores_job(spark: SparkSession, root: str) -> DataFrame:
+    """Scorings on each customer's latest evaluation date."""
+    return insights.latest_customer_scores(scan(spark, root, "evaluates"))
+
+
+def flagged_transaction_details_job(spark: SparkSession, root: str) -> DataFrame:
+    """Analyst notes with their transaction and customer."""
+    return insights.flagged_transaction_details(scan(spark, root, "suspicious_transactions"),
+                                                _ledger(spark, root), _customers(spark, root))
+
+
+def incoming_transfers_job(spark: SparkSession, root: str) -> DataFrame:
+    """Transfers received per bank customer."""
+    return insights.incoming_transfers(_ledger(spark, root), _customers(spark, root))
+
+
+def transfer_counterparties_job(spark: SparkSession, root: str) -> DataFrame:
+    """Transfer volume per sender and destination."""
+    return insights.transfer_counterparties(_ledger(spark, root))
+
+
+def dormant_customers_job(spark: SparkSession, root: str) -> DataFrame:
+    """Customers inactive over the trailing year."""
+    return insights.dormant_customers(_customers(spark, root), _ledger(spark, root))
+
+
+def suspicious_report_counts_job(spark: SparkSession, root: str) -> DataFrame:
+    """Analyst reports per customer."""
+    return insights.suspicious_report_counts(scan(spark, root, "suspicious_activity"),
+                                             _customers(spark, root))
+
+
+def customer_profile_job(spark: SparkSession, root: str) -> DataFrame:
+    """Activity, risk and claims per customer."""
+    return profile.customer_profile(_customers(spark, root), _ledger(spark, root),
+                                    scan(spark, root, "claims"))
+
+
+def account_balance_snapshot_job(spark: SparkSession, root: str) -> DataFrame:
+    """Derived current-balance table."""
+    return snapshots.account_balance_snapshot(_ledger(spark, root), _customers(spark, root))
+
+
+def daily_balance_snapshot_job(spark: SparkSession, root: str) -> DataFrame:
+    """Derived dated-balance table."""
+    return snapshots.daily_balance_snapshot(_ledger(spark, root), _customers(spark, root))
+
+
+def transaction_stats_snapshot_job(spark: SparkSession, root: str) -> DataFrame:
+    """Derived transaction statistics table."""
+    return snapshots.transaction_stats_snapshot(_ledger(spark, root), _customers(spark, root))
+
+
+def transaction_summary_snapshot_job(spark: SparkSession, root: str) -> DataFrame:
+    """Derived deposit and withdrawal summary table."""
+    return snapshots.transaction_summary_snapshot(_ledger(spark, root), _customers(spark, root))

@@ -246,3 +246,11 @@ def transaction_fraud_flags(ledger: DataFrame) -> DataFrame:
         F.coalesce(cross, F.lit(False)).alias("cross_country"),
         F.coalesce(dup, F.lit(False)).alias("duplicate"),
         _self_transfer().alias("self_transfer"))
+
+
+def risk_levels(customers: DataFrame, ledger: DataFrame, as_of: dt.date = AS_OF,
+                months: int = 6) -> DataFrame:
+    """Per customer: the fraud report's risk level, without the report's sort."""
+    joined = (_signals(customers, ledger, months_before(as_of, months))
+              .join(cross_country_counts(ledger), "customer_id", "left"))
+    return _fraud_columns(joined, money("dated_balance")).select("customer_id", "risk_level")
