@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerspark.plans import (banking, claim_history, claims, fraud, insights, profile, quality,
+from ledgerspark.plans import (approx, banking, claim_history, claims, fraud, insights, profile, quality,
                                snapshots)
 from ledgerspark.plans.ledger import first_deliveries
 from ledgerspark.sources.schemas import RAW_SCHEMAS
@@ -331,3 +331,25 @@ def transaction_stats_snapshot_job(spark: SparkSession, root: str) -> DataFrame:
 def transaction_summary_snapshot_job(spark: SparkSession, root: str) -> DataFrame:
     """Derived deposit and withdrawal summary table."""
     return snapshots.transaction_summary_snapshot(_ledger(spark, root), _customers(spark, root))
+
+
+# Approximate statistics -------------------------------------------------------
+
+def approx_median_amounts_job(spark: SparkSession, root: str) -> DataFrame:
+    """Sketched six-month medians per customer."""
+    return approx.approx_median_amounts(_ledger(spark, root))
+
+
+def approx_daily_active_customers_job(spark: SparkSession, root: str) -> DataFrame:
+    """Sketched distinct active customers per day and month."""
+    return approx.approx_daily_active_customers(_ledger(spark, root))
+
+
+def approx_amount_quantiles_job(spark: SparkSession, root: str) -> DataFrame:
+    """Sketched amount quantiles per type."""
+    return approx.approx_amount_quantiles(_ledger(spark, root))
+
+
+def approx_heavy_customers_job(spark: SparkSession, root: str) -> DataFrame:
+    """Customers holding at least 1% of the ledger."""
+    return approx.approx_heavy_customers(_ledger(spark, root))
