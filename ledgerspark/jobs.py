@@ -10,8 +10,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerspark.plans import (approx, banking, claim_history, claims, fraud, insights, profile, quality,
-                               snapshots)
+from ledgerspark.plans import (approx, banking, claim_history, claims, fraud, insights, outliers,
+                               profile, quality, snapshots, transfers)
 from ledgerspark.plans.ledger import first_deliveries
 from ledgerspark.sources.schemas import RAW_SCHEMAS
 from ledgerspark.plans.ledger import clean_ledger
@@ -353,3 +353,13 @@ def approx_amount_quantiles_job(spark: SparkSession, root: str) -> DataFrame:
 def approx_heavy_customers_job(spark: SparkSession, root: str) -> DataFrame:
     """Customers holding at least 1% of the ledger."""
     return approx.approx_heavy_customers(_ledger(spark, root))
+
+
+def transaction_outlier_scores_job(spark: SparkSession, root: str) -> DataFrame:
+    """Per-transaction outlier scores against each customer's history."""
+    return outliers.transaction_outlier_scores(_ledger(spark, root))
+
+
+def transfer_rings_job(spark: SparkSession, root: str) -> DataFrame:
+    """Groups of customers linked by transfers."""
+    return transfers.transfer_rings(_ledger(spark, root), _customers(spark, root))
