@@ -83,8 +83,11 @@ def claim_context(batch: DataFrame, policies: DataFrame, claims: DataFrame,
             .withColumn("claim_count", F.coalesce(F.col("claim_count"), F.lit(0)).cast("bigint")))
 
 
-def decide(context: DataFrame, resolution: Column) -> DataFrame:
-    """Status, fraud flag and resolution time for each claim in context."""
+def decide(context: DataFrame, resolution: Column, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Status, fraud flag and resolution time for each claim in context.
+
+    ``keep`` names extra context columns to carry in front of the decision columns.
+    """
     rejected = rejected_for_policy() | rejected_for_amount()
     fraud = F.coalesce((F.col("claim_count") > FREQUENT_CLAIMS)
                        | (F.col("claim_amount") > F.col("insured_amount") * F.lit(FRAUD_SHARE)),
@@ -93,7 +96,7 @@ def decide(context: DataFrame, resolution: Column) -> DataFrame:
             .withColumn("status", F.when(rejected, F.lit(REJECTED)).otherwise(F.lit(APPROVED)))
             .withColumn("fraud_flag", fraud)
             .withColumn("resolution_date", resolution)
-            .select(*DECISION_COLUMNS))
+            .select(*keep, *DECISION_COLUMNS))
 
 
 def batch_claims(requests: DataFrame, claims: DataFrame,
