@@ -41,23 +41,33 @@ def _small_star(edges: DataFrame) -> DataFrame:
     return _oriented(moved.unionByName(centre))
 
 
+def _is_star_forest(edges: DataFrame) -> bool:
+    """True when no node is both a larger endpoint (leaf) and a smaller one (centre).
+
+    Then every component of ``edges`` is a star whose centre is smaller than all
+    its leaves, i.e. each leaf already points at its component's smallest id.
+    """
+    leaves = edges.select("u").distinct()
+    centres = edges.select(F.col("v").alias("u")).distinct()
+    return leaves.join(centres, "u", "left_semi").limit(1).count() == 0
+
+
 def connected_components(edges: DataFrame, max_rounds: int = 64) -> DataFrame:
     """Map every node that has an edge to the smallest node id of its component.
 
     ``edges`` has columns ``u`` and ``v`` (non-NULL ids). Returns (node, component).
+    The rounds preserve connectivity, so they can stop as soon as the edge set
+    is a forest of stars centred on each component's minimum.
     """
     spark = edges.sparkSession
     checkpoint_root(spark)
     current = _oriented(edges).checkpoint()
-    for _ in range(max_rounds):
-        nxt = _small_star(_large_star(current)).checkpoint()
-        changed = (nxt.exceptAll(current).limit(1).count()
-                   + current.exceptAll(nxt).limit(1).count())
-        current = nxt
-        if changed == 0:
-            break
-    else:
-        raise RuntimeError(f"components did not converge in {max_rounds} rounds")
+    rounds = 0
+    while not _is_star_forest(current):
+        if rounds == max_rounds:
+            raise RuntimeError(f"components did not converge in {max_rounds} rounds")
+        current = _small_star(_large_star(current)).checkpoint()
+        rounds += 1
     stars = current.select(F.col("u").alias("node"), F.col("v").alias("component"))
     centres = current.select(F.col("v").alias("node"), F.col("v").alias("component")).distinct()
     return stars.unionByName(centres)

@@ -53,9 +53,9 @@ def transaction_outlier_scores(ledger: DataFrame, fit_until: dt.date | None = No
         F.col("median").alias("own_median"), F.col("mad").alias("own_mad"))
     bank = _robust_fit(past.select("type_key", "amount"), ["type_key"]).select(
         "type_key", F.col("median").alias("bank_median"), F.col("mad").alias("bank_mad"))
-    # One bank-wide row per transaction type: bounded by the number of types.
+    # One bank-wide row per stored type; AQE broadcasts it when its measured size is small.
     scored = (rows.join(own, ["customer_id", "type_key"], "left")
-              .join(F.broadcast(bank), "type_key", "left"))
+              .join(bank, "type_key", "left"))
     use_own = F.coalesce(F.col("own_mad") > 0, F.lit(False))
     use_bank = ~use_own & F.coalesce(F.col("bank_mad") > 0, F.lit(False))
     median = F.when(use_own, F.col("own_median")).when(use_bank, F.col("bank_median"))

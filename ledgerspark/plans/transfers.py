@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerspark.operators.components import connected_components
+from ledgerspark.session import checkpoint_root
 
 
 def transfer_edges(ledger: DataFrame, customers: DataFrame) -> DataFrame:
@@ -25,8 +26,14 @@ def transfer_edges(ledger: DataFrame, customers: DataFrame) -> DataFrame:
 
 
 def transfer_rings(ledger: DataFrame, customers: DataFrame) -> DataFrame:
-    """Customers in groups of two or more linked by transfers in either direction."""
-    edges = transfer_edges(ledger, customers)
+    """Customers in groups of two or more linked by transfers in either direction.
+
+    The transfer edges are read twice (for the components and for counting
+    transfers per ring), so they are checkpointed once instead of deduplicating
+    the ledger twice.
+    """
+    checkpoint_root(ledger.sparkSession)
+    edges = transfer_edges(ledger, customers).checkpoint()
     comps = connected_components(edges.select(F.col("sender").alias("u"),
                                               F.col("destination").alias("v")))
     sizes = comps.groupBy("component").agg(F.count(F.lit(1)).alias("ring_size"))
