@@ -372,3 +372,13 @@ def transaction_outlier_scores_job(spark: SparkSession, root: str) -> DataFrame:
 def transfer_rings_job(spark: SparkSession, root: str) -> DataFrame:
     """Groups of customers linked by transfers."""
     return transfers.transfer_rings(_ledger(spark, root), _customers(spark, root))
+
+
+def ledger_feed_quality_job(spark: SparkSession, root: str) -> DataFrame:
+    """What the ledger feed delivered per arrival day."""
+    return quality.ledger_feed_quality(scan(spark, root, "ledger_entries"), _customers(spark, root))
+
+
+def customer_risk_trend_job(spark: SparkSession, root: str) -> DataFrame:
+    """Fraud signals and risk level per customer and month."""
+    return fraud.customer_risk_trend(_ledger(spark, root))

@@ -254,3 +254,40 @@ def risk_levels(customers: DataFrame, ledger: DataFrame, as_of: dt.date = AS_OF,
     joined = (_signals(customers, ledger, months_before(as_of, months))
               .join(cross_country_counts(ledger), "customer_id", "left"))
     return _fraud_columns(joined, money("dated_balance")).select("customer_id", "risk_level")
+
+
+def customer_risk_trend(ledger: DataFrame) -> DataFrame:
+    """Per customer and calendar month with dated rows: the fraud report's signals
+    and risk rule applied to that month alone.
+
+    Duplicates and cross-country rows are same-day signals, so a month's count
+    is the sum over its days of the same grouped counts the report uses; the
+    withdrawal mean and exact median are taken over the month's withdrawals.
+    """
+    dated = customer_rows(ledger).where(F.col("day").isNotNull()).withColumn("month", F.trunc("day", "month"))
+    base = dated.groupBy("customer_id", "month").agg(
+        F.count(F.lit(1)).alias("transactions"),
+        F.count_if(_self_transfer()).alias("self_transfers"),
+        F.count(F.when(F.col("is_withdrawal"), F.col("amount"))).alias("withdrawal_n"),
+        F.sum(F.when(F.col("is_withdrawal"), F.col("amount"))).alias("withdrawal_sum"))
+    dups = (dated.where(F.col("amount").isNotNull())
+            .groupBy("customer_id", "month", "day", "amount").agg(F.count(F.lit(1)).alias("n"))
+            .where(F.col("n") > 1).groupBy("customer_id", "month")
+            .agg(F.sum("n").alias("duplicate_transactions")))
+    cross = (cross_country_groups(ledger).where("flagged")
+             .groupBy("customer_id", F.trunc("day", "month").alias("month"))
+             .agg(F.sum("n").alias("cross_country_withdrawals")))
+    wd = dated.where(F.col("is_withdrawal")).select("customer_id", "month", "amount")
+    med = median_bounds(wd, ["customer_id", "month"], "amount").select(
+        "customer_id", "month", F.col("lo").alias("withdrawal_lo"), F.col("hi").alias("withdrawal_hi"))
+    keys = ["customer_id", "month"]
+    joined = (base.join(dups, keys, "left").join(cross, keys, "left").join(med, keys, "left"))
+    c = F.coalesce(F.col("cross_country_withdrawals"), F.lit(0)).cast("bigint")
+    d = F.coalesce(F.col("duplicate_transactions"), F.lit(0)).cast("bigint")
+    s = F.col("self_transfers").cast("bigint")
+    return joined.select(
+        "customer_id", "month", F.col("transactions").cast("bigint").alias("transactions"),
+        c.alias("cross_country_withdrawals"), d.alias("duplicate_transactions"), s.alias("self_transfers"),
+        _mean("withdrawal_sum", "withdrawal_n").alias("avg_withdrawal"),
+        median_value("withdrawal_lo", "withdrawal_hi").alias("median_withdrawal"),
+        risk_level(c, d, s, _moderate()).alias("risk_level"))

@@ -201,3 +201,41 @@ def late_arrivals(ledger: DataFrame, hours: int = 24) -> DataFrame:
             .where(delay > F.lit(hours * 3_600_000_000))
             .select("transaction_id", "customer_id", "transaction_date", "recorded_at",
                     (delay / F.lit(3_600_000_000.0)).alias("delay_hours")))
+
+
+def ledger_feed_quality(ledger_entries: DataFrame, customers: DataFrame, late_hours: int = 24) -> DataFrame:
+    """Per day of arrival (date part of ``recorded_at``), what the ledger feed delivered.
+
+    ``deliveries``: rows that arrived. ``new_transactions``: first arrivals of
+    a transaction's earliest version. ``exact_repeats``: rows identical in
+    every column to another row that arrived no later (all but one of each
+    identical group). ``corrections``: first arrivals of a version that
+    differs from the transaction's earliest one. ``late_rows``: recorded more
+    than ``late_hours`` after ``transaction_date``. The last three counts are
+    rows failing a load rule on their own: unknown customer, type longer than
+    20 characters, amount beyond NUMBER(12,2).
+
+    One window per transaction id (ordered by the whole row) classifies every
+    row, so the feed is shuffled once, by transaction id.
+    """
+    cols = [c for c in ledger_entries.columns if c not in ("transaction_id", "recorded_at")]
+    content = F.struct("recorded_at", *cols)
+    by_id = Window.partitionBy("transaction_id")
+    ordered = by_id.orderBy("recorded_at", *cols)
+    rows = _known(ledger_entries, "customer_id", customers, "customer_id", "_known")
+    rows = (rows
+            .withColumn("_repeat", F.coalesce(F.lag(content).over(ordered) == content, F.lit(False)))
+            .withColumn("_earliest", F.coalesce(F.min(content).over(by_id) == content, F.lit(False))))
+    late = F.timestamp_diff("MICROSECOND", F.col("transaction_date"), F.col("recorded_at")) \
+        > F.lit(late_hours * 3_600_000_000)
+    limit = TEXT_LIMITS["ledger_entries"]["transaction_type"]
+    return rows.groupBy(F.to_date("recorded_at").alias("recorded_day")).agg(
+        F.count(F.lit(1)).alias("deliveries"),
+        F.count_if(F.col("_earliest") & ~F.col("_repeat")).alias("new_transactions"),
+        F.count_if(F.col("_repeat")).alias("exact_repeats"),
+        F.count_if(~F.col("_earliest") & ~F.col("_repeat")).alias("corrections"),
+        F.count_if(F.coalesce(late, F.lit(False))).alias("late_rows"),
+        F.count_if(F.col("customer_id").isNotNull() & ~F.col("_known")).alias("unknown_customer"),
+        F.count_if(F.coalesce(_too_long("transaction_type", limit), F.lit(False))).alias("type_too_long"),
+        F.count_if(F.coalesce(F.abs(F.col("amount")) > F.lit(Decimal(MAX_LEDGER_AMOUNT)), F.lit(False)))
+         .alias("amount_out_of_range"))
