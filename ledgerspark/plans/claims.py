@@ -14,10 +14,11 @@ from __future__ import annotations
 import datetime as dt
 from decimal import Decimal
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerspark.functions.rules import years_before
+from ledgerspark.operators.dedup import with_key_count
 
 APPROVED = "Approved"
 REJECTED = "Rejected"
@@ -45,7 +46,7 @@ def _ts(value: dt.datetime) -> Column:
 
 def with_match_count(claims: DataFrame) -> DataFrame:
     """Claims rows with ``matches``: how many rows share their claim id."""
-    return claims.withColumn("matches", F.count(F.lit(1)).over(Window.partitionBy("claim_id")))
+    return with_key_count(claims, "claim_id", "matches")
 
 
 def single_claims(claims: DataFrame) -> DataFrame:

@@ -228,23 +228,24 @@ def fraud_report_lifetime(customers: DataFrame, ledger: DataFrame,
 def transaction_fraud_flags(ledger: DataFrame) -> DataFrame:
     """Per ledger row of a customer: which of the three fraud signals it raises.
 
-    The ledger is shuffled once by (customer, day); both windows reuse that
-    partitioning because (customer, day, amount) refines it.
+    The flags come from the same grouped tables as the report's counts
+    (flagged (customer, day, location) groups and repeated (customer, day,
+    amount) groups), joined back to the rows. Those tables are far smaller
+    than the ledger, and a skewed join partition can be split by adaptive
+    execution, unlike a window over one busy customer-day.
     """
     rows = customer_rows(ledger)
-    same_day = Window.partitionBy("customer_id", "day")
-    same_amount = Window.partitionBy("customer_id", "day", "amount")
-    wd_location = F.when(F.col("is_withdrawal"), F.col("location"))
-    lo = F.min(wd_location).over(same_day)
-    hi = F.max(wd_location).over(same_day)
-    dated = F.col("day").isNotNull()
-    cross = (dated & F.col("location").isNotNull() & lo.isNotNull()
-             & ((F.col("location") != lo) | (F.col("location") != hi)))
-    dup = dated & F.col("amount").isNotNull() & (F.count(F.lit(1)).over(same_amount) > 1)
-    return rows.select(
+    cross = (cross_country_groups(ledger).where("flagged")
+             .select("customer_id", "day", "location", F.lit(True).alias("_cross")))
+    repeated = (rows.where(F.col("day").isNotNull() & F.col("amount").isNotNull())
+                .groupBy("customer_id", "day", "amount").agg(F.count(F.lit(1)).alias("n"))
+                .where(F.col("n") > 1).select("customer_id", "day", "amount", F.lit(True).alias("_dup")))
+    joined = (rows.join(cross, ["customer_id", "day", "location"], "left")
+              .join(repeated, ["customer_id", "day", "amount"], "left"))
+    return joined.select(
         "transaction_id", "customer_id", "day",
-        F.coalesce(cross, F.lit(False)).alias("cross_country"),
-        F.coalesce(dup, F.lit(False)).alias("duplicate"),
+        F.coalesce(F.col("_cross"), F.lit(False)).alias("cross_country"),
+        F.coalesce(F.col("_dup"), F.lit(False)).alias("duplicate"),
         _self_transfer().alias("self_transfer"))
 
 

@@ -11,24 +11,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerspark.functions.rules import DEPOSIT, TRANSFER, WITHDRAWAL, day_of, is_type, signed_amount
+from ledgerspark.operators.dedup import first_per_key
 
 
 def first_deliveries(ledger_entries: DataFrame) -> DataFrame:
     """One row per ``transaction_id``: the delivery with the earliest ``recorded_at``.
 
-    Written as the minimum of a struct led by ``recorded_at``: the aggregate
-    combines map-side, and because a struct minimum depends on every field,
-    Catalyst cannot prune it differently for different consumers. All
-    aggregates of one report therefore share a single scan of the feed and a
-    single shuffle by transaction id (Spark reuses the exchange). Deliveries
-    with the same id and ``recorded_at`` are exact copies, so the minimum is
-    the earliest delivery.
+    Deliveries with the same id and ``recorded_at`` are exact copies, so the
+    first in that order is the earliest delivery. The aggregate combines
+    map-side, and all aggregates of one report share its single shuffle by
+    transaction id (see ``operators.dedup.first_per_key``).
     """
-    rest = [c for c in ledger_entries.columns if c not in ("transaction_id", "recorded_at")]
-    earliest = ledger_entries.groupBy("transaction_id").agg(
-        F.min(F.struct("recorded_at", *rest)).alias("_first"))
-    return earliest.select("transaction_id", *[F.col(f"_first.{c}").alias(c) for c in rest],
-                           F.col("_first.recorded_at").alias("recorded_at"))
+    return first_per_key(ledger_entries, ["transaction_id"], ["recorded_at"])
 
 
 def enrich(ledger: DataFrame) -> DataFrame:

@@ -24,8 +24,11 @@ from ledgerspark.sources.schemas import RAW_SCHEMAS, TRANSACTIONS_SCHEMA
 from ledgerspark.sources.sinks import RunTable, SnapshotTable
 
 
-def _quarantine_schema(schema: T.StructType) -> T.StructType:
-    return T.StructType(schema.fields + [T.StructField("reject_reason", T.StringType())])
+def _quarantine_schema(schema: T.StructType, counted: bool = False) -> T.StructType:
+    fields = schema.fields + [T.StructField("reject_reason", T.StringType())]
+    if counted:
+        fields.append(T.StructField("deliveries", T.LongType()))
+    return T.StructType(fields)
 
 
 def load_run(raw: DataFrame, loader, key: str, target: RunTable, quarantine: RunTable,
@@ -41,6 +44,8 @@ def load_run(raw: DataFrame, loader, key: str, target: RunTable, quarantine: Run
     prior = target.read(spark, exclude_run=run_id).select(key).where(F.col(key).isNotNull()).distinct()
     repeats = raw.join(prior, key, "left_semi").withColumn("reject_reason", F.lit(quality.DUPLICATE_KEY))
     accepted, rejected = loader(raw.join(prior, key, "left_anti"))
+    if "deliveries" in rejected.columns:
+        repeats = repeats.groupBy(*raw.columns, "reject_reason").agg(F.count(F.lit(1)).alias("deliveries"))
     target.write(accepted, run_id)
     quarantine.write(rejected.unionByName(repeats.select(*rejected.columns)), run_id)
 
@@ -50,7 +55,8 @@ def load_ledger(ledger_entries: DataFrame, customers: DataFrame, target_path: st
     """Load the ledger feed into the declared transactions table."""
     load_run(ledger_entries, lambda raw: quality.ledger_load(raw, customers), "transaction_id",
              RunTable(target_path, TRANSACTIONS_SCHEMA),
-             RunTable(quarantine_path, _quarantine_schema(RAW_SCHEMAS["ledger_entries"])), run_id)
+             RunTable(quarantine_path, _quarantine_schema(RAW_SCHEMAS["ledger_entries"], counted=True)),
+             run_id)
 
 
 # Loaders of the keyed tables: (raw table name, key, split function taking the

@@ -16,6 +16,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgerspark.operators.dedup import with_key_count
 from ledgerspark.sources.schemas import (FOREIGN_KEYS, MAX_LEDGER_AMOUNT, PRIMARY_KEYS,
                                          SCORE_RANGE, TEXT_LIMITS)
 
@@ -50,8 +51,9 @@ def split_rejects(df: DataFrame, reason: Column, columns: list[str]) -> tuple[Da
     return accepted, rejected
 
 
-def _repeated(key: str) -> Column:
-    return F.count(F.lit(1)).over(Window.partitionBy(key)) > 1
+def _repeated() -> Column:
+    """The row's key is held by another row too (``_key_rows`` from ``with_key_count``)."""
+    return F.col("_key_rows") > 1
 
 
 def ledger_load(ledger_entries: DataFrame, customers: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -59,52 +61,62 @@ def ledger_load(ledger_entries: DataFrame, customers: DataFrame) -> tuple[DataFr
 
     A delivery is valid when its customer is known (or NULL), its type fits 20
     characters and its amount fits NUMBER(12,2). Deliveries after the accepted
-    one are duplicates; earlier invalid ones keep their own reason, so a later
-    corrected delivery of a rejected id can still be accepted.
+    one, and further copies of it, are duplicates; earlier invalid ones keep
+    their own reason, so a later corrected delivery of a rejected id can
+    still be accepted.
+
+    Exact copies are first collapsed into distinct versions with a
+    ``deliveries`` count (combined map-side), so the per-id ordering sees a
+    handful of versions however many copies the feed repeated. The quarantine
+    holds one row per rejected version and reason, with its ``deliveries``.
     """
-    rows = _known(ledger_entries, "customer_id", customers, "customer_id", "_known")
+    versions = ledger_entries.groupBy(*ledger_entries.columns).agg(F.count(F.lit(1)).alias("deliveries"))
+    rows = _known(versions, "customer_id", customers, "customer_id", "_known")
     invalid = _first_reason(
         (F.col("customer_id").isNotNull() & ~F.col("_known"), "unknown customer"),
         (_too_long("transaction_type", TEXT_LIMITS["ledger_entries"]["transaction_type"]),
          "type too long"),
         (F.abs(F.col("amount")) > F.lit(Decimal(MAX_LEDGER_AMOUNT)), "amount out of range"))
     rows = rows.withColumn("_invalid", invalid)
-    by_id = Window.partitionBy("transaction_id")
-    valid_order = by_id.orderBy(F.col("_invalid").isNotNull(), F.col("recorded_at"))
-    rows = (rows
-            .withColumn("_first_valid", F.min(F.when(F.col("_invalid").isNull(), F.col("recorded_at"))).over(by_id))
-            .withColumn("_pos", F.row_number().over(valid_order)))
-    accepted_row = F.col("_invalid").isNull() & (F.col("_pos") == 1)
-    after = F.coalesce(F.col("recorded_at") >= F.col("_first_valid"), F.lit(False)) & ~accepted_row
-    reason = F.when(accepted_row, F.lit(None).cast("string")) \
-        .when(after, F.lit(DUPLICATE_KEY)).otherwise(F.col("_invalid"))
-    tagged = rows.withColumn("reject_reason", reason)
-    accepted = tagged.where(F.col("reject_reason").isNull()).select(
+    first_valid = F.min(F.when(F.col("_invalid").isNull(), F.col("recorded_at"))).over(
+        Window.partitionBy("transaction_id"))
+    rows = rows.withColumn("_first_valid", first_valid)
+    accepted_version = F.col("_invalid").isNull() & (F.col("recorded_at") == F.col("_first_valid"))
+    later = F.coalesce(F.col("recorded_at") > F.col("_first_valid"), F.lit(False))
+    rows = rows.withColumn("_accepted", F.coalesce(accepted_version, F.lit(False)))
+    accepted = rows.where(F.col("_accepted")).select(
         "transaction_id", "customer_id", "transaction_type",
         F.col("amount").cast("decimal(12,2)").alias("amount"),
         F.to_date("transaction_date").alias("transaction_date"),
         "location", "destination_customer")
-    rejected = tagged.where(F.col("reject_reason").isNotNull()).select(*ledger_entries.columns,
-                                                                       "reject_reason")
-    return accepted, rejected
+    raw_cols = ledger_entries.columns
+    copies = rows.where(F.col("_accepted") & (F.col("deliveries") > 1)).select(
+        *raw_cols, F.lit(DUPLICATE_KEY).alias("reject_reason"),
+        (F.col("deliveries") - 1).alias("deliveries"))
+    others = rows.where(~F.col("_accepted")).select(
+        *raw_cols, F.when(later, F.lit(DUPLICATE_KEY)).otherwise(F.col("_invalid")).alias("reject_reason"),
+        "deliveries")
+    return accepted, others.unionByName(copies)
 
 
 def customer_load(customers: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Reject every row of a repeated customer id, then over-long names and account types."""
     limits = TEXT_LIMITS["bank_customers"]
+    customers = with_key_count(customers, "customer_id", "_key_rows")
     reason = _first_reason(
-        (_repeated("customer_id"), DUPLICATE_KEY),
+        (_repeated(), DUPLICATE_KEY),
         (_too_long("full_name", limits["full_name"]), "name too long"),
         (_too_long("account_type", limits["account_type"]), "account type too long"))
-    return split_rejects(customers, reason, customers.columns)
+    return split_rejects(customers, reason, [c for c in customers.columns if c != "_key_rows"])
 
 
 def evaluation_load(evaluates: DataFrame, customers: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Reject repeated evaluator ids, unknown customers and scores beyond three digits."""
-    rows = _known(evaluates, "customer_id", customers, "customer_id", "_known")
+    rows = with_key_count(_known(evaluates, "customer_id", customers, "customer_id", "_known"),
+                          "evaluator_id", "_key_rows")
     lo, hi = SCORE_RANGE
     reason = _first_reason(
-        (_repeated("evaluator_id"), DUPLICATE_KEY),
+        (_repeated(), DUPLICATE_KEY),
         (F.col("customer_id").isNotNull() & ~F.col("_known"), "unknown customer"),
         ((F.col("score") < lo) | (F.col("score") > hi), "score out of range"))
     return split_rejects(rows, reason, evaluates.columns)
@@ -112,9 +124,10 @@ def evaluation_load(evaluates: DataFrame, customers: DataFrame) -> tuple[DataFra
 
 def suspicious_note_load(notes: DataFrame, ledger_entries: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Reject repeated note ids, notes on unknown transactions and over-long reasons."""
-    rows = _known(notes, "transaction_id", ledger_entries, "transaction_id", "_known")
+    rows = with_key_count(_known(notes, "transaction_id", ledger_entries, "transaction_id", "_known"),
+                          "suspicious_id", "_key_rows")
     reason = _first_reason(
-        (_repeated("suspicious_id"), DUPLICATE_KEY),
+        (_repeated(), DUPLICATE_KEY),
         (F.col("transaction_id").isNotNull() & ~F.col("_known"), "unknown transaction"),
         (_too_long("reason", TEXT_LIMITS["suspicious_transactions"]["reason"]), "reason too long"))
     return split_rejects(rows, reason, notes.columns)
@@ -122,9 +135,10 @@ def suspicious_note_load(notes: DataFrame, ledger_entries: DataFrame) -> tuple[D
 
 def claim_load(claims: DataFrame, policies: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Reject every row of a repeated claim id, unknown policies and over-long statuses."""
-    rows = _known(claims, "policy_id", policies, "policy_id", "_known")
+    rows = with_key_count(_known(claims, "policy_id", policies, "policy_id", "_known"),
+                          "claim_id", "_key_rows")
     reason = _first_reason(
-        (_repeated("claim_id"), DUPLICATE_KEY),
+        (_repeated(), DUPLICATE_KEY),
         (F.col("policy_id").isNotNull() & ~F.col("_known"), "unknown policy"),
         (_too_long("status", TEXT_LIMITS["claims"]["status"]), "status too long"))
     return split_rejects(rows, reason, claims.columns)
@@ -208,34 +222,35 @@ def ledger_feed_quality(ledger_entries: DataFrame, customers: DataFrame, late_ho
 
     ``deliveries``: rows that arrived. ``new_transactions``: first arrivals of
     a transaction's earliest version. ``exact_repeats``: rows identical in
-    every column to another row that arrived no later (all but one of each
-    identical group). ``corrections``: first arrivals of a version that
-    differs from the transaction's earliest one. ``late_rows``: recorded more
-    than ``late_hours`` after ``transaction_date``. The last three counts are
-    rows failing a load rule on their own: unknown customer, type longer than
-    20 characters, amount beyond NUMBER(12,2).
-
-    One window per transaction id (ordered by the whole row) classifies every
-    row, so the feed is shuffled once, by transaction id.
+    every column to another row (all but one of each identical group; copies
+    share ``recorded_at`` and so their arrival day). ``corrections``: first
+    arrivals of a version that differs from the transaction's earliest one.
+    ``late_rows``: recorded more than ``late_hours`` after ``transaction_date``.
+    The last three counts are rows failing a load rule on their own: unknown
+    customer, type longer than 20 characters, amount beyond NUMBER(12,2).
+
+    Copies are collapsed into distinct versions first (combined map-side);
+    the only per-id window runs over those versions.
     """
     cols = [c for c in ledger_entries.columns if c not in ("transaction_id", "recorded_at")]
+    versions = ledger_entries.groupBy(*ledger_entries.columns).agg(F.count(F.lit(1)).alias("_n"))
     content = F.struct("recorded_at", *cols)
-    by_id = Window.partitionBy("transaction_id")
-    ordered = by_id.orderBy("recorded_at", *cols)
-    rows = _known(ledger_entries, "customer_id", customers, "customer_id", "_known")
-    rows = (rows
-            .withColumn("_repeat", F.coalesce(F.lag(content).over(ordered) == content, F.lit(False)))
-            .withColumn("_earliest", F.coalesce(F.min(content).over(by_id) == content, F.lit(False))))
+    rows = _known(versions, "customer_id", customers, "customer_id", "_known")
+    rows = rows.withColumn("_earliest", F.coalesce(
+        F.min(content).over(Window.partitionBy("transaction_id")) == content, F.lit(False)))
     late = F.timestamp_diff("MICROSECOND", F.col("transaction_date"), F.col("recorded_at")) \
         > F.lit(late_hours * 3_600_000_000)
     limit = TEXT_LIMITS["ledger_entries"]["transaction_type"]
+
+    def rows_where(cond: Column) -> Column:
+        return F.coalesce(F.sum(F.when(F.coalesce(cond, F.lit(False)), F.col("_n"))), F.lit(0)).cast("bigint")
+
     return rows.groupBy(F.to_date("recorded_at").alias("recorded_day")).agg(
-        F.count(F.lit(1)).alias("deliveries"),
-        F.count_if(F.col("_earliest") & ~F.col("_repeat")).alias("new_transactions"),
-        F.count_if(F.col("_repeat")).alias("exact_repeats"),
-        F.count_if(~F.col("_earliest") & ~F.col("_repeat")).alias("corrections"),
-        F.count_if(F.coalesce(late, F.lit(False))).alias("late_rows"),
-        F.count_if(F.col("customer_id").isNotNull() & ~F.col("_known")).alias("unknown_customer"),
-        F.count_if(F.coalesce(_too_long("transaction_type", limit), F.lit(False))).alias("type_too_long"),
-        F.count_if(F.coalesce(F.abs(F.col("amount")) > F.lit(Decimal(MAX_LEDGER_AMOUNT)), F.lit(False)))
-         .alias("amount_out_of_range"))
+        F.sum("_n").cast("bigint").alias("deliveries"),
+        F.count_if(F.col("_earliest")).alias("new_transactions"),
+        (F.sum("_n") - F.count(F.lit(1))).cast("bigint").alias("exact_repeats"),
+        F.count_if(~F.col("_earliest")).alias("corrections"),
+        rows_where(late).alias("late_rows"),
+        rows_where(F.col("customer_id").isNotNull() & ~F.col("_known")).alias("unknown_customer"),
+        rows_where(_too_long("transaction_type", limit)).alias("type_too_long"),
+        rows_where(F.abs(F.col("amount")) > F.lit(Decimal(MAX_LEDGER_AMOUNT))).alias("amount_out_of_range"))

@@ -61,7 +61,7 @@ def decide_claims(spark: SparkSession, requests_source: str, claims: DataFrame,
     log = BatchLog(out_path, OUTCOME_SCHEMA)
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        firsts = first_per_key(batch, ["claim_id"], [F.col("requested_at"), F.col("request_id")])
+        firsts = first_per_key(batch, ["claim_id"], ["requested_at", "request_id"])
         handled = log.before(batch.sparkSession, batch_id).select(F.col("claim_id").alias("_done"))
         fresh = firsts.join(handled, firsts["claim_id"].eqNullSafe(handled["_done"]), "left_anti")
         log.write(decide_batch(fresh, context), batch_id)

@@ -72,7 +72,7 @@ def dedup_ledger(spark: SparkSession, source: str, clean_path: str, checkpoint:
     log = clean_log(clean_path)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        firsts = first_per_key(batch, ["transaction_id"], _arrival())
+        firsts = first_per_key(batch, ["transaction_id"], ["recorded_at"])
         seen = log.before(batch.sparkSession, batch_id).select("transaction_id")
         log.write(firsts.join(seen, "transaction_id", "left_anti"), batch_id)
 

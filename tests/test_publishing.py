@@ -32,10 +32,10 @@ def test_ledger_load_is_idempotent(spark, sf001):
     publishing.load_ledger(t["ledger_entries"], t["bank_customers"], target, quarantine, "r2")
     after = RunTable(target, publishing.TRANSACTIONS_SCHEMA).read(spark)
     assert after.count() == n_accepted
-    q = RunTable(quarantine, publishing._quarantine_schema(RAW_SCHEMAS["ledger_entries"])).read(spark)
+    q = RunTable(quarantine, publishing._quarantine_schema(RAW_SCHEMAS["ledger_entries"], True)).read(spark)
     raw = t["ledger_entries"].count()
     # Run 1 quarantined raw - accepted rows; run 2 quarantined every raw row.
-    assert q.count() == (raw - n_accepted) + raw
+    assert q.agg(F.sum("deliveries")).first()[0] == (raw - n_accepted) + raw
 
 
 def test_keyed_load_splits_every_row(spark, sf001):
