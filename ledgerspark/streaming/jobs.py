@@ -9,7 +9,6 @@ the same stream functions run continuously against the landing folder.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from ledgerspark.session import scratch_path
 from ledgerspark.sources.tables import scan, table_path
