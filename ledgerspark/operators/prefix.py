@@ -1,10 +1,13 @@
 """Running sums that stay spread out when one customer holds a large share of rows.
 
 A plain ``sum().over(partitionBy(customer).orderBy(time))`` puts each
-customer on one task. Here the customer's history is first cut into days:
-a small window over per-day totals (bounded by the calendar, not by the row
-count) gives each day's opening balance, and the per-row running sum only
-runs within one (customer, day).
+customer on one task. Here the rows are range-partitioned in the running
+order (customer first), so a busy customer's history is cut into contiguous
+blocks, one per range partition. Each row's running sum is the sum within
+its (customer, block) plus the customer's total of earlier blocks; those
+openings come from a window over per-block totals, at most one row per block
+and customer. The largest unit of work is one range partition, whatever the
+customer's share of the data.
 """
 
 from __future__ import annotations
@@ -15,33 +18,26 @@ from pyspark.sql import functions as F
 UNBOUNDED = Window.unboundedPreceding
 
 
-def day_openings(df: DataFrame, key: str, day: str, value: str) -> DataFrame:
-    """Per (key, day): ``day_total`` and ``opening`` = sum of earlier days' totals.
-
-    A NULL day sorts after every date. ``opening`` is NULL while no value has
-    occurred; ``closing`` is the running total after the day.
-    """
-    daily = df.groupBy(key, day).agg(F.sum(value).alias("day_total"))
-    w = Window.partitionBy(key).orderBy(F.col(day).asc_nulls_last())
-    return (daily
-            .withColumn("closing", F.sum("day_total").over(w.rowsBetween(UNBOUNDED, 0)))
-            .withColumn("opening", F.sum("day_total").over(w.rowsBetween(UNBOUNDED, -1))))
+def _blocks(df: DataFrame, key: str, order: list[Column], blocks: int | None) -> DataFrame:
+    n = blocks or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return df.repartitionByRange(n, F.col(key), *order).withColumn("_block", F.spark_partition_id())
 
 
-def running_total(df: DataFrame, key: str, day: str, order: list[Column], value: str,
-                  out: str = "running_total") -> DataFrame:
+def running_total(df: DataFrame, key: str, order: list[Column], value: str,
+                  out: str = "running_total", blocks: int | None = None) -> DataFrame:
     """Add ``out``: the sum of ``value`` over the key's rows up to and including this one.
 
-    Rows are ordered by day (NULL last) and then ``order`` within a day. NULL
-    values are skipped; the total is NULL until a value has occurred.
+    ``order`` lists sort expressions (with their NULL placement) that order a
+    key's rows totally. NULL values are skipped; the total is NULL until a
+    value has occurred.
     """
-    openings = day_openings(df, key, day, value).select(key, day, "opening")
-    within = Window.partitionBy(key, day).orderBy(*order).rowsBetween(UNBOUNDED, 0)
-    joined = df.join(openings, on=[df[key].eqNullSafe(openings[key]),
-                                   df[day].eqNullSafe(openings[day])], how="left") \
-        .drop(openings[key]).drop(openings[day])
-    in_day = F.sum(value).over(within)
-    return joined.withColumn(
-        out,
-        F.when(F.col("opening").isNull(), in_day)
-         .otherwise(F.col("opening") + F.coalesce(in_day, F.lit(0)))).drop("opening")
+    ranged = _blocks(df, key, order, blocks)
+    in_block = Window.partitionBy(key, "_block").orderBy(*order).rowsBetween(UNBOUNDED, 0)
+    with_in = ranged.withColumn("_in", F.sum(value).over(in_block))
+    totals = with_in.groupBy(key, "_block").agg(F.sum(value).alias("_bt"))
+    earlier = Window.partitionBy(key).orderBy("_block").rowsBetween(UNBOUNDED, -1)
+    openings = totals.select(key, "_block", F.sum("_bt").over(earlier).alias("_open"))
+    joined = with_in.join(openings, [key, "_block"], "left")
+    total = F.when(F.col("_open").isNull(), F.col("_in")).otherwise(
+        F.col("_open") + F.coalesce(F.col("_in"), F.lit(0)))
+    return joined.withColumn(out, total).drop("_in", "_open", "_block")

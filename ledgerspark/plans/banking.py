@@ -145,10 +145,9 @@ def suspicious_days(ledger: DataFrame, threshold: Decimal = DAILY_THRESHOLD) ->
 def running_balance(ledger: DataFrame) -> DataFrame:
     """The customer's balance after every ledger row, ordered by time then id (undated last)."""
     rows = customer_rows(ledger).select(
-        "transaction_id", "customer_id", "transaction_date", "day", "signed")
-    with_total = running_total(rows, "customer_id", "day",
-                               [F.col("transaction_date").asc_nulls_last(), F.col("transaction_id")],
-                               "signed", out="running_balance")
+        "transaction_id", "customer_id", "transaction_date", "signed")
+    order = [F.col("transaction_date").asc_nulls_last(), F.col("transaction_id").asc()]
+    with_total = running_total(rows, "customer_id", order, "signed", out="running_balance")
     return with_total.select(
         "transaction_id", "customer_id", "transaction_date",
         money("signed").alias("signed_amount"), money("running_balance").alias("running_balance"))

@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from ledgerspark.functions.rules import (AS_OF, DAILY_THRESHOLD, HIGH_RISK, LOW_RISK,
                                          MODERATE_RISK, mean_exceeds_twice_median, money,
                                          months_before, risk_level)
+from ledgerspark.operators.prefix import running_total
 from ledgerspark.operators.quantiles import median_bounds, median_value
 from ledgerspark.plans.banking import customer_activity
 from ledgerspark.plans.ledger import customer_rows
@@ -183,8 +184,10 @@ def last_day_balances(ledger: DataFrame) -> DataFrame:
     """Per ledger row on its customer's latest day: the running balance after it.
 
     The running balance covers dated rows, ordered by ``transaction_date`` then
-    ``transaction_id``. The opening balance of the last day comes from a window
-    over per-day totals, and only the last day's rows are ordered row by row.
+    ``transaction_id``. The last day's opening balance comes from a window over
+    per-day totals (bounded by the calendar); the last day's own rows get a
+    block-split running sum (``operators.prefix``), so even a day holding most
+    of a customer's rows is spread over several tasks.
     """
     dated = customer_rows(ledger).where(F.col("day").isNotNull())
     per_day = dated.groupBy("customer_id", "day").agg(F.sum("signed").alias("day_total"))
@@ -194,14 +197,14 @@ def last_day_balances(ledger: DataFrame) -> DataFrame:
             .withColumn("_last", F.max("day").over(Window.partitionBy("customer_id")))
             .where(F.col("day") == F.col("_last"))
             .select("customer_id", "day", "opening"))
-    rows = dated.join(last, ["customer_id", "day"], "inner")
-    within = (Window.partitionBy("customer_id", "day")
-              .orderBy("transaction_date", "transaction_id")
-              .rowsBetween(Window.unboundedPreceding, 0))
-    in_day = F.sum("signed").over(within)
-    balance = F.when(F.col("opening").isNull(), in_day).otherwise(
-        F.col("opening") + F.coalesce(in_day, F.lit(0)))
-    return rows.select("customer_id", balance.alias("last_day_balance"))
+    rows = dated.join(last, ["customer_id", "day"], "inner").select(
+        "customer_id", "transaction_date", "transaction_id", "signed", "opening")
+    in_day = running_total(rows, "customer_id",
+                           [F.col("transaction_date").asc(), F.col("transaction_id").asc()],
+                           "signed", out="_in_day")
+    balance = F.when(F.col("opening").isNull(), F.col("_in_day")).otherwise(
+        F.col("opening") + F.coalesce(F.col("_in_day"), F.lit(0)))
+    return in_day.select("customer_id", balance.alias("last_day_balance"))
 
 
 def fraud_report_lifetime(customers: DataFrame, ledger: DataFrame,
