@@ -18,26 +18,28 @@ from pyspark.sql import functions as F
 UNBOUNDED = Window.unboundedPreceding
 
 
-def _blocks(df: DataFrame, key: str, order: list[Column], blocks: int | None) -> DataFrame:
+def _blocks(df: DataFrame, keys: list[str], order: list[Column], blocks: int | None) -> DataFrame:
     n = blocks or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return df.repartitionByRange(n, F.col(key), *order).withColumn("_block", F.spark_partition_id())
+    return (df.repartitionByRange(n, *[F.col(k) for k in keys], *order)
+            .withColumn("_block", F.spark_partition_id()))
 
 
-def running_total(df: DataFrame, key: str, order: list[Column], value: str,
+def running_total(df: DataFrame, key: str | list[str], order: list[Column], value: str,
                   out: str = "running_total", blocks: int | None = None) -> DataFrame:
     """Add ``out``: the sum of ``value`` over the key's rows up to and including this one.
 
-    ``order`` lists sort expressions (with their NULL placement) that order a
-    key's rows totally. NULL values are skipped; the total is NULL until a
-    value has occurred.
+    ``key`` is one column or a list of columns; ``order`` lists sort
+    expressions (with their NULL placement) that order a key's rows totally.
+    NULL values are skipped; the total is NULL until a value has occurred.
     """
-    ranged = _blocks(df, key, order, blocks)
-    in_block = Window.partitionBy(key, "_block").orderBy(*order).rowsBetween(UNBOUNDED, 0)
+    keys = [key] if isinstance(key, str) else list(key)
+    ranged = _blocks(df, keys, order, blocks)
+    in_block = Window.partitionBy(*keys, "_block").orderBy(*order).rowsBetween(UNBOUNDED, 0)
     with_in = ranged.withColumn("_in", F.sum(value).over(in_block))
-    totals = with_in.groupBy(key, "_block").agg(F.sum(value).alias("_bt"))
-    earlier = Window.partitionBy(key).orderBy("_block").rowsBetween(UNBOUNDED, -1)
-    openings = totals.select(key, "_block", F.sum("_bt").over(earlier).alias("_open"))
-    joined = with_in.join(openings, [key, "_block"], "left")
+    totals = with_in.groupBy(*keys, "_block").agg(F.sum(value).alias("_bt"))
+    earlier = Window.partitionBy(*keys).orderBy("_block").rowsBetween(UNBOUNDED, -1)
+    openings = totals.select(*keys, "_block", F.sum("_bt").over(earlier).alias("_open"))
+    joined = with_in.join(openings, [*keys, "_block"], "left")
     total = F.when(F.col("_open").isNull(), F.col("_in")).otherwise(
         F.col("_open") + F.coalesce(F.col("_in"), F.lit(0)))
     return joined.withColumn(out, total).drop("_in", "_open", "_block")

@@ -1,17 +1,20 @@
-"""Exact interpolated medians without holding a group's rows in one buffer.
+"""Exact interpolated medians that no single group can overload.
 
 The values are first counted per (group, value) with map-side partial
-aggregation, so a group with many rows but repeated values shrinks before the
-shuffle. A running count over the distinct values of the group then locates
-the two middle ranks. The window buffer spills to disk, unlike the in-memory
-map of Spark's ``percentile`` aggregate.
+aggregation, so repeated values shrink before the shuffle. The running count
+over a group's distinct values, which locates the two middle ranks, is a
+block-split prefix sum (``operators.prefix``): distinct values are
+range-partitioned in (group, value) order, so a group with a huge number of
+distinct values is spread over several tasks instead of one window.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerspark.operators.prefix import running_total
+
 
 def median_bounds(df: DataFrame, keys: list[str], value: str) -> DataFrame:
     """Per group: ``n`` non-NULL values and the two middle values ``lo`` and ``hi``.
@@ -21,11 +24,9 @@ def median_bounds(df: DataFrame, keys: list[str], value: str) -> DataFrame:
     """
     counted = (df.where(F.col(value).isNotNull())
                .groupBy(*keys, value).agg(F.count(F.lit(1)).alias("_c")))
-    ordered = Window.partitionBy(*keys).orderBy(value).rowsBetween(Window.unboundedPreceding, 0)
-    whole = Window.partitionBy(*keys)
-    ranked = (counted
-              .withColumn("_upto", F.sum("_c").over(ordered))
-              .withColumn("_n", F.sum("_c").over(whole)))
+    sizes = counted.groupBy(*keys).agg(F.sum("_c").alias("_n"))
+    ranked = (running_total(counted, keys, [F.col(value).asc()], "_c", out="_upto")
+              .join(sizes, keys, "inner"))
     lo_rank = F.floor((F.col("_n") + 1) / 2)
     hi_rank = F.floor(F.col("_n") / 2) + 1
     first = F.col("_upto") - F.col("_c") + 1

@@ -34,3 +34,26 @@ def test_running_total_matches_cumulative_sum(spark):
                 acc = r[3] if acc is None else acc + r[3]
             want[r[0]] = acc
     assert got == want
+
+
+def test_median_bounds_match_sorted_lists(spark):
+    from ledgerspark.operators.quantiles import median_bounds
+    rnd = random.Random(11)
+    rows = []
+    for i in range(2000):
+        g = 1 if i % 5 else rnd.randint(2, 9)
+        kind = "a" if i % 3 else "b"
+        value = None if i % 53 == 0 else Decimal(rnd.randint(0, 400)) / 4
+        rows.append((g, kind, value))
+    df = spark.createDataFrame(rows, "g bigint, kind string, v decimal(18,2)")
+    got = {(r.g, r.kind): (r.n, r.lo, r.hi) for r in median_bounds(df, ["g", "kind"], "v").collect()}
+    groups = {}
+    for g, kind, v in rows:
+        if v is not None:
+            groups.setdefault((g, kind), []).append(v)
+    want = {}
+    for k, vals in groups.items():
+        vals.sort()
+        n = len(vals)
+        want[k] = (n, vals[(n + 1) // 2 - 1], vals[n // 2])
+    assert got == want
