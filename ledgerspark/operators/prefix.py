@@ -19,6 +19,13 @@ UNBOUNDED = Window.unboundedPreceding
 
 
 def _blocks(df: DataFrame, keys: list[str], order: list[Column], blocks: int | None) -> DataFrame:
+    """Range-partition into ``blocks`` partitions and tag each row with its block.
+
+    The partition count is given explicitly, so adaptive execution neither
+    coalesces nor splits this shuffle and every reader of it (the running sum
+    and the block totals) sees the same block ids; the range bounds are fixed
+    once per query, so a recomputed task reproduces its block.
+    """
     n = blocks or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return (df.repartitionByRange(n, *[F.col(k) for k in keys], *order)
             .withColumn("_block", F.spark_partition_id()))
