@@ -382,3 +382,8 @@ def ledger_feed_quality_job(spark: SparkSession, root: str) -> DataFrame:
 def customer_risk_trend_job(spark: SparkSession, root: str) -> DataFrame:
     """Fraud signals and risk level per customer and month."""
     return fraud.customer_risk_trend(_ledger(spark, root))
+
+
+def transfer_reach_estimate_job(spark: SparkSession, root: str) -> DataFrame:
+    """Sketched number of customers reached through chains of transfers."""
+    return transfers.transfer_reach_estimate(_ledger(spark, root), _customers(spark, root))

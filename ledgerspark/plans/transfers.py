@@ -44,3 +44,36 @@ def transfer_rings(ledger: DataFrame, customers: DataFrame) -> DataFrame:
             .select(F.col("node").alias("customer_id"), F.col("component").alias("ring_id"),
                     F.col("ring_size").cast("bigint").alias("ring_size"),
                     F.coalesce(F.col("ring_transfers"), F.lit(0)).cast("bigint").alias("ring_transfers")))
+
+
+REACH_LG_K = 12
+
+
+def transfer_reach_estimate(ledger: DataFrame, customers: DataFrame, lg_k: int = REACH_LG_K) -> DataFrame:
+    """Per sending customer: distinct direct destinations (exact) and sketched counts of
+    customers reachable by directed chains of at most two and three transfers.
+
+    Reach sets are HyperLogLog sketches: a node's sketch for k hops is the union
+    of its direct destinations and its destinations' sketches for k - 1 hops,
+    so each hop joins one sketch per edge and never forms (sender, reachable)
+    pairs. A chain that returns to the sender counts the sender itself.
+    The relative error is about 1.04 / sqrt(2 ** lg_k) (1.6% for lg_k = 12).
+    """
+    edges = (transfer_edges(ledger, customers)
+             .select(F.col("sender").alias("u"), F.col("destination").alias("v")).distinct())
+    one = edges.groupBy("u").agg(F.count(F.lit(1)).alias("direct"),
+                                 F.hll_sketch_agg("v", lg_k).alias("s1"))
+
+    def hop(previous: DataFrame, name: str) -> DataFrame:
+        reached = (edges.join(previous.select(F.col("u").alias("v"), F.col("s").alias("sv")), "v")
+                   .groupBy("u").agg(F.hll_union_agg("sv").alias("far")))
+        return (one.select("u", "s1").join(reached, "u", "left")
+                .select("u", F.when(F.col("far").isNull(), F.col("s1"))
+                        .otherwise(F.hll_union("s1", "far")).alias(name)))
+
+    s2 = hop(one.select("u", F.col("s1").alias("s")), "s2")
+    s3 = hop(s2.select("u", F.col("s2").alias("s")), "s3")
+    return (one.join(s2, "u").join(s3, "u").select(
+        F.col("u").alias("customer_id"), F.col("direct").cast("bigint").alias("direct"),
+        F.round(F.hll_sketch_estimate("s2")).cast("bigint").alias("reach_2"),
+        F.round(F.hll_sketch_estimate("s3")).cast("bigint").alias("reach_3")))

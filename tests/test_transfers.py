@@ -60,3 +60,34 @@ def test_transfer_rings(spark, name):
     got = {r.customer_id: (r.ring_id, r.ring_size, r.ring_transfers)
            for r in jobs.transfer_rings_job(spark, root).collect()}
     assert got == want
+
+
+@pytest.mark.parametrize("name", ["sf0.01", "odd"])
+def test_transfer_reach_estimate(spark, name):
+    root = os.path.join(data_dir(), name)
+    con = duck(root)
+    edges = set(con.execute("""
+      WITH ledger AS (SELECT * FROM ledger_entries
+        QUALIFY row_number() OVER (PARTITION BY transaction_id ORDER BY recorded_at) = 1)
+      SELECT customer_id, destination_customer FROM ledger
+      WHERE transaction_type = 'Transfer' AND customer_id <> destination_customer
+        AND customer_id IN (SELECT customer_id FROM bank_customers)
+        AND destination_customer IN (SELECT customer_id FROM bank_customers)""").fetchall())
+    out = {}
+    for u, v in edges:
+        out.setdefault(u, set()).add(v)
+
+    def reach(u, hops):
+        seen, frontier = set(), {u}
+        for _ in range(hops):
+            frontier = {w for x in frontier for w in out.get(x, ())}
+            seen |= frontier
+        return seen
+
+    got = {r.customer_id: r for r in jobs.transfer_reach_estimate_job(spark, root).collect()}
+    assert set(got) == set(out)
+    for u, r in got.items():
+        assert r.direct == len(out[u])
+        for hops, est in ((2, r.reach_2), (3, r.reach_3)):
+            exact = len(reach(u, hops))  # chains back to u count u, as the sketch does
+            assert abs(est - exact) <= max(2, 0.06 * exact)
