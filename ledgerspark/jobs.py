@@ -387,3 +387,8 @@ def customer_risk_trend_job(spark: SparkSession, root: str) -> DataFrame:
 def transfer_reach_estimate_job(spark: SparkSession, root: str) -> DataFrame:
     """Sketched number of customers reached through chains of transfers."""
     return transfers.transfer_reach_estimate(_ledger(spark, root), _customers(spark, root))
+
+
+def claim_payment_lag_job(spark: SparkSession, root: str) -> DataFrame:
+    """Days from claim to first payment per paid claim."""
+    return claim_history.claim_payment_lag(scan(spark, root, "payments"), scan(spark, root, "claims"))

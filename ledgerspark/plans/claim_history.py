@@ -83,3 +83,24 @@ def monthly_claim_volume(claims: DataFrame) -> DataFrame:
                  F.count_if(F.coalesce(status.isin("approved", "processed"), F.lit(False))).alias("approved"),
                  F.count_if(F.coalesce(status == "rejected", F.lit(False))).alias("rejected"),
                  F.count_distinct("customer_id").alias("claimants")))
+
+
+def claim_payment_lag(payments: DataFrame, claims: DataFrame) -> DataFrame:
+    """Per paid claim with exactly one claims row and a claim date: days from the
+    claim date to its first payment, and whether that was within 30 days.
+
+    Payments are reduced to their earliest date per claim before the join, so
+    a claim paid many times is one row on each side.
+    """
+    first_paid = (payments.groupBy("claim_id")
+                  .agg(F.min("payment_date").alias("first_payment"), F.count(F.lit(1)).alias("payments")))
+    single = (claims.groupBy("claim_id")
+              .agg(F.count(F.lit(1)).alias("_rows"), F.max("claim_date").alias("claim_date"),
+                   F.max("customer_id").alias("customer_id"))
+              .where((F.col("_rows") == 1) & F.col("claim_date").isNotNull()))
+    joined = first_paid.join(single, "claim_id", "inner")
+    days = F.datediff(F.to_date("first_payment"), F.col("claim_date"))
+    return joined.select("claim_id", "customer_id", "claim_date", "first_payment",
+                         F.col("payments").cast("bigint").alias("payments"),
+                         days.cast("int").alias("days_to_first_payment"),
+                         (days <= 30).alias("paid_within_30_days"))
