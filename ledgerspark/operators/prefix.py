@@ -32,12 +32,15 @@ def _blocks(df: DataFrame, keys: list[str], order: list[Column], blocks: int | N
 
 
 def running_total(df: DataFrame, key: str | list[str], order: list[Column], value: str,
-                  out: str = "running_total", blocks: int | None = None) -> DataFrame:
+                  out: str = "running_total", blocks: int | None = None,
+                  total_out: str | None = None) -> DataFrame:
     """Add ``out``: the sum of ``value`` over the key's rows up to and including this one.
 
     ``key`` is one column or a list of columns; ``order`` lists sort
     expressions (with their NULL placement) that order a key's rows totally.
     NULL values are skipped; the total is NULL until a value has occurred.
+    With ``total_out``, also add the key's overall sum, taken from the same
+    per-block totals.
     """
     keys = [key] if isinstance(key, str) else list(key)
     ranged = _blocks(df, keys, order, blocks)
@@ -45,7 +48,8 @@ def running_total(df: DataFrame, key: str | list[str], order: list[Column], valu
     with_in = ranged.withColumn("_in", F.sum(value).over(in_block))
     totals = with_in.groupBy(*keys, "_block").agg(F.sum(value).alias("_bt"))
     earlier = Window.partitionBy(*keys).orderBy("_block").rowsBetween(UNBOUNDED, -1)
-    openings = totals.select(*keys, "_block", F.sum("_bt").over(earlier).alias("_open"))
+    extra = [F.sum("_bt").over(Window.partitionBy(*keys)).alias(total_out)] if total_out else []
+    openings = totals.select(*keys, "_block", F.sum("_bt").over(earlier).alias("_open"), *extra)
     joined = with_in.join(openings, [*keys, "_block"], "left")
     total = F.when(F.col("_open").isNull(), F.col("_in")).otherwise(
         F.col("_open") + F.coalesce(F.col("_in"), F.lit(0)))

@@ -24,9 +24,7 @@ def median_bounds(df: DataFrame, keys: list[str], value: str) -> DataFrame:
     """
     counted = (df.where(F.col(value).isNotNull())
                .groupBy(*keys, value).agg(F.count(F.lit(1)).alias("_c")))
-    sizes = counted.groupBy(*keys).agg(F.sum("_c").alias("_n"))
-    ranked = (running_total(counted, keys, [F.col(value).asc()], "_c", out="_upto")
-              .join(sizes, keys, "inner"))
+    ranked = running_total(counted, keys, [F.col(value).asc()], "_c", out="_upto", total_out="_n")
     lo_rank = F.floor((F.col("_n") + 1) / 2)
     hi_rank = F.floor(F.col("_n") / 2) + 1
     first = F.col("_upto") - F.col("_c") + 1
