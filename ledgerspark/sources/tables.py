@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ledgerspark.sources.schemas import RAW_SCHEMAS
 
@@ -28,3 +29,21 @@ class Tables:
         if table not in RAW_SCHEMAS:
             raise AttributeError(table)
         return scan(self.spark, self.root, table)
+
+
+def conform(df: DataFrame, table: str) -> DataFrame:
+    """Shape ``df`` to the declared raw schema of ``table``.
+
+    Columns come out in the declared order and types; a declared column the
+    input lacks is added as NULL, and input columns the table does not declare
+    are dropped. Values that do not fit their type become NULL (``try_cast``)
+    instead of failing the load, so the validation jobs can report them.
+    Column names match case-insensitively.
+    """
+    present = {c.lower(): c for c in df.columns}
+    cols = []
+    for field in RAW_SCHEMAS[table].fields:
+        source = present.get(field.name.lower())
+        value = F.col(source).try_cast(field.dataType) if source else F.lit(None).cast(field.dataType)
+        cols.append(value.alias(field.name))
+    return df.select(*cols)
