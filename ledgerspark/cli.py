@@ -3,6 +3,7 @@
     python -m ledgerspark.cli job activity_report --data ROOT --out PATH
     python -m ledgerspark.cli load-ledger --data ROOT --target PATH --quarantine PATH --run-id ID
     python -m ledgerspark.cli load customers --data ROOT --target PATH --quarantine PATH --run-id ID
+                             [--format csv|json]
     python -m ledgerspark.cli claims --data ROOT --out PATH --run-id ID
 
 ``job`` writes the job's result as a new snapshot version under ``--out``.
@@ -17,7 +18,21 @@ from ledgerspark import jobs
 from ledgerspark.plans import publishing
 from ledgerspark.session import build_session
 from ledgerspark.sources.schemas import RAW_SCHEMAS
-from ledgerspark.sources.tables import scan
+from ledgerspark.sources.tables import read_feed, scan
+
+
+class _LazyTables(dict):
+    """Tables read on first use, so a load reads only the feeds it checks against."""
+
+    def __init__(self, read):
+        super().__init__()
+        self._read = read
+
+    def __missing__(self, table: str):
+        if table not in RAW_SCHEMAS:
+            raise KeyError(table)
+        self[table] = self._read(table)
+        return self[table]
 
 
 def main(argv: list[str] | None = None) -> None:
@@ -32,6 +47,8 @@ def main(argv: list[str] | None = None) -> None:
         if name == "load":
             p.add_argument("table", choices=sorted(publishing.KEYED_LOADS))
         p.add_argument("--data", required=True)
+        p.add_argument("--format", default="parquet", choices=["parquet", "csv", "json"],
+                       help="format of the delivered feeds, found as <data>/<table>.<format>")
         p.add_argument("--target", required=True)
         p.add_argument("--quarantine", required=True)
         p.add_argument("--run-id", required=True)
@@ -42,14 +59,20 @@ def main(argv: list[str] | None = None) -> None:
     args = parser.parse_args(argv)
 
     spark = build_session()
+
+    def feed(table: str):
+        fmt = getattr(args, "format", "parquet")
+        if fmt == "parquet":
+            return scan(spark, args.data, table)
+        return read_feed(spark, f"{args.data.rstrip('/')}/{table}.{fmt}", table, fmt)
+
     if args.command == "job":
         publishing.write_snapshot(getattr(jobs, f"{args.name}_job")(spark, args.data), args.out)
     elif args.command == "load-ledger":
-        publishing.load_ledger(scan(spark, args.data, "ledger_entries"),
-                               scan(spark, args.data, "bank_customers"),
+        publishing.load_ledger(feed("ledger_entries"), feed("bank_customers"),
                                args.target, args.quarantine, args.run_id)
     elif args.command == "load":
-        tables = {t: scan(spark, args.data, t) for t in RAW_SCHEMAS}
+        tables = _LazyTables(feed)
         publishing.load_keyed(args.table, tables, args.target, args.quarantine, args.run_id)
     elif args.command == "claims":
         publishing.run_claims(spark, scan(spark, args.data, "claim_requests"),

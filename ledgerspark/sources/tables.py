@@ -47,3 +47,22 @@ def conform(df: DataFrame, table: str) -> DataFrame:
         value = F.col(source).try_cast(field.dataType) if source else F.lit(None).cast(field.dataType)
         cols.append(value.alias(field.name))
     return df.select(*cols)
+
+
+def read_feed(spark: SparkSession, path: str, table: str, fmt: str = "parquet") -> DataFrame:
+    """Read a delivered feed of ``table`` in ``fmt`` (parquet, csv or json) under its declared schema.
+
+    CSV files carry a header row. Text formats are parsed permissively: a value
+    that does not parse becomes NULL rather than failing the read, and the
+    validation jobs then report the row. Timestamps are read as wall-clock
+    values without time zone.
+    """
+    schema = RAW_SCHEMAS[table]
+    reader = spark.read.schema(schema)
+    if fmt == "parquet":
+        return reader.parquet(path)
+    if fmt == "csv":
+        return reader.option("header", True).option("mode", "PERMISSIVE").csv(path)
+    if fmt == "json":
+        return reader.option("mode", "PERMISSIVE").json(path)
+    raise ValueError(f"unsupported feed format: {fmt}")

@@ -26,3 +26,18 @@ def test_conform_orders_casts_and_fills(spark):
     assert rows[0].amount == Decimal("12.50") and rows[0].customer_id == 7
     assert rows[0].transaction_date == dt.datetime(2024, 5, 1, 10)
     assert rows[1].amount is None and rows[0].transaction_id is None
+
+
+def test_text_feeds_round_trip(spark, sf0001):
+    import tempfile
+
+    from ledgerspark.sources.tables import read_feed
+    original = scan(spark, sf0001, "claims")
+    work = tempfile.mkdtemp(prefix="ledgerspark-feed-")
+    original.write.option("header", True).csv(f"{work}/csv")
+    original.write.json(f"{work}/json")
+    want = sorted(original.collect())
+    for fmt in ("csv", "json"):
+        back = read_feed(spark, f"{work}/{fmt}", "claims", fmt)
+        assert back.schema == RAW_SCHEMAS["claims"]
+        assert sorted(back.collect()) == want
