@@ -215,6 +215,16 @@ def process_claims_unchecked(requests: DataFrame, claims: DataFrame,
         F.lit(PROCESSED).alias("status"), _ts(run_ts).alias("resolution_date"))
 
 
+def unchecked_claim_updates(claims: DataFrame, unchecked: DataFrame) -> DataFrame:
+    """The claims table after the naive procedure: every requested claim is Processed.
+
+    A claim requested several times is updated once; ids matching no claims
+    row change nothing.
+    """
+    decided = unchecked.select("claim_id", "status", "resolution_date").dropDuplicates(["claim_id"])
+    return resolved_claims(claims, decided)
+
+
 def unchecked_outputs(unchecked: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Payments and fraud cases of the naive procedure: one of each per output row."""
     payments = unchecked.select("claim_id", "customer_id", "policy_id",

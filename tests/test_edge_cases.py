@@ -210,3 +210,13 @@ def test_unchecked_procedure(desk):
     unknown = [r for r in rows if r.claim_id == 999][0]
     assert unknown.customer_id is None and unknown.claim_count == 0 and not unknown.fraud_flag
     assert {r.claim_id for r in rows if r.fraud_flag} == set(range(10, 18))
+
+
+def test_unchecked_side_effects(desk):
+    requests, claim_rows, policies = desk
+    unchecked = claims.process_claims_unchecked(requests, claim_rows)
+    updated = claims.unchecked_claim_updates(claim_rows, unchecked).collect()
+    assert len(updated) == claim_rows.count()
+    assert all(r.status == "Processed" for r in updated)
+    payments, cases = claims.unchecked_outputs(unchecked)
+    assert payments.count() == 19 and cases.count() == 19
