@@ -220,3 +220,32 @@ def test_unchecked_side_effects(desk):
     assert all(r.status == "Processed" for r in updated)
     payments, cases = claims.unchecked_outputs(unchecked)
     assert payments.count() == 19 and cases.count() == 19
+
+
+def test_small_seed_ledger(spark):
+    # Five made-up customers with one transaction each; one name is non-ASCII.
+    customers = spark.createDataFrame(
+        [(1, "Ana", "Savings", "US", None), (2, "Bo", "Checking", "US", None),
+         (3, "Céline", "Savings", "US", None), (4, "Dev", "Checking", "US", None),
+         (5, "Eun", "Savings", "US", None)], RAW_SCHEMAS["bank_customers"])
+    tx = [(101, 1, "Deposit", "1000.00", (2024, 1, 10)), (102, 2, "Withdrawal", "200.00", (2024, 2, 15)),
+          (103, 3, "Deposit", "1500.00", (2024, 3, 20)), (104, 4, "Withdrawal", "300.00", (2024, 4, 25)),
+          (105, 5, "Deposit", "500.00", (2024, 6, 1))]
+    ledger = clean_ledger(spark.createDataFrame(
+        [(t, c, k, Decimal(a), dt.datetime(*d), "US", None, dt.datetime(2024, 6, 2)) for t, c, k, a, d in tx],
+        RAW_SCHEMAS["ledger_entries"]))
+    rep = _by_id(banking.activity_report(customers, ledger, as_of=dt.date(2024, 6, 1)))
+    want = {1: (1000, 0, 1000, 1000), 2: (0, 200, -200, -200), 3: (1500, 0, 1500, 1500),
+            4: (0, 300, -300, -300), 5: (500, 0, 500, 500)}
+    for c, (d, w, n, b) in want.items():
+        r = rep[c]
+        assert (r.total_deposits, r.total_withdrawals, r.net_difference, r.final_balance) == (d, w, n, b)
+        assert r.customer_category == "Low Value Customer" and r.suspicious_activity_count == 0
+    assert rep[3].full_name == "Céline"
+    naive = _by_id(banking.activity_report_lifetime(customers, ledger))
+    assert naive[1].total_withdrawals is None and naive[1].net_difference is None
+    later = _by_id(banking.activity_report(customers, ledger, as_of=dt.date(2025, 3, 1)))
+    assert later[1].total_deposits is None and later[2].net_difference is None
+    assert later[1].final_balance == 1000
+    risk = _by_id(fraud.fraud_report(customers, ledger, as_of=dt.date(2024, 6, 1)))
+    assert {r.risk_level for r in risk.values()} == {"Low Risk"}
