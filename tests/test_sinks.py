@@ -36,3 +36,17 @@ def test_snapshot_reads_newest_completed_version(spark):
     snap.write(spark.createDataFrame([(1, "old")], SCHEMA))
     snap.write(spark.createDataFrame([(2, "new")], SCHEMA))
     assert [tuple(r) for r in snap.read(spark).collect()] == [(2, "new")]
+
+
+def test_batch_log_replay_replaces_its_batch(spark):
+    from ledgerspark.streaming.sinks import BatchLog
+    path = tempfile.mkdtemp(prefix="ledgerspark-batches-") + "/log"
+    log = BatchLog(path, SCHEMA)
+    log.write(spark.createDataFrame([(1, "a")], SCHEMA), 0)
+    log.write(spark.createDataFrame([(2, "b"), (3, "c")], SCHEMA), 1)
+    # Batch 1 runs again after a restart, with the same rows: nothing doubles.
+    log.write(spark.createDataFrame([(2, "b"), (3, "c")], SCHEMA), 1)
+    assert sorted(tuple(r) for r in log.all(spark).collect()) == [(1, "a"), (2, "b"), (3, "c")]
+    assert [r.k for r in log.before(spark, 1).collect()] == [1]
+    log.write(spark.createDataFrame([(1, "z")], SCHEMA), 2)
+    assert {r.k: r.v for r in log.latest(spark, ["k"]).collect()} == {1: "z", 2: "b", 3: "c"}
