@@ -149,8 +149,11 @@ def suspicious_day_alerts(spark: SparkSession, clean_path: str, out_path: str, c
     State per customer-day is its deposit and withdrawal sums and alert time.
     A batch's rows are summed in arrival order on top of the earlier state;
     the first row after which both sums exceed the threshold sets the alert.
+    The state is kept in ``<out_path>/state``; each alert is also appended
+    once, in the micro-batch that raised it, to ``<out_path>/raised``.
     """
-    log = BatchLog(out_path, DAY_STATE_SCHEMA)
+    log = BatchLog(f"{out_path}/state", DAY_STATE_SCHEMA)
+    raised = BatchLog(f"{out_path}/raised", DAY_STATE_SCHEMA)
     keys = ["customer_id", "day"]
 
     def handle(batch: DataFrame, batch_id: int) -> None:
@@ -171,21 +174,30 @@ def suspicious_day_alerts(spark: SparkSession, clean_path: str, out_path: str, c
                      F.first("first_alert_at").alias("a0"),
                      F.sum("dep").alias("db"), F.sum("wd").alias("wb"),
                      F.min(F.when(F.col("_crossed"), F.col("recorded_at"))).alias("ab")))
-        log.write(state.select(
+        current = state.select(
             *keys,
             money(F.coalesce(F.col("d0"), zero) + F.coalesce(F.col("db"), zero)).alias("daily_deposits"),
             money(F.coalesce(F.col("w0"), zero) + F.coalesce(F.col("wb"), zero)).alias("daily_withdrawals"),
-            F.coalesce(F.col("a0"), F.col("ab")).alias("first_alert_at")), batch_id)
+            F.coalesce(F.col("a0"), F.col("ab")).alias("first_alert_at"),
+            (F.col("a0").isNull() & F.col("ab").isNotNull()).alias("_new_alert")).persist()
+        log.write(current.drop("_new_alert"), batch_id)
+        raised.write(current.where("_new_alert").drop("_new_alert"), batch_id)
+        current.unpersist()
 
     _run_batches(read_stream(spark, clean_path, LEDGER_SCHEMA), handle, checkpoint)
 
 
 def read_suspicious_day_alerts(spark: SparkSession, out_path: str) -> DataFrame:
     """Customer-days that have raised an alert, with their current sums."""
-    state = BatchLog(out_path, DAY_STATE_SCHEMA).latest(spark, ["customer_id", "day"])
+    state = BatchLog(f"{out_path}/state", DAY_STATE_SCHEMA).latest(spark, ["customer_id", "day"])
     return state.where(F.col("first_alert_at").isNotNull())
 
 
+def read_raised_alerts(spark: SparkSession, out_path: str) -> DataFrame:
+    """Every alert as emitted, once, with the sums at the end of the micro-batch that raised it."""
+    return BatchLog(f"{out_path}/raised", DAY_STATE_SCHEMA).all(spark)
+
+
 # Duplicate alerts ------------------------------------------------------------------
 
 FIRST_SCHEMA = T.StructType([

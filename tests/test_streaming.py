@@ -83,6 +83,8 @@ def test_streams_survive_restarts(spark):
     assert got_bal == want_bal
 
     alerts = streams.read_suspicious_day_alerts(spark, f"{work}/sus").collect()
+    raised = streams.read_raised_alerts(spark, f"{work}/sus").collect()
+    assert [(a.customer_id, a.first_alert_at) for a in raised] == [(7, _ts(2, 2))]
     assert [(a.customer_id, a.first_alert_at) for a in alerts] == [(7, _ts(2, 2))]
     want_days = {(r.customer_id, r.day): (r.daily_deposits, r.daily_withdrawals)
                  for r in suspicious_days(batch).collect()}
