@@ -38,64 +38,69 @@ def _customers(spark: SparkSession, root: str) -> DataFrame:
 # Customer activity -----------------------------------------------------------
 
 def activity_report_job(spark: SparkSession, root: str) -> DataFrame:
-    """Customer activity report as of 2024-06-30."""
+    """One row per customer: 12-month deposits and withdrawals, net, lifetime balance, value
+    tier, suspicious days; the bank's customer review."""
     return banking.activity_report(_customers(spark, root), _ledger(spark, root))
 
 
 def activity_report_lifetime_job(spark: SparkSession, root: str) -> DataFrame:
-    """Naive all-history form of the activity report."""
+    """The naive form of the same report: all-history totals (NULL, not 0, when absent) and
+    transactions on suspicious days."""
     return banking.activity_report_lifetime(_customers(spark, root), _ledger(spark, root))
 
 
 def cash_flow_totals_job(spark: SparkSession, root: str) -> DataFrame:
-    """12-month cash flow per customer."""
+    """12-month deposits, withdrawals, count and net per customer with activity."""
     return banking.cash_flow_totals(_ledger(spark, root))
 
 
 def final_balance_job(spark: SparkSession, root: str) -> DataFrame:
-    """Lifetime balance per customer."""
+    """Lifetime balance per customer (every non-deposit debits)."""
     return banking.final_balance(_ledger(spark, root))
 
 
 def suspicious_days_job(spark: SparkSession, root: str) -> DataFrame:
-    """Customer-days with large deposits and withdrawals."""
+    """Customer-days whose deposits and withdrawals both exceed 5000."""
     return banking.suspicious_days(_ledger(spark, root))
 
 
 def running_balance_job(spark: SparkSession, root: str) -> DataFrame:
-    """Balance after every ledger row."""
+    """Balance after every ledger row, in time order."""
     return banking.running_balance(_ledger(spark, root))
 
 
 def last_day_transactions_job(spark: SparkSession, root: str) -> DataFrame:
-    """Rows on each customer's latest active day."""
+    """All rows on each customer's latest active day."""
     return banking.last_day_transactions(_ledger(spark, root))
 
 
 def last_activity_dates_job(spark: SparkSession, root: str) -> DataFrame:
-    """First and latest active day per customer."""
+    """First and latest active day and active-day count per customer."""
     return banking.last_activity_dates(_ledger(spark, root))
 
 
 # Fraud -------------------------------------------------------------------------
 
 def fraud_report_job(spark: SparkSession, root: str) -> DataFrame:
-    """Fraud risk report as of 2024-06-30, ordered by risk."""
+    """One row per customer: 6-month mean and exact median amounts, closing balance, cross-
+    country, duplicate and self-transfer counts, risk level; ordered by risk."""
     return fraud.fraud_report(_customers(spark, root), _ledger(spark, root))
 
 
 def fraud_report_fan_out_job(spark: SparkSession, root: str) -> DataFrame:
-    """Fraud report with one row per transaction on the latest day."""
+    """The fraud report with one row per transaction on the customer's latest day, each with
+    the running balance after it."""
     return fraud.fraud_report_fan_out(_customers(spark, root), _ledger(spark, root))
 
 
 def fraud_report_lifetime_job(spark: SparkSession, root: str) -> DataFrame:
-    """Naive all-history form of the fraud report."""
+    """The naive fraud report: all-history statistics and a duplicates-only risk rule."""
     return fraud.fraud_report_lifetime(_customers(spark, root), _ledger(spark, root))
 
 
 def transaction_fraud_flags_job(spark: SparkSession, root: str) -> DataFrame:
-    """Per-transaction fraud signal flags."""
+    """Per transaction, which fraud signals it raises, so analysts can see the rows behind a
+    count."""
     return fraud.transaction_fraud_flags(_ledger(spark, root))
 
 
@@ -107,12 +112,12 @@ def _decisions(spark: SparkSession, root: str) -> DataFrame:
 
 
 def process_claims_job(spark: SparkSession, root: str) -> DataFrame:
-    """Decisions of one adjudication run over the request batch."""
+    """Adjudication decisions for the requested claims: status, recent-claim count, fraud flag."""
     return _decisions(spark, root)
 
 
 def resolved_claims_job(spark: SparkSession, root: str) -> DataFrame:
-    """The claims table after the run."""
+    """The claims table after a run, decided claims updated."""
     return claims.resolved_claims(scan(spark, root, "claims"), _decisions(spark, root))
 
 
@@ -127,51 +132,53 @@ def claim_fraud_cases_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def claim_errors_job(spark: SparkSession, root: str) -> DataFrame:
-    """Requests the run cannot process."""
+    """Requests that cannot be processed (unknown or ambiguous claim ids), with the procedure's
+    error."""
     return claims.claim_errors(scan(spark, root, "claim_requests"), scan(spark, root, "claims"))
 
 
 def claim_audit_log_job(spark: SparkSession, root: str) -> DataFrame:
-    """Every action the run takes."""
+    """One row per action of a run: resolved, paid, flagged."""
     return claims.claim_audit_log(_decisions(spark, root))
 
 
 def rejection_reason_summary_job(spark: SparkSession, root: str) -> DataFrame:
-    """Run outcome by reason."""
+    """Run outcome by reason, with amounts and fraud flags."""
     return claims.rejection_reason_summary(_decisions(spark, root))
 
 
 def process_claims_unchecked_job(spark: SparkSession, root: str) -> DataFrame:
-    """The naive claim procedure over every request."""
+    """The naive procedure: every request processed, paid and recorded as fraud."""
     return claims.process_claims_unchecked(scan(spark, root, "claim_requests"),
                                            scan(spark, root, "claims"))
 
 
 def double_payments_job(spark: SparkSession, root: str) -> DataFrame:
-    """Claims paid more than once."""
+    """Claims paid more than once in the payment history."""
     return claim_history.double_payments(scan(spark, root, "payments"))
 
 
 def payment_reconciliation_job(spark: SparkSession, root: str) -> DataFrame:
-    """Payment history checked against claims."""
+    """Payments for unknown, ambiguous or unapproved claims, repeated payments and amount
+    mismatches."""
     return claim_history.payment_reconciliation(scan(spark, root, "payments"),
                                                 scan(spark, root, "claims"))
 
 
 def policy_claim_summary_job(spark: SparkSession, root: str) -> DataFrame:
-    """Claims per policy."""
+    """Per policy: claims, amount, pending and claims by someone other than the holder."""
     return claim_history.policy_claim_summary(scan(spark, root, "policies"),
                                               scan(spark, root, "claims"))
 
 
 def policy_payout_totals_job(spark: SparkSession, root: str) -> DataFrame:
-    """Payouts per policy against the insured amount."""
+    """Per policy: paid total against the insured amount."""
     return claim_history.policy_payout_totals(scan(spark, root, "payments"),
                                               scan(spark, root, "policies"))
 
 
 def monthly_claim_volume_job(spark: SparkSession, root: str) -> DataFrame:
-    """Claims filed per month."""
+    """Claims filed per month by stored status."""
     return claim_history.monthly_claim_volume(scan(spark, root, "claims"))
 
 
@@ -365,7 +372,7 @@ def approx_heavy_customers_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def transaction_outlier_scores_job(spark: SparkSession, root: str) -> DataFrame:
-    """Per-transaction outlier scores against each customer's history."""
+    """Robust z-scores of each transaction against the customer's past amounts."""
     return outliers.transaction_outlier_scores(_ledger(spark, root))
 
 
@@ -380,7 +387,7 @@ def ledger_feed_quality_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def customer_risk_trend_job(spark: SparkSession, root: str) -> DataFrame:
-    """Fraud signals and risk level per customer and month."""
+    """The fraud signals and risk rule per customer and month, to see when risk appeared."""
     return fraud.customer_risk_trend(_ledger(spark, root))
 
 
@@ -390,5 +397,5 @@ def transfer_reach_estimate_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def claim_payment_lag_job(spark: SparkSession, root: str) -> DataFrame:
-    """Days from claim to first payment per paid claim."""
+    """Days from claim to first payment, to watch the desk's turnaround."""
     return claim_history.claim_payment_lag(scan(spark, root, "payments"), scan(spark, root, "claims"))
