@@ -8,8 +8,11 @@ from pyspark.sql import SparkSession
 
 # Settings every job relies on: a fixed session time zone (the data carries
 # wall-clock timestamps without zone), AQE for runtime re-planning and skew
-# splitting, and ANSI mode so that overflowing casts fail loudly.
+# splitting, ANSI mode so that overflowing casts fail loudly, and the RocksDB
+# state store so streaming state lives on disk rather than in executor heap.
 DEFAULT_CONF = {
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
