@@ -41,7 +41,8 @@ DECISION_COLUMNS = ["claim_id", "customer_id", "policy_id", "claim_amount", "ins
 
 
 def _ts(value: dt.datetime) -> Column:
-    return F.lit(value).cast("timestamp_ntz")
+    """A wall-clock timestamp literal; parsed from text so no time zone can shift it."""
+    return F.lit(value.strftime("%Y-%m-%d %H:%M:%S.%f")).cast("timestamp_ntz")
 
 
 def with_match_count(claims: DataFrame) -> DataFrame:
