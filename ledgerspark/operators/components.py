@@ -3,8 +3,8 @@
 Uses the alternating large-star / small-star rounds of Kiveris et al.,
 "Connected Components in MapReduce and Beyond" (SoCC 2014). Each round is a
 grouped minimum and a join, and emits at most one edge per input edge, so a
-node with a huge neighbourhood costs linear work and never forms pairs of
-its neighbours. The edge set shrinks to one star per component, centred on
+node with a huge neighbourhood costs linear work, is shared by many tasks and
+never forms pairs of its neighbours. The edge set shrinks to one star per component, centred on
 the component's smallest id, in O(log^2 n) rounds. Lineage is cut every
 round by a reliable checkpoint under ``spark.checkpoint.dir``.
 """
@@ -14,6 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerspark.operators.skew import SUB_KEYS
 from ledgerspark.session import checkpoint_root
 
 
@@ -24,21 +25,28 @@ def _oriented(edges: DataFrame) -> DataFrame:
             .distinct())
 
 
+def _with_smallest(edges: DataFrame) -> DataFrame:
+    """Add ``m``, the smallest ``v`` of the row's ``u``; a hub's edges stay spread over sub-keys."""
+    divided = edges.withColumn("s", F.pmod(F.xxhash64("v"), F.lit(SUB_KEYS)))
+    parts = divided.groupBy("u", "s").agg(F.min("v").alias("m"))
+    whole = parts.groupBy("u").agg(F.min("m").alias("m"))
+    return divided.join(parts.select("u", "s").join(whole, "u"), ["u", "s"]).drop("s")
+
+
 def _large_star(edges: DataFrame) -> DataFrame:
     """Connect every larger neighbour of u to the smallest node of u's neighbourhood."""
     both = edges.select("u", "v").unionByName(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
-    m = both.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m"))
-    return _oriented(both.join(m, "u").where(F.col("v") > F.col("u"))
-                     .select(F.col("v").alias("u"), F.col("m").alias("v")))
+    return _oriented(_with_smallest(both).where(F.col("v") > F.col("u"))
+                     .select(F.col("v").alias("u"), F.least("m", "u").alias("v")))
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
-    """Connect u and its smaller neighbours to the smallest of them."""
-    m = edges.groupBy("u").agg(F.min("v").alias("m"))
-    joined = edges.join(m, "u")
-    moved = joined.select(F.col("v").alias("u"), F.col("m").alias("v"))
-    centre = m.select("u", F.col("m").alias("v"))
-    return _oriented(moved.unionByName(centre))
+    """Connect u and its smaller neighbours to the smallest of them.
+
+    The edge that leads to the smallest neighbour stays; every other one moves there.
+    """
+    moved = F.when(F.col("v") == F.col("m"), F.col("u")).otherwise(F.col("v"))
+    return _oriented(_with_smallest(edges).select(moved.alias("u"), F.col("m").alias("v")))
 
 
 def _is_star_forest(edges: DataFrame) -> bool:
@@ -52,7 +60,7 @@ def _is_star_forest(edges: DataFrame) -> bool:
     return leaves.join(centres, "u", "left_semi").limit(1).count() == 0
 
 
-def connected_components(edges: DataFrame, max_rounds: int = 64) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """Map every node that has an edge to the smallest node id of its component.
 
     ``edges`` has columns ``u`` and ``v`` (non-NULL ids). Returns (node, component).
@@ -62,12 +70,8 @@ def connected_components(edges: DataFrame, max_rounds: int = 64) -> DataFrame:
     spark = edges.sparkSession
     checkpoint_root(spark)
     current = _oriented(edges).checkpoint()
-    rounds = 0
     while not _is_star_forest(current):
-        if rounds == max_rounds:
-            raise RuntimeError(f"components did not converge in {max_rounds} rounds")
         current = _small_star(_large_star(current)).checkpoint()
-        rounds += 1
     stars = current.select(F.col("u").alias("node"), F.col("v").alias("component"))
     centres = current.select(F.col("v").alias("node"), F.col("v").alias("component")).distinct()
     return stars.unionByName(centres)

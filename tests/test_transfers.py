@@ -91,3 +91,13 @@ def test_transfer_reach_estimate(spark, name):
         for hops, est in ((2, r.reach_2), (3, r.reach_3)):
             exact = len(reach(u, hops))  # chains back to u count u, as the sketch does
             assert abs(est - exact) <= max(2, 0.06 * exact)
+
+
+def test_long_chain_is_one_component(spark):
+    from ledgerspark.operators.components import connected_components
+
+    n = 3000
+    edges = spark.range(n).selectExpr("id AS u", "id + 1 AS v")
+    found = connected_components(edges).collect()
+    assert len(found) == n + 1
+    assert {r.component for r in found} == {0}
