@@ -55,7 +55,7 @@ class WordEncoder:
         if len(self.known) > REMEMBERED_WORDS:
             self.known.clear()
         parts = [WORD_START.split(t) for t in texts]
-        new = list({w for p in parts for w in p[1:]} - self.known.keys())
+        new = [w for w in {w for p in parts for w in p[1:]} if w not in self.known]
         self.known.update(zip(new, self._encode([f" {w}" for w in new]), strict=True))
         heads = self._encode([p[0] for p in parts])
         return [head + b"".join(map(self.known.__getitem__, p[1:])) for head, p in zip(heads, parts, strict=True)]

@@ -214,6 +214,22 @@ def near_duplicates(docs: DataFrame, words: int = SHINGLE_WORDS, max_bits: int =
                      & (F.col("text_hash") == F.col("first.text_hash"))).alias("kept")))
 
 
+def drop_near_duplicates(docs: DataFrame, words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
+    """One row of every near-duplicate class of ``docs``, with its own columns; see ``near_duplicates``."""
+    kept = near_duplicates(docs, words, max_bits).where("kept")
+
+    def keys(text_hash):
+        # No key is NULL, so that rows without an id find each other.
+        return F.struct(F.coalesce(F.col("doc_id").cast("long"), F.lit(-1)).alias("id"),
+                        F.col("doc_id").isNull().alias("unnamed"), text_hash.alias("text"))
+
+    key = "_row_key"
+    while key in docs.columns:
+        key += "_"
+    marked = docs.withColumn(key, keys(F.xxhash64("text")))
+    return marked.join(kept.select(keys(F.col("text_hash")).alias(key)), key, "left_semi").dropDuplicates([key]).drop(key)
+
+
 def simhash_duplicates(spark: SparkSession, root: str) -> DataFrame:
     """Near-duplicate class of every document: three-word shingles, at most three differing bits."""
     return near_duplicates(spark.read.parquet(table_path(root, "documents")))
