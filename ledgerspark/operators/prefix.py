@@ -1,13 +1,12 @@
 """Running sums that stay spread out when one customer holds a large share of rows.
 
 A plain ``sum().over(partitionBy(customer).orderBy(time))`` puts each
-customer on one task. Here the rows are range-partitioned in the running
-order (customer first), so a busy customer's history is cut into contiguous
-blocks, one per range partition. Each row's running sum is the sum within
-its (customer, block) plus the customer's total of earlier blocks; those
-openings come from a window over per-block totals, at most one row per block
-and customer. The largest unit of work is one range partition, whatever the
-customer's share of the data.
+customer on one task. Here every row names its block, a contiguous stretch of
+the running order computed from the row's own values, so all readers and
+retried tasks agree on it. A row's running sum is the sum within its
+(customer, block) plus the customer's total of earlier blocks; those openings
+come from a window over per-block totals, at most one row per block and
+customer.
 """
 
 from __future__ import annotations
@@ -16,37 +15,41 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 UNBOUNDED = Window.unboundedPreceding
+IDS_PER_BLOCK = 1_000_000
 
 
-def _blocks(df: DataFrame, keys: list[str], order: list[Column], blocks: int | None) -> DataFrame:
-    """Range-partition into ``blocks`` partitions and tag each row with its block.
+def time_blocks(time: str, row_id: str) -> Column:
+    """Blocks for rows ordered by ``time`` (NULL last), then ``row_id``.
 
-    The partition count is given explicitly, so adaptive execution neither
-    coalesces nor splits this shuffle and every reader of it (the running sum
-    and the block totals) sees the same block ids; the range bounds are fixed
-    once per query, so a recomputed task reproduces its block.
+    A block is an hour. Feeds that carry dates only put all of a day's rows on
+    the hour, so the rows exactly on an hour, and those without a time, are
+    divided further by ranges of their ids.
     """
-    n = blocks or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return (df.repartitionByRange(n, *[F.col(k) for k in keys], *order)
-            .withColumn("_block", F.spark_partition_id()))
+    moment = F.col(time)
+    hour = F.date_trunc("hour", moment).cast("timestamp_ntz")
+    on_hour = F.coalesce(moment.cast("timestamp_ntz") == hour, F.lit(True))
+    return F.struct(moment.isNull().alias("undated"), F.coalesce(hour.cast("string"), F.lit("")).alias("hour"),
+                    (~on_hour).alias("later"),
+                    F.when(on_hour, F.floor(F.coalesce(F.col(row_id), F.lit(0)) / IDS_PER_BLOCK))
+                    .otherwise(F.lit(0)).alias("ids"))
 
 
-def running_total(df: DataFrame, key: str | list[str], order: list[Column], value: str,
-                  out: str = "running_total", blocks: int | None = None,
-                  total_out: str | None = None) -> DataFrame:
+def running_total(df: DataFrame, key: str | list[str], order: list[Column], value: str, block: Column,
+                  out: str = "running_total", total_out: str | None = None) -> DataFrame:
     """Add ``out``: the sum of ``value`` over the key's rows up to and including this one.
 
     ``key`` is one column or a list of columns; ``order`` lists sort
     expressions (with their NULL placement) that order a key's rows totally.
-    NULL values are skipped; the total is NULL until a value has occurred.
-    With ``total_out``, also add the key's overall sum, taken from the same
+    ``block`` is never NULL and never falls along that order. NULL values are
+    skipped; the total is NULL until a value has occurred. With
+    ``total_out``, also add the key's overall sum, taken from the same
     per-block totals.
     """
     keys = [key] if isinstance(key, str) else list(key)
-    ranged = _blocks(df, keys, order, blocks)
+    blocked = df.withColumn("_block", block)
     in_block = Window.partitionBy(*keys, "_block").orderBy(*order).rowsBetween(UNBOUNDED, 0)
-    with_in = ranged.withColumn("_in", F.sum(value).over(in_block))
-    totals = with_in.groupBy(*keys, "_block").agg(F.sum(value).alias("_bt"))
+    with_in = blocked.withColumn("_in", F.sum(value).over(in_block))
+    totals = blocked.groupBy(*keys, "_block").agg(F.sum(value).alias("_bt"))
     earlier = Window.partitionBy(*keys).orderBy("_block").rowsBetween(UNBOUNDED, -1)
     extra = [F.sum("_bt").over(Window.partitionBy(*keys)).alias(total_out)] if total_out else []
     openings = totals.select(*keys, "_block", F.sum("_bt").over(earlier).alias("_open"), *extra)

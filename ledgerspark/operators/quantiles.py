@@ -3,9 +3,9 @@
 The values are first counted per (group, value) with map-side partial
 aggregation, so repeated values shrink before the shuffle. The running count
 over a group's distinct values, which locates the two middle ranks, is a
-block-split prefix sum (``operators.prefix``): distinct values are
-range-partitioned in (group, value) order, so a group with a huge number of
-distinct values is spread over several tasks instead of one window.
+block-split prefix sum (``operators.prefix``) over ranges of values, so a group
+with a huge number of distinct values is spread over several tasks instead of
+one window.
 """
 
 from __future__ import annotations
@@ -15,6 +15,9 @@ from pyspark.sql import functions as F
 
 from ledgerspark.operators.prefix import running_total
 
+# Values this close share a block; amounts in cents have at most 10,000 distinct ones in it.
+VALUE_RANGE = 100
+
 
 def median_bounds(df: DataFrame, keys: list[str], value: str) -> DataFrame:
     """Per group: ``n`` non-NULL values and the two middle values ``lo`` and ``hi``.
@@ -24,7 +27,7 @@ def median_bounds(df: DataFrame, keys: list[str], value: str) -> DataFrame:
     """
     counted = (df.where(F.col(value).isNotNull())
                .groupBy(*keys, value).agg(F.count(F.lit(1)).alias("_c")))
-    ranked = running_total(counted, keys, [F.col(value).asc()], "_c", out="_upto", total_out="_n")
+    ranked = running_total(counted, keys, [F.col(value).asc()], "_c", F.floor(F.col(value) / VALUE_RANGE), out="_upto", total_out="_n")
     lo_rank = F.floor((F.col("_n") + 1) / 2)
     hi_rank = F.floor(F.col("_n") / 2) + 1
     first = F.col("_upto") - F.col("_c") + 1

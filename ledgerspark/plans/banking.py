@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from ledgerspark.functions.rules import (AS_OF, DAILY_THRESHOLD, customer_category, money,
                                          months_before)
-from ledgerspark.operators.prefix import running_total
+from ledgerspark.operators.prefix import running_total, time_blocks
 from ledgerspark.plans.ledger import customer_rows
 
 ACTIVITY_COLUMNS = ["customer_id", "full_name", "account_type", "total_deposits",
@@ -147,7 +147,8 @@ def running_balance(ledger: DataFrame) -> DataFrame:
     rows = customer_rows(ledger).select(
         "transaction_id", "customer_id", "transaction_date", "signed")
     order = [F.col("transaction_date").asc_nulls_last(), F.col("transaction_id").asc()]
-    with_total = running_total(rows, "customer_id", order, "signed", out="running_balance")
+    with_total = running_total(rows, "customer_id", order, "signed",
+                               time_blocks("transaction_date", "transaction_id"), out="running_balance")
     return with_total.select(
         "transaction_id", "customer_id", "transaction_date",
         money("signed").alias("signed_amount"), money("running_balance").alias("running_balance"))

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from ledgerspark.functions.rules import (AS_OF, DAILY_THRESHOLD, HIGH_RISK, LOW_RISK,
                                          MODERATE_RISK, mean_exceeds_twice_median, money,
                                          months_before, risk_level)
-from ledgerspark.operators.prefix import running_total
+from ledgerspark.operators.prefix import running_total, time_blocks
 from ledgerspark.operators.quantiles import median_bounds, median_value
 from ledgerspark.plans.banking import customer_activity
 from ledgerspark.plans.ledger import customer_rows
@@ -201,7 +201,7 @@ def last_day_balances(ledger: DataFrame) -> DataFrame:
         "customer_id", "transaction_date", "transaction_id", "signed", "opening")
     in_day = running_total(rows, "customer_id",
                            [F.col("transaction_date").asc(), F.col("transaction_id").asc()],
-                           "signed", out="_in_day")
+                           "signed", time_blocks("transaction_date", "transaction_id"), out="_in_day")
     balance = F.when(F.col("opening").isNull(), F.col("_in_day")).otherwise(
         F.col("opening") + F.coalesce(F.col("_in_day"), F.lit(0)))
     return in_day.select("customer_id", balance.alias("last_day_balance"))

@@ -30,6 +30,6 @@ def test_reports_share_the_ledger_dedup_shuffle(spark, sf0001, name):
     assert "ReusedExchange" in plan
 
 
-def test_running_balance_shares_its_range_blocks(spark, sf0001):
+def test_running_balance_deduplicates_the_ledger_once(spark, sf0001):
     plan = _executed_plan(jobs.running_balance_job(spark, sf0001))
-    assert "rangepartitioning" in plan and "ReusedExchange" in plan
+    assert "ReusedExchange" in plan

@@ -28,11 +28,12 @@ def _frame(spark, rows):
 
 
 @SLOW
-@given(rows=ROWS, blocks=st.integers(1, 9))
-def test_running_total_any_blocks(spark, rows, blocks):
+@given(rows=ROWS, width=st.integers(1, 120))
+def test_running_total_any_blocks(spark, rows, width):
     data, df = _frame(spark, rows)
     order = [F.col("t").asc_nulls_last(), F.col("id").asc()]
-    got = {r.id: r.s for r in running_total(df, "k", order, "v", "s", blocks=blocks).collect()}
+    block = F.floor(F.coalesce("t", F.lit(51)) / width)
+    got = {r.id: r.s for r in running_total(df, "k", order, "v", block, "s").collect()}
     want = {}
     for k in {r[1] for r in data}:
         acc = None
