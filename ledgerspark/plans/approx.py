@@ -20,9 +20,6 @@ from ledgerspark.plans.ledger import customer_rows
 QUANTILE_ACCURACY = 10_000
 # log2 of the HyperLogLog sketch size: 2**16 slots, relative error about 0.4%.
 HLL_LG_K = 16
-# Periods whose sketch estimate falls below this are recounted exactly; the
-# margin covers the sketch's error at small counts.
-EXACT_BELOW = 200
 QUANTILES = [0.01, 0.25, 0.5, 0.75, 0.99]
 HEAVY_SHARE = Decimal("0.01")
 
@@ -41,13 +38,11 @@ def approx_median_amounts(ledger: DataFrame, as_of: dt.date = AS_OF, months: int
 
 
 def approx_daily_active_customers(ledger: DataFrame) -> DataFrame:
-    """Distinct active customers per day and per month, sketched, exact for small periods.
+    """Distinct active customers per day and per month, sketched.
 
-    One pass builds a HyperLogLog sketch of customer ids per day (compact while
-    a day has few customers); months are unions of their days' sketches, so
-    the rows are read once. Periods estimated below ``EXACT_BELOW`` are
-    recounted exactly; there is one such row per calendar period at most, so
-    that list is bounded by the calendar and is broadcast.
+    One pass builds a HyperLogLog sketch of customer ids per day; months are
+    unions of their days' sketches, so the rows are read once. A sketch of this
+    size holds small sets as they are, so small counts are exact.
     """
     dated = ledger.where(F.col("day").isNotNull())
     days = dated.groupBy("day").agg(
@@ -61,25 +56,9 @@ def approx_daily_active_customers(ledger: DataFrame) -> DataFrame:
                  .select(F.lit("month").alias("grain"), "period_start", "sketch", "transactions"))
     sketched = per_day.unionByName(per_month).select(
         "grain", "period_start", F.hll_sketch_estimate("sketch").alias("estimate"), "transactions")
-    small = sketched.where(F.col("estimate") < EXACT_BELOW).select("grain", "period_start")
-    pairs = (dated.where(F.col("customer_id").isNotNull())
-             .select("day", F.trunc("day", "month").alias("month"), "customer_id"))
-    small_days = small.where(F.col("grain") == "day").select(F.col("period_start").alias("day"))
-    small_months = small.where(F.col("grain") == "month").select(F.col("period_start").alias("month"))
-    exact_days = (pairs.join(F.broadcast(small_days), "day", "left_semi")
-                  .select("day", "customer_id").distinct().groupBy("day").count()
-                  .select(F.lit("day").alias("grain"), F.col("day").alias("period_start"),
-                          F.col("count").alias("exact")))
-    exact_months = (pairs.join(F.broadcast(small_months), "month", "left_semi")
-                    .select("month", "customer_id").distinct().groupBy("month").count()
-                    .select(F.lit("month").alias("grain"), F.col("month").alias("period_start"),
-                            F.col("count").alias("exact")))
-    exact = exact_days.unionByName(exact_months)
-    return sketched.join(exact, ["grain", "period_start"], "left").select(
-        "grain", "period_start",
-        F.when(F.col("estimate") < EXACT_BELOW, F.coalesce(F.col("exact"), F.lit(0)))
-         .otherwise(F.round(F.col("estimate"))).cast("bigint").alias("active_customers"),
-        F.col("transactions").cast("bigint").alias("transactions"))
+    return sketched.select("grain", "period_start",
+                           F.round("estimate").cast("bigint").alias("active_customers"),
+                           F.col("transactions").cast("bigint").alias("transactions"))
 
 
 def approx_amount_quantiles(ledger: DataFrame) -> DataFrame:
