@@ -56,13 +56,15 @@ def transfer_reach_estimate(ledger: DataFrame, customers: DataFrame, lg_k: int =
     Reach sets are HyperLogLog sketches: a node's sketch for k hops is the union
     of its direct destinations and its destinations' sketches for k - 1 hops,
     so each hop joins one sketch per edge and never forms (sender, reachable)
-    pairs. A chain that returns to the sender counts the sender itself.
+    pairs. The sender is never counted: its own id goes into its final sketch and
+    is taken off again.
     The relative error is about 1.04 / sqrt(2 ** lg_k) (1.6% for lg_k = 12).
     """
     edges = (transfer_edges(ledger, customers)
              .select(F.col("sender").alias("u"), F.col("destination").alias("v")).distinct())
     one = edges.groupBy("u").agg(F.count(F.lit(1)).alias("direct"),
-                                 F.hll_sketch_agg("v", lg_k).alias("s1"))
+                                 F.hll_sketch_agg("v", lg_k).alias("s1"),
+                                 F.hll_sketch_agg("u", lg_k).alias("self"))
 
     def hop(previous: DataFrame, name: str) -> DataFrame:
         reached = (edges.join(previous.select(F.col("u").alias("v"), F.col("s").alias("sv")), "v")
@@ -75,5 +77,5 @@ def transfer_reach_estimate(ledger: DataFrame, customers: DataFrame, lg_k: int =
     s3 = hop(s2.select("u", F.col("s2").alias("s")), "s3")
     return (one.join(s2, "u").join(s3, "u").select(
         F.col("u").alias("customer_id"), F.col("direct").cast("bigint").alias("direct"),
-        F.round(F.hll_sketch_estimate("s2")).cast("bigint").alias("reach_2"),
-        F.round(F.hll_sketch_estimate("s3")).cast("bigint").alias("reach_3")))
+        (F.round(F.hll_sketch_estimate(F.hll_union("s2", "self"))) - 1).cast("bigint").alias("reach_2"),
+        (F.round(F.hll_sketch_estimate(F.hll_union("s3", "self"))) - 1).cast("bigint").alias("reach_3")))

@@ -89,7 +89,7 @@ def test_transfer_reach_estimate(spark, name):
     for u, r in got.items():
         assert r.direct == len(out[u])
         for hops, est in ((2, r.reach_2), (3, r.reach_3)):
-            exact = len(reach(u, hops))  # chains back to u count u, as the sketch does
+            exact = len(reach(u, hops) - {u})
             assert abs(est - exact) <= max(2, 0.06 * exact)
 
 
