@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerspark.functions.rules import AS_OF, DAILY_THRESHOLD, money, months_before
+from ledgerspark.operators.skew import attach_by_key
 from ledgerspark.operators.quantiles import median_bounds
 from ledgerspark.plans.ledger import customer_rows
 
@@ -108,7 +109,7 @@ def anomalous_amounts(ledger: DataFrame, as_of: dt.date = AS_OF, months: int = 6
     rows = (customer_rows(ledger).where(F.col("day") >= F.lit(start))
             .withColumn("kind", kind).where(F.col("kind").isNotNull()))
     bounds = median_bounds(rows.select("customer_id", "kind", "amount"), ["customer_id", "kind"], "amount")
-    joined = rows.join(bounds, ["customer_id", "kind"], "inner")
+    joined = attach_by_key(rows, bounds, ["customer_id", "kind"], ["transaction_id"], "inner")
     # amount > factor * (lo + hi) / 2, kept exact in decimals.
     exceeds = F.col("amount") * 2 > F.lit(factor) * (F.col("lo") + F.col("hi"))
     return joined.where(exceeds).select(

@@ -16,6 +16,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgerspark.operators.skew import attach_by_key
 from ledgerspark.operators.dedup import with_key_count
 from ledgerspark.sources.schemas import (FOREIGN_KEYS, MAX_LEDGER_AMOUNT, PRIMARY_KEYS,
                                          SCORE_RANGE, TEXT_LIMITS)
@@ -40,7 +41,8 @@ def _known(df: DataFrame, col: str, parent: DataFrame, parent_col: str, flag: st
     """Add ``flag``: the non-NULL value of ``col`` names a row of ``parent`` (NULL stays unknown=False)."""
     ids = parent.where(F.col(parent_col).isNotNull()).select(F.col(parent_col).alias(col)).distinct() \
         .withColumn(flag, F.lit(True))
-    return df.join(ids, col, "left").withColumn(flag, F.coalesce(F.col(flag), F.lit(False)))
+    others = [c for c in df.columns if c != col]
+    return attach_by_key(df, ids, [col], others).withColumn(flag, F.coalesce(F.col(flag), F.lit(False)))
 
 
 def split_rejects(df: DataFrame, reason: Column, columns: list[str]) -> tuple[DataFrame, DataFrame]:
