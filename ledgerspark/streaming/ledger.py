@@ -147,8 +147,9 @@ def suspicious_day_alerts(spark: SparkSession, clean_path: str, out_path: str, c
     """Raise an alert when a customer-day first crosses both thresholds; keep its sums current.
 
     State per customer-day is its deposit and withdrawal sums and alert time.
-    A batch's rows are summed in arrival order on top of the earlier state;
-    the first row after which both sums exceed the threshold sets the alert.
+    A batch's rows are summed in arrival order on top of the earlier state, rows
+    that arrived at the same moment together; the first moment after which both
+    sums exceed the threshold sets the alert.
     The state is kept in ``<out_path>/state``; each alert is also appended
     once, in the micro-batch that raised it, to ``<out_path>/raised``.
     """
@@ -163,7 +164,7 @@ def suspicious_day_alerts(spark: SparkSession, clean_path: str, out_path: str, c
                         F.when(F.col("is_withdrawal"), F.col("amount")).alias("wd")))
         prior = log.latest(batch.sparkSession, keys, before=batch_id)
         joined = rows.join(prior, keys, "left")
-        upto = Window.partitionBy(*keys).orderBy(*_arrival()).rowsBetween(Window.unboundedPreceding, 0)
+        upto = Window.partitionBy(*keys).orderBy("recorded_at").rangeBetween(Window.unboundedPreceding, 0)
         zero = F.lit(0)
         dep = F.coalesce(F.col("daily_deposits"), zero) + F.coalesce(F.sum("dep").over(upto), zero)
         wd = F.coalesce(F.col("daily_withdrawals"), zero) + F.coalesce(F.sum("wd").over(upto), zero)
@@ -187,10 +188,12 @@ def suspicious_day_alerts(spark: SparkSession, clean_path: str, out_path: str, c
     _run_batches(read_stream(spark, clean_path, LEDGER_SCHEMA), handle, checkpoint)
 
 
-def read_suspicious_day_alerts(spark: SparkSession, out_path: str) -> DataFrame:
-    """Customer-days that have raised an alert, with their current sums."""
+def read_suspicious_day_alerts(spark: SparkSession, out_path: str,
+                               threshold: Decimal = DAILY_THRESHOLD) -> DataFrame:
+    """Customer-days whose current sums both exceed the threshold, with the time of their alert."""
     state = BatchLog(f"{out_path}/state", DAY_STATE_SCHEMA).latest(spark, ["customer_id", "day"])
-    return state.where(F.col("first_alert_at").isNotNull())
+    return state.where(F.col("first_alert_at").isNotNull() & (F.col("daily_deposits") > F.lit(threshold))
+                       & (F.col("daily_withdrawals") > F.lit(threshold)))
 
 
 def read_raised_alerts(spark: SparkSession, out_path: str) -> DataFrame:

@@ -1,7 +1,8 @@
 """Replay-safe tables for streaming state and results.
 
-A micro-batch's output goes to its own ``batch_id=<n>`` folder and replaces
-that folder if the batch runs again after a restart, so nothing is written
+A micro-batch's output goes to its own ``batch_id=<n>`` folder. A batch that
+runs again after a restart holds the same rows, so a finished folder stays as
+it is: streams that read the table know its files already and take nothing
 twice. State that a micro-batch reads is taken only from earlier batches'
 folders; the partition filter on ``batch_id`` prunes the rest. Spark's file
 commit protocol makes a folder visible only once its write has finished.
@@ -27,8 +28,10 @@ class BatchLog:
         self.schema = schema
 
     def write(self, rows: DataFrame, batch_id: int) -> None:
-        rows.select(*self.schema.fieldNames()).write.mode("overwrite").parquet(
-            f"{self.path}/batch_id={batch_id}")
+        """Write a micro-batch's rows, unless an earlier run of the batch finished doing so."""
+        folder = f"{self.path}/batch_id={batch_id}"
+        if not _exists(rows.sparkSession, f"{folder}/_SUCCESS"):
+            rows.select(*self.schema.fieldNames()).write.mode("overwrite").parquet(folder)
 
     def _log(self, spark: SparkSession) -> DataFrame:
         full = T.StructType(self.schema.fields + [T.StructField("batch_id", T.LongType())])

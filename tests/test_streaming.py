@@ -98,3 +98,35 @@ def test_streams_survive_restarts(spark):
              for r in streams.read_daily_cash_flow(spark, f"{work}/daily").collect()}
     assert daily[(7, dt.date(2024, 5, 1))] == (4, 2)
     assert daily[(8, dt.date(2024, 5, 1))] == (3, 2)
+
+
+def test_replayed_batch_is_taken_once(spark):
+    work = tempfile.mkdtemp(prefix="ledgerspark-replay-")
+    landing, clean = os.path.join(work, "landing"), os.path.join(work, "clean")
+    os.makedirs(landing)
+    _write(landing, 0, SLICES[0])
+    streams.dedup_ledger(spark, landing, clean, f"{work}/dedup")
+    streams.balances(spark, clean, f"{work}/bal", f"{work}/bal-ckpt")
+    before = _rows(streams.read_balances(spark, f"{work}/bal"), [0])
+    # Stopped after the write but before the commit: the next run repeats the batch.
+    for name in ("0", ".0.crc"):
+        os.remove(os.path.join(work, "dedup", "commits", name))
+    streams.dedup_ledger(spark, landing, clean, f"{work}/dedup")
+    streams.balances(spark, clean, f"{work}/bal", f"{work}/bal-ckpt")
+    assert _rows(streams.read_balances(spark, f"{work}/bal"), [0]) == before
+
+
+def test_alerts_follow_current_sums_and_ties(spark):
+    work = tempfile.mkdtemp(prefix="ledgerspark-alerts-")
+    landing, clean = os.path.join(work, "landing"), os.path.join(work, "clean")
+    os.makedirs(landing)
+    # Customer 1 falls below the threshold later, customer 2 within one moment; customer 3 stays above.
+    _write(landing, 0, [_row(1, 1, "Deposit", "6000", _ts(1), _ts(1, 1)), _row(2, 1, "Withdrawal", "6000", _ts(1), _ts(1, 2)),
+                        _row(3, 1, "Deposit", "-2000", _ts(1), _ts(1, 3)),
+                        _row(4, 2, "Deposit", "6000", _ts(1), _ts(1, 1)), _row(5, 2, "Withdrawal", "6000", _ts(1), _ts(1, 1)),
+                        _row(6, 2, "Deposit", "-2000", _ts(1), _ts(1, 1)),
+                        _row(7, 3, "Deposit", "6000", _ts(1), _ts(1, 1)), _row(8, 3, "Withdrawal", "6000", _ts(1), _ts(1, 2))])
+    streams.dedup_ledger(spark, landing, clean, f"{work}/dedup")
+    streams.suspicious_day_alerts(spark, clean, f"{work}/sus", f"{work}/sus-ckpt")
+    assert [r.customer_id for r in streams.read_suspicious_day_alerts(spark, f"{work}/sus").collect()] == [3]
+    assert {r.customer_id for r in streams.read_raised_alerts(spark, f"{work}/sus").collect()} == {1, 3}
