@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from ledgerspark.sources.tables import table_path
 
 # The sample: so many rows of each label at most, each of at most so many characters.
-SAMPLE_ROWS, SAMPLE_CHARS = 3000, 40_000
+SAMPLE_ROWS, SAMPLE_CHARS = 2500, 20_000
 CALIBRATION_SHARE = 5  # one in so many sampled rows sets thresholds and trains nothing
 
 BUCKETS, SIZE, FILTERS, WIDTHS = 1 << 18, 16, 8, (1, 2, 3)
@@ -89,13 +89,27 @@ def _sums(response: np.ndarray, words: np.ndarray) -> np.ndarray:
     return total
 
 
-def train(texts: list[list[str]], labels: np.ndarray, seed: int = 0) -> Network:
+class Numbers(dict):
+    """Numbers words from 1 on as they are first asked for, and lists the new ones."""
+
+    def __init__(self) -> None:
+        super().__init__()
+        self.new: list[str] = []
+
+    def __missing__(self, word: str) -> int:
+        self.new.append(word)
+        self[word] = number = len(self) + 1
+        return number
+
+
+def train(texts: list[str | None], labels: np.ndarray, seed: int = 0) -> Network:
     """Fit the network by AdaGrad; errors reach a filter only through the position of its maximum."""
     rng = np.random.default_rng(seed)
     net = Network.fresh(rng)
-    number: dict[str, int] = {}
-    coded = [np.array([number.setdefault(w, len(number)) for w in t], np.int64) for t in texts]
-    features = word_features(list(number))
+    number = Numbers()
+    coded = [np.fromiter(map(number.__getitem__, words_of(t)), np.int64) - 1 for t in texts]
+    features = word_features(number.new)
+    del number
     past = [np.full_like(p, 1e-6) for p in net.parts()]
     weights = np.where(labels == 1, len(labels) / max(1, 2 * labels.sum()),
                        len(labels) / max(1, 2 * (1 - labels).sum()))
@@ -141,19 +155,6 @@ def train(texts: list[list[str]], labels: np.ndarray, seed: int = 0) -> Network:
     return net
 
 
-class Numbers(dict):
-    """Numbers words from 1 on as they are first asked for, and lists the new ones."""
-
-    def __init__(self) -> None:
-        super().__init__()
-        self.new: list[str] = []
-
-    def __missing__(self, word: str) -> int:
-        self.new.append(word)
-        self[word] = number = len(self) + 1
-        return number
-
-
 class Scorer:
     """Scores whole texts, remembering the filter responses of words that come again."""
 
@@ -238,9 +239,8 @@ def fit(docs: DataFrame, labels: DataFrame, rows: int = SAMPLE_ROWS) -> tuple[Ne
     toxic = np.array([r.toxic for r in sample], float)
     if len(set(toxic.tolist())) < 2:
         return None, {None: PREDICTED_FROM}
-    texts = [words_of(r.text) for r in sample]
     kept_back = np.arange(len(sample)) % CALIBRATION_SHARE == 0
-    net = train([t for t, k in zip(texts, kept_back) if not k], toxic[~kept_back])
+    net = train([r.text for r, k in zip(sample, kept_back) if not k], toxic[~kept_back])
     scorer = Scorer(net)
     scores = np.array([scorer.score(r.text) for r, k in zip(sample, kept_back) if k])
     langs = [r.lang for r, k in zip(sample, kept_back) if k]
