@@ -13,7 +13,10 @@ from __future__ import annotations
 
 import os
 import re
+import struct
 from collections.abc import Iterator
+from functools import cache
+from itertools import filterfalse
 from pathlib import Path
 
 import numpy as np
@@ -28,17 +31,22 @@ from ledgerspark.sources.tables import table_path
 
 LENGTH = 1024
 END_ID = 0
-REMEMBERED_WORDS = 400_000
+REMEMBERED_PARTS = 700_000
 ID_BYTES = 4
 
-# No token of a byte-level vocabulary holds both a character and a space that
-# follows it, so a text can be cut before a space that starts a word, and each
-# part tokenized by itself.
-WORD_START = re.compile(r" (?=\S)")
+# The tokenizer never joins a word to a space behind it or a letter to a
+# punctuation mark or line break behind it, so texts can be cut at those places
+# and each part tokenized by itself.
+LETTER, MARK = "[A-Za-zÀ-ɏ]", r"[.,;:!?\n]"
+PART = re.compile(rf" ?{LETTER}+(?={MARK})|[\s\S][^ ]*(?: +(?!\S)[^ ]*)*")
 
 
-class WordEncoder:
-    """Encodes whole texts, remembering the ids of words that come again."""
+def pack_ids(ids: list[int]) -> bytes:
+    return struct.pack(f"<{len(ids)}I", *ids)
+
+
+class PartEncoder:
+    """Encodes whole texts, remembering the ids of parts that come again."""
 
     def __init__(self, definition: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
@@ -46,19 +54,21 @@ class WordEncoder:
         self.tokenizer.encode_special_tokens = True
         self.known: dict[str, bytes] = {}
 
-    def _encode(self, texts: list[str]) -> list[bytes]:
-        found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [np.array(x.ids, "<u4").tobytes() for x in found]
-
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text as little-endian 32-bit numbers."""
-        if len(self.known) > REMEMBERED_WORDS:
+        if len(self.known) > REMEMBERED_PARTS:
             self.known.clear()
-        parts = [WORD_START.split(t) for t in texts]
-        new = [w for w in {w for p in parts for w in p[1:]} if w not in self.known]
-        self.known.update(zip(new, self._encode([f" {w}" for w in new]), strict=True))
-        heads = self._encode([p[0] for p in parts])
-        return [head + b"".join(map(self.known.__getitem__, p[1:])) for head, p in zip(heads, parts, strict=True)]
+        parts = [PART.findall(t) for t in texts]
+        new = list(filterfalse(self.known.__contains__, set().union(*parts)))
+        found = self.tokenizer.encode_batch_fast(new, add_special_tokens=False)
+        self.known.update((w, pack_ids(x.ids)) for w, x in zip(new, found, strict=True))
+        return [b"".join(map(self.known.__getitem__, p)) for p in parts]
+
+
+@cache
+def part_encoder(definition: str) -> PartEncoder:
+    """One encoder per Python worker, which serves many tasks."""
+    return PartEncoder(definition)
 
 
 def tokenize(docs: DataFrame, definition: str, end_id: int = END_ID) -> DataFrame:
@@ -66,7 +76,7 @@ def tokenize(docs: DataFrame, definition: str, end_id: int = END_ID) -> DataFram
     end = np.array([end_id], "<u4").tobytes()
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encoder, part, at = WordEncoder(definition), TaskContext.get().partitionId(), 0
+        encoder, part, at = part_encoder(definition), TaskContext.get().partitionId(), 0
         for batch in batches:
             for k in range(0, len(batch), 256):
                 rows = batch.iloc[k:k + 256]
