@@ -19,9 +19,10 @@ from __future__ import annotations
 import os
 import re
 from collections.abc import Iterator
-from dataclasses import dataclass, field
-from functools import reduce
+from dataclasses import dataclass
+from functools import cache, reduce
 from pathlib import Path
+from zlib import crc32
 
 import numpy as np
 import pandas as pd
@@ -34,7 +35,7 @@ from ledgerspark.session import scratch_path
 from ledgerspark.sources.tables import table_path
 
 CHUNK = 16_384
-REMEMBERED_WORDS = 300_000
+REMEMBERED_PARTS = 300_000
 NEVER = float("-inf")
 LETTER, MARK = "[A-Za-zÀ-ɏ]", r"[.,;:!?\n]"
 PART_START = re.compile(r"(?<=[^ ])(?= )")
@@ -43,6 +44,11 @@ BORDER = re.compile(rf"{PART_START.pattern}|(?<={LETTER})(?={MARK})|(?<={MARK})(
 PART = re.compile(rf" *{LETTER}+(?={MARK})|{MARK}+(?={LETTER})| +[^ ]*|[^ ]+")
 
 
+@cache
+def _solved_parts(vocabulary: int) -> dict[str, tuple[bytes, float]]:
+    return {}
+
+
 @dataclass
 class Vocabulary:
     """Pieces as plain text (a space is a space) with id and score, the ids of the 256 bytes, and their score.
@@ -55,7 +61,12 @@ class Vocabulary:
     byte_score: float
     longest: int
     beginnings: dict[str, tuple[int, float] | None]
-    known: dict[str, tuple[bytes, float]] = field(default_factory=dict)
+    name: int  # tells vocabularies apart
+
+    @property
+    def known(self) -> dict[str, tuple[bytes, float]]:
+        """Parts solved before; a Python worker keeps them from task to task."""
+        return _solved_parts(self.name)
 
     @classmethod
     def load(cls, path: str) -> Vocabulary:
@@ -72,7 +83,8 @@ class Vocabulary:
         lowest = min(score for _, score in pieces.values())
         # Bytes stand in for characters outside the vocabulary, and only for those.
         beginnings = {p[:k]: None for p in pieces for k in range(1, len(p))} | pieces
-        return cls(pieces, byte_ids, 2 * lowest, max(map(len, pieces)), beginnings)
+        return cls(pieces, byte_ids, 2 * lowest, max(map(len, pieces)), beginnings,
+                   crc32(repr((sorted(pieces.items()), byte_ids)).encode()))
 
     def texts(self) -> dict[int, bytes]:
         return {i: p.encode() for p, (i, _) in self.pieces.items()} | {i: bytes([b]) for b, i in enumerate(self.byte_ids)}
@@ -114,11 +126,12 @@ class Vocabulary:
         return np.array([i for ids in reversed(steps) for i in ids], "<u4").tobytes(), best[stop]
 
     def part(self, text: str) -> tuple[bytes, float]:
-        found = self.known.get(text)
+        known = self.known
+        found = known.get(text)
         if found is None:
-            if len(self.known) >= REMEMBERED_WORDS:
-                self.known.clear()
-            found = self.known[text] = self.trace(text, 0, len(text))
+            if len(known) >= REMEMBERED_PARTS:
+                known.clear()
+            found = known[text] = self.trace(text, 0, len(text))
         return found
 
     def encode(self, text: str) -> tuple[bytes, float]:
