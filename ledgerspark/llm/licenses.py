@@ -77,7 +77,7 @@ class Match(NamedTuple):
 
 
 def words_of(text: str) -> list[str]:
-    return WORD.findall(text.lower())
+    return list(map(str.lower, WORD.findall(text)))
 
 
 def templates() -> list[tuple[str, frozenset[tuple[str, str]]]]:
@@ -118,7 +118,7 @@ class Finder:
                 covered[m.start:m.end + 1] = b"\1" * (m.end + 1 - m.start)
         if not taken:
             return []
-        spans = [w.span() for w in WORD.finditer(text.lower())]
+        spans = [w.span() for w in WORD.finditer(text)]
         return [m._replace(start=spans[m.start][0], end=spans[m.end][1]) for m in sorted(taken, key=lambda m: m.start)]
 
     def _matches(self, k: int, hits: list[tuple[int, int]]) -> Iterator[Match]:
@@ -144,7 +144,7 @@ def find_licenses(docs: DataFrame, least: float = LEAST_DICE) -> DataFrame:
     """One row per licence passage in ``docs`` (doc_id, text, ...).
 
     Returns doc_id, license (SPDX identifier), dice, and start and end in
-    characters of the lower-cased text. NULL and empty texts have none,
+    characters of the text. NULL and empty texts have none,
     repeated rows give repeated results, and other columns are ignored.
     """
 

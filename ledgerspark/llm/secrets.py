@@ -17,7 +17,9 @@ from __future__ import annotations
 
 import math
 import re
+from bisect import bisect_left
 from collections.abc import Iterator
+from itertools import accumulate
 from typing import NamedTuple
 
 import numpy as np
@@ -144,11 +146,13 @@ def find_spans(text: str, bounds: dict[int, float]) -> list[Span]:
     spans = [Span(m.start(), 0, m.end()) for m in ASSIGN.finditer(text) if len(m[2]) >= MIN_VALUE]
     spans += [Span(m.start(), 1, m.end()) for m in ACCESS.finditer(text)]
     spans += [Span(m.start(), 2, m.end()) for m in HEX.finditer(text)]
-    known = list(spans)
+    spans.sort()
+    starts, reached = [s.start for s in spans], [0, *accumulate((s.end for s in spans), max)]
     for m in TOKEN.finditer(text):
         bound = bounds.get(length_class(len(m[0])))
-        if (bound is not None and not any(s.start < m.end() and m.start() < s.end for s in known)
-                and randomness(m[0]) >= bound):
+        # The patterns' matches that start before the token's end all end before its start.
+        apart = reached[bisect_left(starts, m.end())] <= m.start()
+        if bound is not None and apart and randomness(m[0]) >= bound:
             spans.append(Span(m.start(), 3, m.end()))
     return sorted(spans)
 
