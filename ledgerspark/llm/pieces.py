@@ -18,9 +18,10 @@ from __future__ import annotations
 
 import os
 import re
+import struct
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import cache, reduce
+from functools import reduce
 from pathlib import Path
 from zlib import crc32
 
@@ -35,7 +36,7 @@ from ledgerspark.session import scratch_path
 from ledgerspark.sources.tables import table_path
 
 CHUNK = 16_384
-REMEMBERED_PARTS = 300_000
+REMEMBERED_PARTS = 800_000
 NEVER = float("-inf")
 LETTER, MARK = "[A-Za-zÀ-ɏ]", r"[.,;:!?\n]"
 PART_START = re.compile(r"(?<=[^ ])(?= )")
@@ -44,30 +45,38 @@ BORDER = re.compile(rf"{PART_START.pattern}|(?<={LETTER})(?={MARK})|(?<={MARK})(
 PART = re.compile(rf" *{LETTER}+(?={MARK})|{MARK}+(?={LETTER})| +[^ ]*|[^ ]+")
 
 
-@cache
-def _solved_parts(vocabulary: int) -> dict[str, tuple[bytes, float]]:
-    return {}
+class SolvedParts(dict[str, tuple[bytes, float]]):
+    """Ids and score of the parts looked up so far; a new part is solved when it is first asked for."""
+
+    def __init__(self, vocabulary: Vocabulary):
+        super().__init__()
+        self.vocabulary = vocabulary
+
+    def __missing__(self, text: str) -> tuple[bytes, float]:
+        if len(self) >= REMEMBERED_PARTS:
+            self.clear()
+        found = self[text] = self.vocabulary.trace(text, 0, len(text))
+        return found
+
+
+# By the vocabulary's name; a Python worker keeps them from task to task.
+SOLVED: dict[int, SolvedParts] = {}
 
 
 @dataclass
 class Vocabulary:
     """Pieces as plain text (a space is a space) with id and score, the ids of the 256 bytes, and their score.
 
-    ``beginnings`` has every piece and everything that a piece starts with.
+    ``beginnings`` has every piece, with its id in a tuple and its score, and everything that a piece starts with.
     """
 
     pieces: dict[str, tuple[int, float]]
     byte_ids: list[int]
     byte_score: float
     longest: int
-    beginnings: dict[str, tuple[int, float] | None]
+    beginnings: dict[str, tuple[tuple[int], float] | None]
     name: int  # tells vocabularies apart
 
-    @property
-    def known(self) -> dict[str, tuple[bytes, float]]:
-        """Parts solved before; a Python worker keeps them from task to task."""
-        return _solved_parts(self.name)
-
     @classmethod
     def load(cls, path: str) -> Vocabulary:
         model = sentencepiece.SentencePieceProcessor(model_file=path)
@@ -82,7 +91,8 @@ class Vocabulary:
             raise ValueError("a piece of this vocabulary crosses a border between words")
         lowest = min(score for _, score in pieces.values())
         # Bytes stand in for characters outside the vocabulary, and only for those.
-        beginnings = {p[:k]: None for p in pieces for k in range(1, len(p))} | pieces
+        beginnings = {p[:k]: None for p in pieces for k in range(1, len(p))}
+        beginnings |= {p: ((i,), score) for p, (i, score) in pieces.items()}
         return cls(pieces, byte_ids, 2 * lowest, max(map(len, pieces)), beginnings,
                    crc32(repr((sorted(pieces.items()), byte_ids)).encode()))
 
@@ -97,19 +107,20 @@ class Vocabulary:
         n, edge = len(text), len(text) if edge is None else edge
         best, back = [NEVER] * (n + 1), [(-1, ())] * (n + 1)
         best[start] = 0.0
-        beginnings = self.beginnings
+        pieces, look_up = self.pieces, self.beginnings.get
         for i in range(start, min(edge, n)):
             base = best[i]
             if base == NEVER:
                 continue
             for j in range(i + 1, n + 1):
-                part = text[i:j]
-                if part not in beginnings:
+                piece = look_up(text[i:j], ())
+                if piece:
+                    total = base + piece[1]
+                    if total > best[j]:
+                        best[j], back[j] = total, (i, piece[0])
+                elif piece is not None:
                     break
-                piece = beginnings[part]
-                if piece and base + piece[1] > best[j]:
-                    best[j], back[j] = base + piece[1], (i, piece[:1])
-            if text[i] not in self.pieces:
+            if text[i] not in pieces:
                 raw = text[i].encode("utf-8", "surrogatepass")
                 if base + self.byte_score * len(raw) > best[i + 1]:
                     best[i + 1] = base + self.byte_score * len(raw)
@@ -119,25 +130,22 @@ class Vocabulary:
     def trace(self, text: str, start: int, stop: int, edge: int | None = None) -> tuple[bytes, float]:
         """Ids (little-endian, 32 bits) and score of the best way from ``start`` to ``stop``."""
         best, back = self.paths(text, start, edge)
-        steps, at = [], stop
+        ids, at = [], stop
         while at > start:
-            at, ids = back[at]
-            steps.append(ids)
-        return np.array([i for ids in reversed(steps) for i in ids], "<u4").tobytes(), best[stop]
-
-    def part(self, text: str) -> tuple[bytes, float]:
-        known = self.known
-        found = known.get(text)
-        if found is None:
-            if len(known) >= REMEMBERED_PARTS:
-                known.clear()
-            found = known[text] = self.trace(text, 0, len(text))
-        return found
+            at, step = back[at]
+            ids += step[::-1]
+        return struct.pack(f"<{len(ids)}I", *reversed(ids)), best[stop]
+
+    def between_borders(self, text: str) -> tuple[bytes, float]:
+        """Ids and score of a text that has a border at both ends."""
+        if self.name not in SOLVED:
+            SOLVED[self.name] = SolvedParts(self)
+        parts = list(map(SOLVED[self.name].__getitem__, PART.findall(text)))
+        return b"".join([p[0] for p in parts]), sum([p[1] for p in parts])
 
     def encode(self, text: str) -> tuple[bytes, float]:
         """Ids and score of a whole text, which gets a space in front."""
-        parts = list(map(self.part, PART.findall(f" {text}")))
-        return b"".join([p[0] for p in parts]), sum(p[1] for p in parts)
+        return self.between_borders(f" {text}")
 
     def _ends(self, text: str, size: int) -> tuple[int, int]:
         """The first and the last place up to ``size`` where every way has a border; (-1, -1) without one."""
@@ -160,7 +168,7 @@ class Vocabulary:
                 matrix[taken, :len(scores)] = scores
             return matrix
         heads = np.array([self.paths(text[:first], taken)[0][first] for taken in range(states)])
-        middle = sum(self.part(p)[1] for p in PART.findall(text[first:last]))
+        middle = self.between_borders(text[first:last])[1]
         tail = self.paths(text[last:], 0, size - last)[0][size - last:size - last + states]
         matrix[:, :len(tail)] = heads[:, None] + middle + np.array(tail)
         return matrix
@@ -171,7 +179,7 @@ class Vocabulary:
         if first < 0:
             return self.trace(text, taken, size + ahead, size)
         parts = [self.trace(text[:first], taken, first),
-                 *map(self.part, PART.findall(text[first:last])),
+                 self.between_borders(text[first:last]),
                  self.trace(text[last:], 0, size + ahead - last, size - last)]
         return b"".join([p[0] for p in parts]), sum(p[1] for p in parts)
 
