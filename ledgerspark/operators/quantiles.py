@@ -19,14 +19,16 @@ from ledgerspark.operators.prefix import running_total
 VALUE_RANGE = 100
 
 
-def median_bounds(df: DataFrame, keys: list[str], value: str) -> DataFrame:
+def median_bounds(df: DataFrame, keys: list[str], value: str, weight: str | None = None) -> DataFrame:
     """Per group: ``n`` non-NULL values and the two middle values ``lo`` and ``hi``.
 
     The interpolated median (``PERCENTILE_CONT(0.5)``) is ``(lo + hi) / 2``;
-    for an odd ``n`` both are the middle value.
+    for an odd ``n`` both are the middle value. ``weight`` names a column that
+    says how often a row's value counts; without it every row counts once.
     """
+    times = F.sum(weight) if weight else F.count(F.lit(1))
     counted = (df.where(F.col(value).isNotNull())
-               .groupBy(*keys, value).agg(F.count(F.lit(1)).alias("_c")))
+               .groupBy(*keys, value).agg(times.alias("_c")))
     ranked = running_total(counted, keys, [F.col(value).asc()], "_c", F.floor(F.col(value) / VALUE_RANGE), out="_upto", total_out="_n")
     lo_rank = F.floor((F.col("_n") + 1) / 2)
     hi_rank = F.floor(F.col("_n") / 2) + 1
