@@ -174,24 +174,27 @@ def orphan_references(tables: dict[str, DataFrame]) -> DataFrame:
 
 
 def type_violations(tables: dict[str, DataFrame]) -> DataFrame:
-    """One row per stored row and failing length, precision or digit check."""
-    parts = []
+    """One row per stored row and failing length, precision or digit check.
+
+    All checks of a table run in one scan of it.
+    """
+    checks: dict[str, list[Column]] = {}
 
-    def emit(table: str, column: str, cond: Column, length: Column):
-        df = tables[table]
-        key = PRIMARY_KEYS[table]
-        parts.append(df.where(F.coalesce(cond, F.lit(False))).select(
-            F.lit(table).alias("table_name"), F.lit(column).alias("column_name"),
-            F.col(key).alias("row_key"), length.cast("bigint").alias("length")))
+    def check(table: str, column: str, cond: Column, length: Column):
+        failure = F.struct(F.lit(column).alias("column_name"), length.cast("bigint").alias("length"))
+        checks.setdefault(table, []).append(F.when(cond, failure))
 
     for table, limits in TEXT_LIMITS.items():
         for column, limit in limits.items():
-            emit(table, column, _too_long(column, limit), F.char_length(F.col(column)))
-    emit("ledger_entries", "amount",
-         F.abs(F.col("amount")) > F.lit(Decimal(MAX_LEDGER_AMOUNT)), F.lit(None))
+            check(table, column, _too_long(column, limit), F.char_length(F.col(column)))
+    check("ledger_entries", "amount",
+          F.abs(F.col("amount")) > F.lit(Decimal(MAX_LEDGER_AMOUNT)), F.lit(None))
     lo, hi = SCORE_RANGE
-    emit("evaluates", "score", (F.col("score") < lo) | (F.col("score") > hi), F.lit(None))
-    return reduce(DataFrame.unionByName, parts)
+    check("evaluates", "score", (F.col("score") < lo) | (F.col("score") > hi), F.lit(None))
+    parts = [tables[table].select(F.lit(table).alias("table_name"), F.col(PRIMARY_KEYS[table]).alias("row_key"),
+                                  F.inline(F.array_compact(F.array(*failures))))
+             for table, failures in checks.items()]
+    return reduce(DataFrame.unionByName, parts).select("table_name", "column_name", "row_key", "length")
 
 
 def ledger_conflicts(ledger_entries: DataFrame) -> DataFrame:
