@@ -4,7 +4,7 @@
     python -m ledgerspark.cli load-ledger --data ROOT --target PATH --quarantine PATH --run-id ID
     python -m ledgerspark.cli load customers --data ROOT --target PATH --quarantine PATH --run-id ID
                              [--format csv|json]
-    python -m ledgerspark.cli claims --data ROOT --out PATH --run-id ID
+    python -m ledgerspark.cli claims --data ROOT --out PATH --run-id ID [--unchecked]
 
 ``job`` writes the job's result as a new snapshot version under ``--out``.
 Submit with ``spark-submit`` on a cluster; the master comes from there.
@@ -56,6 +56,7 @@ def main(argv: list[str] | None = None) -> None:
     claims.add_argument("--data", required=True)
     claims.add_argument("--out", required=True)
     claims.add_argument("--run-id", required=True)
+    claims.add_argument("--unchecked", action="store_true", help="process every request by the naive procedure")
     args = parser.parse_args(argv)
 
     spark = build_session()
@@ -75,9 +76,9 @@ def main(argv: list[str] | None = None) -> None:
         tables = _LazyTables(feed)
         publishing.load_keyed(args.table, tables, args.target, args.quarantine, args.run_id)
     elif args.command == "claims":
-        publishing.run_claims(spark, scan(spark, args.data, "claim_requests"),
-                              scan(spark, args.data, "claims"), scan(spark, args.data, "policies"),
-                              args.out, args.run_id)
+        run = publishing.run_unchecked_claims if args.unchecked else publishing.run_claims
+        run(spark, scan(spark, args.data, "claim_requests"), scan(spark, args.data, "claims"),
+            scan(spark, args.data, "policies"), args.out, args.run_id)
 
 
 if __name__ == "__main__":

@@ -297,9 +297,10 @@ def latest_customer_scores_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def flagged_transaction_details_job(spark: SparkSession, root: str) -> DataFrame:
-    """Analyst notes with their transaction and customer."""
-    return insights.flagged_transaction_details(scan(spark, root, "suspicious_transactions"),
-                                                _ledger(spark, root), _customers(spark, root))
+    """Analyst notes with their transaction and customer; only noted transactions are cleaned."""
+    notes = scan(spark, root, "suspicious_transactions")
+    noted = scan(spark, root, "ledger_entries").join(notes, "transaction_id", "left_semi")
+    return insights.flagged_transaction_details(notes, clean_ledger(noted), _customers(spark, root))
 
 
 def incoming_transfers_job(spark: SparkSession, root: str) -> DataFrame:

@@ -19,10 +19,6 @@ from ledgerspark.functions.rules import (AS_OF, DAILY_THRESHOLD, customer_catego
 from ledgerspark.operators.prefix import running_total, time_blocks
 from ledgerspark.plans.ledger import customer_rows
 
-ACTIVITY_COLUMNS = ["customer_id", "full_name", "account_type", "total_deposits",
-                    "total_withdrawals", "net_difference", "final_balance",
-                    "customer_category", "suspicious_activity_count"]
-
 
 def customer_days(ledger: DataFrame, period_start: dt.date | None = None) -> DataFrame:
     """Per (customer, day), NULL day included: deposits, withdrawals, balance and rows.

@@ -30,11 +30,6 @@ from ledgerspark.operators.quantiles import median_bounds, median_value
 from ledgerspark.plans.banking import customer_activity
 from ledgerspark.plans.ledger import customer_rows
 
-FRAUD_COLUMNS = ["customer_id", "full_name", "account_type", "country", "is_vip",
-                 "avg_deposit", "median_deposit", "avg_withdrawal", "median_withdrawal",
-                 "latest_balance", "cross_country_withdrawals", "duplicate_transactions",
-                 "self_transfers", "risk_level"]
-
 _KINDS = {"deposit": "is_deposit", "withdrawal": "is_withdrawal"}
 
 

@@ -137,6 +137,36 @@ def claim_tables(spark: SparkSession, claims: DataFrame, outcomes_path: str) ->
     }
 
 
+UNCHECKED_SCHEMA = T.StructType([T.StructField(n, t) for n, t in [
+    ("request_id", T.LongType()), ("claim_id", T.LongType()), ("customer_id", T.LongType()),
+    ("policy_id", T.LongType()), ("claim_amount", T.DecimalType(10, 2)), ("claim_count", T.LongType()),
+    ("fraud_flag", T.BooleanType()), ("status", T.StringType()), ("resolution_date", T.TimestampNTZType()),
+    ("insured_amount", T.DecimalType(10, 2)), ("policy_status", T.StringType())]])
+
+
+def run_unchecked_claims(spark: SparkSession, requests: DataFrame, claims: DataFrame, policies: DataFrame,
+                         outcomes_path: str, run_id: str, run_ts: dt.datetime = claim_rules.RUN_TS) -> bool:
+    """Process a request batch by the naive procedure as run ``run_id``; returns False if the run had completed.
+
+    The policy's terms are stored with each outcome and decide nothing.
+    Requests that an earlier run processed are left out, so none is paid twice.
+    """
+    table = RunTable(outcomes_path, UNCHECKED_SCHEMA)
+    if table.has_run(spark, run_id):
+        return False
+    earlier = table.read(spark, exclude_run=run_id).select("request_id")
+    outcomes = claim_rules.process_claims_unchecked(requests.join(earlier, "request_id", "left_anti"), claims, run_ts)
+    terms = policies.select("policy_id", "insured_amount", "policy_status")
+    return table.write(outcomes.join(terms, "policy_id", "left"), run_id)
+
+
+def unchecked_claim_tables(spark: SparkSession, claims: DataFrame, outcomes_path: str) -> dict[str, DataFrame]:
+    """Claims, payments and fraud cases after all completed runs of the naive procedure."""
+    outcomes = RunTable(outcomes_path, UNCHECKED_SCHEMA).read(spark)
+    payments, cases = claim_rules.unchecked_outputs(outcomes)
+    return {"claims": claim_rules.unchecked_claim_updates(claims, outcomes), "payments": payments, "fraud_cases": cases}
+
+
 def write_snapshot(rows: DataFrame, path: str) -> str:
     """Replace the snapshot table at ``path`` with ``rows``."""
     return SnapshotTable(path).write(rows)

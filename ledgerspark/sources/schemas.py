@@ -98,8 +98,14 @@ TRANSACTIONS_SCHEMA = _struct(
     ("amount", T.DecimalType(12, 2)), ("transaction_date", D),
     ("location", S), ("destination_customer", L))
 
-# Tables produced by claim adjudication.
-FRAUD_CASES_SCHEMA = _struct(
-    ("customer_id", L), ("claim_id", L), ("fraud_type", S), ("detection_date", TS))
-
 MONEY = T.DecimalType(38, 2)
+
+# Summary tables derived from the ledger; daily_balance has a row per customer and day, the others one per customer.
+SUMMARY_SCHEMAS: dict[str, T.StructType] = {
+    "account_balance": _struct(("customer_id", L), ("balance", MONEY), ("last_update", D)),
+    "daily_balance": _struct(("customer_id", L), ("balance_date", D), ("balance", MONEY)),
+    "transaction_stats": _struct(
+        ("customer_id", L), ("total_transactions", L), ("total_amount", MONEY), ("last_updated", D)),
+    "transaction_summary": _struct(
+        ("customer_id", L), ("total_deposits", MONEY), ("total_withdrawals", MONEY), ("summary_date", D)),
+}

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerspark.sources.schemas import RAW_SCHEMAS
+from ledgerspark.sources.schemas import RAW_SCHEMAS, SUMMARY_SCHEMAS
 
 
 def table_path(root: str, table: str) -> str:
@@ -18,21 +18,8 @@ def scan(spark: SparkSession, root: str, table: str) -> DataFrame:
     return spark.read.schema(RAW_SCHEMAS[table]).parquet(table_path(root, table))
 
 
-class Tables:
-    """Lazy accessors for every raw table under one data root."""
-
-    def __init__(self, spark: SparkSession, root: str):
-        self.spark = spark
-        self.root = root
-
-    def __getattr__(self, table: str) -> DataFrame:
-        if table not in RAW_SCHEMAS:
-            raise AttributeError(table)
-        return scan(self.spark, self.root, table)
-
-
 def conform(df: DataFrame, table: str) -> DataFrame:
-    """Shape ``df`` to the declared raw schema of ``table``.
+    """Shape ``df`` to the declared schema of ``table``, a raw or a summary table.
 
     Columns come out in the declared order and types; a declared column the
     input lacks is added as NULL, and input columns the table does not declare
@@ -42,7 +29,7 @@ def conform(df: DataFrame, table: str) -> DataFrame:
     """
     present = {c.lower(): c for c in df.columns}
     cols = []
-    for field in RAW_SCHEMAS[table].fields:
+    for field in (RAW_SCHEMAS | SUMMARY_SCHEMAS)[table].fields:
         source = present.get(field.name.lower())
         value = F.col(source).try_cast(field.dataType) if source else F.lit(None).cast(field.dataType)
         cols.append(value.alias(field.name))

@@ -65,3 +65,18 @@ def test_claim_runs_publish_once(spark, sf001):
     assert tables["claims"].count() == t["claims"].count()
     audit = {r.action: r["count"] for r in tables["audit_log"].groupBy("action").count().collect()}
     assert audit.get("resolved") == batch.count()
+
+
+def test_unchecked_claim_runs_pay_each_request_once(spark, sf001):
+    t = _tables(spark, sf001)
+    out = tempfile.mkdtemp(prefix="ledgerspark-unchecked-") + "/outcomes"
+    batch = (spark, t["claim_requests"], t["claims"], t["policies"], out)
+    assert publishing.run_unchecked_claims(*batch, "r1")
+    assert not publishing.run_unchecked_claims(*batch, "r1")
+    publishing.run_unchecked_claims(*batch, "r2")
+    tables = publishing.unchecked_claim_tables(spark, t["claims"], out)
+    processed = claim_rules.process_claims_unchecked(t["claim_requests"], t["claims"])
+    assert tables["payments"].count() == tables["fraud_cases"].count() == processed.count()
+    assert tables["claims"].count() == t["claims"].count()
+    assert tables["claims"].join(processed, "claim_id", "left_semi").where("status != 'Processed'").isEmpty()
+    assert tables["claims"].join(processed, "claim_id", "left_anti").exceptAll(t["claims"]).isEmpty()

@@ -5,7 +5,10 @@ from __future__ import annotations
 import datetime as dt
 from decimal import Decimal
 
-from ledgerspark.sources.schemas import RAW_SCHEMAS
+import pytest
+
+from ledgerspark import jobs
+from ledgerspark.sources.schemas import RAW_SCHEMAS, SUMMARY_SCHEMAS
 from ledgerspark.sources.tables import conform, scan
 
 
@@ -41,3 +44,10 @@ def test_text_feeds_round_trip(spark, sf0001):
         back = read_feed(spark, f"{work}/{fmt}", "claims", fmt)
         assert back.schema == RAW_SCHEMAS["claims"]
         assert sorted(back.collect()) == want
+
+
+@pytest.mark.parametrize("table", SUMMARY_SCHEMAS)
+def test_summary_tables_match_their_declared_schemas(spark, sf0001, table):
+    rows = getattr(jobs, f"{table}_snapshot_job")(spark, sf0001)
+    assert [(f.name, f.dataType) for f in rows.schema] == [(f.name, f.dataType) for f in SUMMARY_SCHEMAS[table]]
+    assert conform(rows, table).dtypes == rows.dtypes
