@@ -1,262 +1,128 @@
-"""Subword encoding by highest total piece score, with giant texts split across tasks.
-
-A text is cut into vocabulary pieces so that their scores add up to the most.
-Texts of up to ``CHUNK`` characters are solved where they stand. A longer one
-is cut into chunks anywhere, also inside a piece. For every number of
-characters that the previous chunk's last piece may have taken from this one,
-and every number that its own last piece may take from the next, a chunk
-yields the best score between the two: a matrix of boundary states. Matrices
-combine associatively (maximum of sums), which fixes the state at every
-boundary, and then each chunk is traced back by itself.
-
-No piece holds a space after another character, nor a letter beside a
-punctuation mark, so there is a border at every such place; the parts between
-borders are solved once and remembered.
+"""Subword encoding by a SentencePiece model, with giant texts split across tasks.
+
+The ids of a text are those that the model itself gives: byte-pair encoding
+merges neighbouring pieces in the order of the model's scores. A merge needs
+its result in the vocabulary, so nothing is ever merged across two characters
+that stand side by side in no piece, such as a letter and a space after it.
+A text of ``CHUNK`` characters or more is cut at such borders, its parts are
+encoded by themselves, and their ids are those of the whole text. A run of
+characters without any border, such as one letter repeated, stays in one part.
 """
 
 from __future__ import annotations
 
 import os
-import re
-import struct
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import reduce
+from functools import cached_property
 from pathlib import Path
-from zlib import crc32
 
 import numpy as np
 import pandas as pd
 import sentencepiece
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from sentencepiece.sentencepiece_model_pb2 import ModelProto
 
 from ledgerspark.operators.skew import attach_by_key
 from ledgerspark.session import scratch_path
 from ledgerspark.sources.tables import table_path
 
 CHUNK = 16_384
-REMEMBERED_PARTS = 800_000
-NEVER = float("-inf")
-LETTER, MARK = "[A-Za-zÀ-ɏ]", r"[.,;:!?\n]"
-PART_START = re.compile(r"(?<=[^ ])(?= )")
-BORDER = re.compile(rf"{PART_START.pattern}|(?<={LETTER})(?={MARK})|(?<={MARK})(?={LETTER})")
-# The parts between borders, but for borders behind anything else than a letter or mark at a part's start.
-PART = re.compile(rf" *{LETTER}+(?={MARK})|{MARK}+(?={LETTER})| +[^ ]*|[^ ]+")
-
-
-class SolvedParts(dict[str, tuple[bytes, float]]):
-    """Ids and score of the parts looked up so far; a new part is solved when it is first asked for."""
-
-    def __init__(self, vocabulary: Vocabulary):
-        super().__init__()
-        self.vocabulary = vocabulary
-
-    def __missing__(self, text: str) -> tuple[bytes, float]:
-        if len(self) >= REMEMBERED_PARTS:
-            self.clear()
-        found = self[text] = self.vocabulary.trace(text, 0, len(text))
-        return found
-
-
-# By the vocabulary's name; a Python worker keeps them from task to task.
-SOLVED: dict[int, SolvedParts] = {}
+SPACE = "▁"  # stands for a space in the vocabulary
 
 
 @dataclass
 class Vocabulary:
-    """Pieces as plain text (a space is a space) with id and score, the ids of the 256 bytes, and their score.
+    """A SentencePiece model, which every Python worker loads from its bytes."""
 
-    ``beginnings`` has every piece, with its id in a tuple and its score, and everything that a piece starts with.
-    """
-
-    pieces: dict[str, tuple[int, float]]
-    byte_ids: list[int]
-    byte_score: float
-    longest: int
-    beginnings: dict[str, tuple[tuple[int], float] | None]
-    name: int  # tells vocabularies apart
+    model: bytes
 
     @classmethod
     def load(cls, path: str) -> Vocabulary:
-        model = sentencepiece.SentencePieceProcessor(model_file=path)
-        pieces, byte_ids = {}, [0] * 256
-        for i in range(model.vocab_size()):
-            name = model.id_to_piece(i)
-            if model.is_byte(i):
-                byte_ids[int(name[3:5], 16)] = i
-            elif not (model.is_control(i) or model.is_unknown(i) or model.is_unused(i)):
-                pieces[name.replace("▁", " ")] = (i, model.get_score(i))
-        if any(BORDER.search(p) for p in pieces):
-            raise ValueError("a piece of this vocabulary crosses a border between words")
-        lowest = min(score for _, score in pieces.values())
-        # Bytes stand in for characters outside the vocabulary, and only for those.
-        beginnings = {p[:k]: None for p in pieces for k in range(1, len(p))}
-        beginnings |= {p: ((i,), score) for p, (i, score) in pieces.items()}
-        return cls(pieces, byte_ids, 2 * lowest, max(map(len, pieces)), beginnings,
-                   crc32(repr((sorted(pieces.items()), byte_ids)).encode()))
-
-    def texts(self) -> dict[int, bytes]:
-        return {i: p.encode() for p, (i, _) in self.pieces.items()} | {i: bytes([b]) for b, i in enumerate(self.byte_ids)}
-
-    def paths(self, text: str, start: int = 0, edge: int | None = None) -> tuple[list[float], list[tuple[int, tuple[int, ...]]]]:
-        """Best scores from ``start`` to every position, and the last step there.
-
-        No step begins at or after ``edge``. Of equal scores the longer last piece wins.
-        """
-        n, edge = len(text), len(text) if edge is None else edge
-        best, back = [NEVER] * (n + 1), [(-1, ())] * (n + 1)
-        best[start] = 0.0
-        pieces, look_up = self.pieces, self.beginnings.get
-        for i in range(start, min(edge, n)):
-            base = best[i]
-            if base == NEVER:
-                continue
-            for j in range(i + 1, n + 1):
-                piece = look_up(text[i:j], ())
-                if piece:
-                    total = base + piece[1]
-                    if total > best[j]:
-                        best[j], back[j] = total, (i, piece[0])
-                elif piece is not None:
-                    break
-            if text[i] not in pieces:
-                raw = text[i].encode("utf-8", "surrogatepass")
-                if base + self.byte_score * len(raw) > best[i + 1]:
-                    best[i + 1] = base + self.byte_score * len(raw)
-                    back[i + 1] = (i, tuple(self.byte_ids[b] for b in raw))
-        return best, back
-
-    def trace(self, text: str, start: int, stop: int, edge: int | None = None) -> tuple[bytes, float]:
-        """Ids (little-endian, 32 bits) and score of the best way from ``start`` to ``stop``."""
-        best, back = self.paths(text, start, edge)
-        ids, at = [], stop
-        while at > start:
-            at, step = back[at]
-            ids += step[::-1]
-        return struct.pack(f"<{len(ids)}I", *reversed(ids)), best[stop]
-
-    def between_borders(self, text: str) -> tuple[bytes, float]:
-        """Ids and score of a text that has a border at both ends."""
-        if self.name not in SOLVED:
-            SOLVED[self.name] = SolvedParts(self)
-        parts = list(map(SOLVED[self.name].__getitem__, PART.findall(text)))
-        return b"".join([p[0] for p in parts]), sum([p[1] for p in parts])
-
-    def encode(self, text: str) -> tuple[bytes, float]:
-        """Ids and score of a whole text, which gets a space in front."""
-        return self.between_borders(f" {text}")
-
-    def _ends(self, text: str, size: int) -> tuple[int, int]:
-        """The first and the last place up to ``size`` where every way has a border; (-1, -1) without one."""
-        first = PART_START.search(text, min(self.longest, size), size)
-        if not first:
-            return -1, -1
-        last = text.rfind(" ", first.start(), size)
-        while last > first.start() and text[last - 1] == " ":
-            last -= 1
-        return first.start(), last
-
-    def transfer(self, text: str, size: int) -> np.ndarray:
-        """Matrix (taken by the chunk before, taken from the next) of best scores; the chunk is text[:size]."""
-        states = self.longest
-        matrix = np.full((states, states), NEVER)
-        first, last = self._ends(text, size)
-        if first < 0:
-            for taken in range(min(states, size + 1)):
-                scores = self.paths(text, taken, size)[0][size:size + states]
-                matrix[taken, :len(scores)] = scores
-            return matrix
-        heads = np.array([self.paths(text[:first], taken)[0][first] for taken in range(states)])
-        middle = self.between_borders(text[first:last])[1]
-        tail = self.paths(text[last:], 0, size - last)[0][size - last:size - last + states]
-        matrix[:, :len(tail)] = heads[:, None] + middle + np.array(tail)
-        return matrix
-
-    def trace_chunk(self, text: str, size: int, taken: int, ahead: int) -> tuple[bytes, float]:
-        """Ids and score of a chunk between two known boundary states."""
-        first, last = self._ends(text, size)
-        if first < 0:
-            return self.trace(text, taken, size + ahead, size)
-        parts = [self.trace(text[:first], taken, first),
-                 self.between_borders(text[first:last]),
-                 self.trace(text[last:], 0, size + ahead - last, size - last)]
-        return b"".join([p[0] for p in parts]), sum(p[1] for p in parts)
-
-
-def combine(a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """Max-plus product: the matrix of two neighbouring chunks taken as one."""
-    return (a[:, :, None] + b[None]).max(axis=1)
-
-
-def boundary_states(matrices: list[np.ndarray], before: int = 0, after: int = 0) -> list[int]:
-    """How many characters the chunks' predecessors take at each inner boundary, on the best way through all.
-
-    The chunks are halved again and again; combined matrices score each half as a whole.
-    """
-    if len(matrices) < 2:
-        return []
-    half = len(matrices) // 2
-    left, right = reduce(combine, matrices[:half]), reduce(combine, matrices[half:])
-    middle = int(np.argmax(left[before] + right[:, after]))
-    return [*boundary_states(matrices[:half], before, middle), middle, *boundary_states(matrices[half:], middle, after)]
+        """The model without its own space in front of every text, since a text's later parts get none."""
+        model = ModelProto.FromString(Path(path).read_bytes())
+        model.normalizer_spec.add_dummy_prefix = False
+        return cls(model.SerializeToString())
+
+    @cached_property
+    def processor(self) -> sentencepiece.SentencePieceProcessor:
+        return sentencepiece.SentencePieceProcessor(model_proto=self.model)
+
+    def __getstate__(self) -> dict[str, bytes]:
+        return {"model": self.model}
+
+    def texts(self) -> list[bytes]:
+        """The text of every id; the ids of single bytes have that byte."""
+        model = self.processor
+        names = [(i, model.id_to_piece(i)) for i in range(model.vocab_size())]
+        return [bytes([int(name[3:5], 16)]) if model.is_byte(i) else name.replace(SPACE, " ").encode() for i, name in names]
+
+    @cached_property
+    def neighbours(self) -> set[str]:
+        """All pairs of characters that stand side by side in a piece."""
+        model = self.processor
+        names = [model.id_to_piece(i) for i in range(model.vocab_size()) if not model.is_byte(i)]
+        return {name[i:i + 2] for name in names for i in range(len(name) - 1)}
+
+    def encode_part(self, part: str) -> bytes:
+        """Ids (little-endian, 32 bits) of a text, or of a part of one between borders."""
+        return np.array(self.processor.encode(part), "<u4").tobytes()
+
+    def encode(self, text: str) -> bytes:
+        """Ids of a whole text, which gets a space in front unless it is empty."""
+        return self.encode_part(f" {text}" if text else "")
+
+    def cut(self, text: str, chunk: int) -> Iterator[str]:
+        """The parts of a whole text, each up to the first border after ``chunk`` characters."""
+        text = f" {text}".replace(" ", SPACE)
+        start, neighbours = 0, self.neighbours
+        while start < len(text):
+            end = start + chunk
+            while end < len(text) and text[end - 1:end + 1] in neighbours:
+                end += 1
+            yield text[start:end]
+            start = end
 
 
 def _encode_short(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            found = [vocabulary.encode(t) for t in batch["text"]]
-            yield pd.DataFrame({"doc_id": batch["doc_id"], "ids": [f[0] for f in found], "score": [f[1] for f in found]})
+            yield pd.DataFrame({"doc_id": batch["doc_id"], "ids": [vocabulary.encode(t) for t in batch["text"]]})
 
-    return docs.mapInPandas(run, "doc_id long, ids binary, score double")
+    return docs.mapInPandas(run, "doc_id long, ids binary")
 
 
 def _encode_giant(docs: DataFrame, vocabulary: Vocabulary, chunk: int) -> DataFrame:
-    """Like ``_encode_short`` for texts longer than a chunk; equal texts are encoded once."""
+    """Like ``_encode_short`` for texts of a chunk or more; equal texts are encoded once."""
     spark = docs.sparkSession
-    keyed = docs.select("doc_id", F.xxhash64("text").alias("key"), F.concat(F.lit(" "), "text").alias("text"))
-    starts = F.sequence(F.lit(0), F.length("text") - 1, F.lit(chunk))
-    more = vocabulary.longest
-    chunks_path, rows_path = scratch_path(spark, "pieces-chunks"), scratch_path(spark, "pieces-rows")
+    keyed = docs.select("doc_id", F.xxhash64("text").alias("key"), "text")
+    parts_path, rows_path = scratch_path(spark, "pieces-parts"), scratch_path(spark, "pieces-rows")
     keyed.select("doc_id", "key").write.parquet(rows_path)
-    (keyed.dropDuplicates(["key"]).select("key", F.posexplode(F.transform(starts, lambda at: F.struct(
-        F.substring("text", at + 1, F.lit(chunk + more)).alias("text"),
-        F.least(F.lit(chunk), F.length("text") - at).alias("size")))).alias("part", "chunk"))
-     .select("key", "part", "chunk.*").repartition("key", "part").write.parquet(chunks_path))
-    chunks = spark.read.parquet(chunks_path)
 
-    def matrices(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            found = [vocabulary.transfer(t, n).tobytes() for t, n in zip(batch["text"], batch["size"], strict=True)]
-            yield batch[["key", "part"]].assign(matrix=found)
+            for key, text in zip(batch["key"], batch["text"], strict=True):
+                parts = list(vocabulary.cut(text, chunk))
+                yield pd.DataFrame({"key": key, "part": range(len(parts)), "text": parts})
 
-    def states(rows: pd.DataFrame) -> pd.DataFrame:
-        rows = rows.sort_values("part")
-        inner = boundary_states([np.frombuffer(m).reshape(vocabulary.longest, -1) for m in rows["matrix"]])
-        return pd.DataFrame({"key": rows["key"], "part": rows["part"], "taken": [0, *inner], "ahead": [*inner, 0]})
-
-    def traced(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def encoded(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            found = [vocabulary.trace_chunk(*row) for row in
-                     batch[["text", "size", "taken", "ahead"]].itertuples(index=False, name=None)]
-            yield batch[["key", "part"]].assign(ids=[f[0] for f in found], score=[f[1] for f in found])
+            yield batch[["key", "part"]].assign(ids=[vocabulary.encode_part(t) for t in batch["text"]])
 
-    # A group holds one text's matrices: two kilobytes for every chunk.
-    borders = (chunks.mapInPandas(matrices, "key long, part int, matrix binary")
-               .groupBy("key").applyInPandas(states, "key long, part int, taken int, ahead int"))
-    whole = (chunks.join(borders, ["key", "part"]).mapInPandas(traced, "key long, part int, ids binary, score double")
-             .groupBy("key").agg(F.sort_array(F.collect_list(F.struct("part", "ids"))).alias("parts"),
-                                 F.sum("score").alias("score"))
-             .select("key", F.aggregate("parts", F.lit(b""), lambda all_, p: F.concat(all_, p["ids"])).alias("ids"), "score"))
-    return attach_by_key(spark.read.parquet(rows_path), whole, ["key"], ["doc_id"]).select("doc_id", "ids", "score")
+    (keyed.dropDuplicates(["key"]).select("key", "text").mapInPandas(cut, "key long, part int, text string")
+     .repartition("key", "part").write.parquet(parts_path))
+    whole = (spark.read.parquet(parts_path).mapInPandas(encoded, "key long, part int, ids binary")
+             .groupBy("key").agg(F.sort_array(F.collect_list(F.struct("part", "ids"))).alias("parts"))
+             .select("key", F.aggregate("parts", F.lit(b""), lambda all_, p: F.concat(all_, p["ids"])).alias("ids")))
+    return attach_by_key(spark.read.parquet(rows_path), whole, ["key"], ["doc_id"]).select("doc_id", "ids")
 
 
 def encode_documents(docs: DataFrame, vocabulary: Vocabulary, chunk: int = CHUNK) -> DataFrame:
-    """Encode every row of ``docs`` (doc_id, text, ...): doc_id, ids (little-endian, 32 bits) and score.
+    """Encode every row of ``docs`` (doc_id, text, ...): doc_id and ids (little-endian, 32 bits).
 
-    NULL texts count as empty and give the single space that every text gets
-    in front. Repeated rows give repeated results, a NULL doc_id stays NULL,
-    and other columns are ignored.
+    NULL texts count as empty and have no ids. Repeated rows give repeated
+    results, a NULL doc_id stays NULL, and other columns are ignored.
     """
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"))
     short = F.length("text") < chunk
@@ -265,13 +131,16 @@ def encode_documents(docs: DataFrame, vocabulary: Vocabulary, chunk: int = CHUNK
 
 
 def decode_documents(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    """``doc_id`` and ``text`` of every row (doc_id, ids) that ``encode_documents`` gave."""
+    """``doc_id`` and ``text`` of every row (doc_id, ids) that ``encode_documents`` gave.
+
+    The model takes the character U+2581 for a space, so it comes back as one.
+    """
     texts = vocabulary.texts()
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             found = [b"".join(map(texts.__getitem__, np.frombuffer(ids, "<u4").tolist())) for ids in batch["ids"]]
-            yield pd.DataFrame({"doc_id": batch["doc_id"], "text": [f.decode("utf-8", "surrogatepass")[1:] for f in found]})
+            yield pd.DataFrame({"doc_id": batch["doc_id"], "text": [f.decode()[1:] for f in found]})
 
     return encoded.select("doc_id", "ids").mapInPandas(run, "doc_id long, text string")
 
@@ -286,4 +155,4 @@ def encoded_documents(spark: SparkSession, root: str) -> DataFrame:
     docs = spark.read.parquet(table_path(root, "documents"))
     encoded = encode_documents(docs, Vocabulary.load(vocabulary_file()))
     return encoded.select("doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_pieces"),
-                          F.crc32("ids").alias("ids_crc32"), "score", "ids")
+                          F.crc32("ids").alias("ids_crc32"), "ids")
