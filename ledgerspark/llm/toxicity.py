@@ -5,8 +5,8 @@ beginnings, so inflected and unseen forms of a word share most of it. Filters
 of several widths slide over a text's word vectors, each keeps its maximum
 over the whole text, and a linear layer turns the maxima into a score. The
 classifier is trained on a bounded sample of labelled rows; every text is
-then scored in full on the executors. A held-back part of the sample sets one
-rejection threshold per language.
+then scored in full on the executors. All labelled rows that trained nothing
+set the rejection thresholds, one for each language that has enough of them.
 """
 
 from __future__ import annotations
@@ -25,7 +25,9 @@ from ledgerspark.sources.tables import table_path
 
 # The sample: so many rows of each label at most, each of at most so many characters.
 SAMPLE_ROWS, SAMPLE_CHARS = 2500, 20_000
-CALIBRATION_SHARE = 5  # one in so many sampled rows sets thresholds and trains nothing
+CALIBRATION_SHARE = 5  # one in so many sampled rows trains nothing, so small tables have rows for thresholds too
+SCORE_STEPS = 1000
+LEAST_LABELLED = 20  # rows of each label that a threshold needs
 
 BUCKETS, SIZE, FILTERS, WIDTHS = 1 << 18, 16, 8, (1, 2, 3)
 BEGINNINGS = (5, 6, 7)  # bytes of UTF-8
@@ -196,22 +198,36 @@ class Scorer:
         return self.responses[np.append(numbers, [0] * max(WIDTHS))]
 
 
-def language_thresholds(scores: np.ndarray, labels: np.ndarray, langs: list[str | None]) -> dict[str | None, float]:
-    """Per language the threshold with the best F1; the key None holds the one over all rows."""
-    found: dict[str | None, float] = {}
-    named = np.array([x or "" for x in langs], object)
-    for lang in [None, *sorted(set(named) - {""})]:
-        rows = np.ones(len(named), bool) if lang is None else named == lang
-        order = np.argsort(-scores[rows], kind="stable")
-        s, y = scores[rows][order], labels[rows][order]
-        if not y.sum():
-            continue
-        f1 = 2 * np.cumsum(y) / (np.arange(1, len(y) + 1) + y.sum())
-        # Only a score that differs from the next one can be a threshold; go halfway to it.
-        f1[:-1][s[:-1] == s[1:]] = 0
-        k = int(np.argmax(f1))
-        found[lang] = float((s[k] + (s[k + 1] if k + 1 < len(s) else 0)) / 2)
-    return {None: PREDICTED_FROM} | found
+def _best_threshold(weights: np.ndarray) -> float:
+    """The threshold with the best F1 for weights by label and score step."""
+    caught, rejected = (np.cumsum(w[::-1])[::-1] for w in (weights[1], weights.sum(axis=0)))
+    filled = np.flatnonzero(weights.sum(axis=0))[::-1]
+    k = int(np.argmax(2 * caught[filled] / (rejected[filled] + caught[0])))
+    # Halfway through the empty steps below.
+    below = filled[k + 1] + 1 if k + 1 < len(filled) else 0
+    return float((filled[k] + below) / 2 / SCORE_STEPS)
+
+
+def language_thresholds(counts: pd.DataFrame) -> dict[str | None, float]:
+    """Thresholds by language from ``count`` rows of each lang, toxic, trained and step; the key None holds the common one.
+
+    Scores of rows that trained the network look better than those of new
+    ones, so only the others' are used. These are weighted so that each label
+    has its share of all labelled rows.
+    """
+    found: dict[str | None, float] = {None: PREDICTED_FROM}
+    for lang, rows in [(None, counts), *counts.groupby("lang")]:
+        weights = np.zeros((2, SCORE_STEPS + 1))
+        fewest = np.inf
+        for label in (0, 1):
+            own = rows[rows["toxic"] == label]
+            new = own[~own["trained"]]
+            fewest = min(fewest, new["count"].sum())
+            if len(new):
+                np.add.at(weights[label], new["step"], new["count"] * (own["count"].sum() / new["count"].sum()))
+        if fewest >= LEAST_LABELLED:
+            found[lang] = _best_threshold(weights)
+    return found
 
 
 def held_out(doc_id):
@@ -219,9 +235,13 @@ def held_out(doc_id):
     return F.coalesce(F.crc32(doc_id.cast("string").cast("binary")) % 3 == 1, F.lit(False))
 
 
+def _usable(rows: DataFrame) -> DataFrame:
+    return rows.where(~held_out(F.col("doc_id")) & F.col("doc_id").isNotNull())
+
+
 def labelled_sample(docs: DataFrame, labels: DataFrame, rows: int = SAMPLE_ROWS) -> list:
     """At most ``rows`` documents of each label, chosen by a hash of their ids, with text, lang and toxic."""
-    usable = labels.where(~held_out(F.col("doc_id")) & F.col("doc_id").isNotNull())
+    usable = _usable(labels)
     picked = None
     for label in (0, 1):
         part = (usable.where(F.col("toxic") == label).select("doc_id", "toxic")
@@ -241,10 +261,19 @@ def fit(docs: DataFrame, labels: DataFrame, rows: int = SAMPLE_ROWS) -> tuple[Ne
         return None, {None: PREDICTED_FROM}
     kept_back = np.arange(len(sample)) % CALIBRATION_SHARE == 0
     net = train([r.text for r, k in zip(sample, kept_back) if not k], toxic[~kept_back])
-    scorer = Scorer(net)
-    scores = np.array([scorer.score(r.text) for r, k in zip(sample, kept_back) if k])
-    langs = [r.lang for r, k in zip(sample, kept_back) if k]
-    return net, language_thresholds(scores, toxic[kept_back], langs)
+    trained = {r.doc_id for r, k in zip(sample, kept_back) if not k}
+    return net, language_thresholds(score_counts(docs, labels, net, trained))
+
+
+def score_counts(docs: DataFrame, labels: DataFrame, net: Network, trained: set[int]) -> pd.DataFrame:
+    """How many labelled rows, but for those held out, have each lang, toxic, trained and step of the score."""
+    known = docs.sparkSession.createDataFrame([(i,) for i in trained], "doc_id long").withColumn("trained", F.lit(True))
+    marked = _usable(labels).where(F.col("toxic").isin(0, 1)).select("doc_id", "toxic")
+    return (_usable(docs.select("doc_id", "text", "lang")).join(marked, "doc_id")
+            .join(F.broadcast(known), "doc_id", "left")
+            .select("lang", "toxic", F.coalesce("trained", F.lit(False)).alias("trained"),
+                    F.floor(score_column(net)(F.col("text")) * SCORE_STEPS).cast("int").alias("step"))
+            .groupBy("lang", "toxic", "trained", "step").count().toPandas())
 
 
 def score_column(net: Network | None):
