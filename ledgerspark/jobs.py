@@ -11,8 +11,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerspark.plans import (approx, banking, claim_history, claims, fraud, insights, outliers,
-                               profile, quality, snapshots, transfers)
+                               profile, quality, reconciliation, setup, snapshots, transfers)
 from ledgerspark.plans.ledger import first_deliveries
+from ledgerspark.session import scratch_path
 from ledgerspark.sources.schemas import RAW_SCHEMAS
 from ledgerspark.plans.ledger import clean_ledger
 from ledgerspark.sources.tables import scan
@@ -229,6 +230,37 @@ def type_violations_job(spark: SparkSession, root: str) -> DataFrame:
     return quality.type_violations(_all_tables(spark, root))
 
 
+def bank_setup_load_job(spark: SparkSession, root: str) -> DataFrame:
+    """Rows of each bank table that were accepted or rejected when all seven were loaded together."""
+    feeds = {t.feed: scan(spark, root, t.feed) for t in setup.BANK_TABLES}
+    return setup.set_up_bank(spark, feeds, scratch_path(spark, "bank"), "setup")
+
+
+def balance_reconciliation_job(spark: SparkSession, root: str) -> DataFrame:
+    """Stored balances against the ledger's, with the transactions that explain the difference."""
+    return reconciliation.balance_reconciliation(scan(spark, root, "account_balance"), scan(spark, root, "ledger_entries"))
+
+
+def balance_break_periods_job(spark: SparkSession, root: str) -> DataFrame:
+    """When stored daily balances were off, by how much, for how long and whether it healed."""
+    return reconciliation.balance_break_periods(scan(spark, root, "daily_balance"), _ledger(spark, root))
+
+
+def outstanding_claims_job(spark: SparkSession, root: str) -> DataFrame:
+    """Claims that the desk still owes money on."""
+    return claim_history.outstanding_claims(scan(spark, root, "claims"), scan(spark, root, "payments"))
+
+
+def claim_reserves_job(spark: SparkSession, root: str) -> DataFrame:
+    """What must still be set aside for the claims of each month."""
+    return claim_history.claim_reserves(scan(spark, root, "claims"), scan(spark, root, "payments"))
+
+
+def fraud_signal_accuracy_job(spark: SparkSession, root: str) -> DataFrame:
+    """How well each fraud signal agrees with the analysts' notes."""
+    return fraud.signal_accuracy(_ledger(spark, root), scan(spark, root, "suspicious_transactions"))
+
+
 def ledger_conflicts_job(spark: SparkSession, root: str) -> DataFrame:
     """Transactions delivered in several versions."""
     return quality.ledger_conflicts(scan(spark, root, "ledger_entries"))

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import datetime as dt
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerspark.functions.rules import money, trimmed_lower
+from ledgerspark.functions.rules import AS_OF, money, trimmed_lower
 
 
 def double_payments(payments: DataFrame) -> DataFrame:
@@ -104,3 +106,70 @@ def claim_payment_lag(payments: DataFrame, claims: DataFrame) -> DataFrame:
                          F.col("payments").cast("bigint").alias("payments"),
                          days.cast("int").alias("days_to_first_payment"),
                          (days <= 30).alias("paid_within_30_days"))
+
+
+def outstanding_claims(claims: DataFrame, payments: DataFrame) -> DataFrame:
+    """Approved or processed claims that were never paid, or not in full, with what is still owed."""
+    single = claims.groupBy("claim_id").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.min(F.struct("customer_id", "policy_id", "claim_amount", "resolution_date", "status")).alias("claim"))
+    owed = (single.where(F.col("rows") == 1).select("claim_id", "claim.*")
+            .where(trimmed_lower("status").isin("approved", "processed") & F.col("claim_amount").isNotNull()))
+    paid = payments.groupBy("claim_id").agg(F.count(F.lit(1)).alias("payment_count"), F.sum("amount_payment").alias("paid"))
+    total = F.coalesce(F.col("paid"), F.lit(0))
+    return owed.join(paid, "claim_id", "left").where(total < F.col("claim_amount")).select(
+        "claim_id", "customer_id", "policy_id", "claim_amount", "resolution_date",
+        F.coalesce("payment_count", F.lit(0)).cast("bigint").alias("payment_count"), money(total).alias("paid"),
+        money(F.col("claim_amount") - total).alias("outstanding"))
+
+
+def payout_triangle(claims: DataFrame, payments: DataFrame, as_of: dt.date = AS_OF) -> DataFrame:
+    """Per month with claims: their number, its age in months by ``as_of``, and what was paid by each age.
+
+    ``paid_by_age`` has one total for each age from 0 to the month's own.
+    Claims count if their id has a single row, with a date; payments before
+    the claim's month count at age 0, those after ``as_of`` not at all.
+    """
+    def month(day: Column) -> Column:
+        return F.year(day) * 12 + F.month(day)
+
+    now = as_of.year * 12 + as_of.month
+    known = (claims.groupBy("claim_id").agg(F.count(F.lit(1)).alias("rows"), F.min("claim_date").alias("claim_date"))
+             .where((F.col("rows") == 1) & (F.col("claim_date") <= F.lit(as_of)))
+             .select("claim_id", F.trunc("claim_date", "month").alias("claim_month")))
+    # Payments are added up per claim and month before they meet the claims.
+    paid = (payments.where(F.to_date("payment_date") <= F.lit(as_of))
+            .groupBy("claim_id", month(F.to_date("payment_date")).alias("paid_month"))
+            .agg(F.sum("amount_payment").alias("amount")))
+    by_age = (known.join(paid, "claim_id")
+              .groupBy("claim_month", F.greatest(F.col("paid_month") - month(F.col("claim_month")), F.lit(0)).alias("age"))
+              .agg(F.coalesce(F.sum("amount"), F.lit(0)).alias("amount")))
+    months = known.groupBy("claim_month").agg(F.count(F.lit(1)).alias("claims")).withColumn(
+        "months", F.lit(now) - month(F.col("claim_month")))
+    # From here on there is one row per claim month and age.
+    ages = months.withColumn("age", F.explode(F.sequence(F.lit(0), F.col("months"))))
+    upto = Window.partitionBy("claim_month").orderBy("age").rowsBetween(Window.unboundedPreceding, 0)
+    totals = (ages.join(by_age, ["claim_month", "age"], "left")
+              .withColumn("paid", money(F.coalesce(F.sum("amount").over(upto), F.lit(0)))))
+    return totals.groupBy("claim_month", "claims", "months").agg(
+        F.transform(F.sort_array(F.collect_list(F.struct("age", "paid"))), lambda x: x["paid"]).alias("paid_by_age"))
+
+
+def claim_reserves(claims: DataFrame, payments: DataFrame, as_of: dt.date = AS_OF) -> DataFrame:
+    """Per claim month, what will still have to be paid, if it develops as earlier months did (chain ladder).
+
+    The development factor of age j is what all months old enough had paid by
+    age j + 1, divided by what they had paid by age j.
+    """
+    triangle = payout_triangle(claims, payments, as_of)
+    steps = triangle.where(F.col("months") > 0).select(F.explode(F.expr(
+        "transform(sequence(0, months - 1), j -> struct(j AS age, paid_by_age[j] AS paid, paid_by_age[j + 1] AS later))")).alias("s"))
+    factor = F.when(F.sum("s.paid") != 0, F.sum("s.later").cast("double") / F.sum("s.paid").cast("double")).otherwise(F.lit(1.0))
+    factors = steps.groupBy("s.age").agg(factor.alias("factor"))
+    # The factors are one array, with an entry for each month of the oldest claims' age.
+    ladder = factors.agg(F.sort_array(F.collect_list(F.struct("age", "factor"))).alias("ladder"))
+    paid = F.element_at("paid_by_age", -1)
+    growth = F.expr("aggregate(filter(ladder, f -> f.age >= months), 1.0D, (product, f) -> product * f.factor)")
+    return triangle.crossJoin(F.broadcast(ladder)).withColumn("ultimate", paid.cast("double") * growth).select(
+        "claim_month", F.col("claims").cast("bigint").alias("claims"), money(paid).alias("paid"), "ultimate",
+        F.round(F.col("ultimate") - paid.cast("double"), 2).alias("reserve"))

@@ -290,3 +290,21 @@ def customer_risk_trend(ledger: DataFrame) -> DataFrame:
         _mean("withdrawal_sum", "withdrawal_n").alias("avg_withdrawal"),
         median_value("withdrawal_lo", "withdrawal_hi").alias("median_withdrawal"),
         risk_level(c, d, s, _moderate()).alias("risk_level"))
+
+
+def signal_accuracy(ledger: DataFrame, notes: DataFrame) -> DataFrame:
+    """How well each fraud signal, and any of them, agrees with the analysts' notes on transactions."""
+    noted = notes.where(F.col("transaction_id").isNotNull()).select("transaction_id").distinct().withColumn("noted", F.lit(True))
+    signals = ["cross_country", "duplicate", "self_transfer"]
+    rows = transaction_fraud_flags(ledger).join(noted, "transaction_id", "left").withColumn("any", F.greatest(*signals))
+    names = [*signals, "any"]
+    counts = rows.agg(F.count("noted").alias("noted"), *[F.count_if(F.col(s)).alias(f"{s}_raised") for s in names],
+                      *[F.count_if(F.col(s) & F.col("noted")).alias(f"{s}_hits") for s in names])
+    each = F.explode(F.array(*[F.struct(F.lit(s).alias("signal"), F.col(f"{s}_raised").alias("raised"),
+                                        F.col(f"{s}_hits").alias("hits")) for s in names]))
+
+    def share(of: str) -> Column:
+        return F.when(F.col(of) > 0, F.col("hits").cast("double") / F.col(of))
+
+    return counts.select("noted", each.alias("s")).select("noted", "s.*").select(
+        "signal", "raised", "noted", "hits", share("raised").alias("precision"), share("noted").alias("recall"))

@@ -24,7 +24,7 @@ from ledgerspark.sources.schemas import (FOREIGN_KEYS, MAX_LEDGER_AMOUNT, PRIMAR
 DUPLICATE_KEY = "duplicate key"
 
 
-def _first_reason(*rules: tuple[Column, str]) -> Column:
+def first_reason(*rules: tuple[Column, str]) -> Column:
     """The label of the first rule that holds, else NULL (the row is accepted)."""
     expr = None
     for cond, label in rules:
@@ -74,7 +74,7 @@ def ledger_load(ledger_entries: DataFrame, customers: DataFrame) -> tuple[DataFr
     """
     versions = ledger_entries.groupBy(*ledger_entries.columns).agg(F.count(F.lit(1)).alias("deliveries"))
     rows = _known(versions, "customer_id", customers, "customer_id", "_known")
-    invalid = _first_reason(
+    invalid = first_reason(
         (F.col("customer_id").isNotNull() & ~F.col("_known"), "unknown customer"),
         (_too_long("transaction_type", TEXT_LIMITS["ledger_entries"]["transaction_type"]),
          "type too long"),
@@ -105,7 +105,7 @@ def customer_load(customers: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Reject every row of a repeated customer id, then over-long names and account types."""
     limits = TEXT_LIMITS["bank_customers"]
     customers = with_key_count(customers, "customer_id", "_key_rows")
-    reason = _first_reason(
+    reason = first_reason(
         (_repeated(), DUPLICATE_KEY),
         (_too_long("full_name", limits["full_name"]), "name too long"),
         (_too_long("account_type", limits["account_type"]), "account type too long"))
@@ -117,7 +117,7 @@ def evaluation_load(evaluates: DataFrame, customers: DataFrame) -> tuple[DataFra
     rows = with_key_count(_known(evaluates, "customer_id", customers, "customer_id", "_known"),
                           "evaluator_id", "_key_rows")
     lo, hi = SCORE_RANGE
-    reason = _first_reason(
+    reason = first_reason(
         (_repeated(), DUPLICATE_KEY),
         (F.col("customer_id").isNotNull() & ~F.col("_known"), "unknown customer"),
         ((F.col("score") < lo) | (F.col("score") > hi), "score out of range"))
@@ -128,7 +128,7 @@ def suspicious_note_load(notes: DataFrame, ledger_entries: DataFrame) -> tuple[D
     """Reject repeated note ids, notes on unknown transactions and over-long reasons."""
     rows = with_key_count(_known(notes, "transaction_id", ledger_entries, "transaction_id", "_known"),
                           "suspicious_id", "_key_rows")
-    reason = _first_reason(
+    reason = first_reason(
         (_repeated(), DUPLICATE_KEY),
         (F.col("transaction_id").isNotNull() & ~F.col("_known"), "unknown transaction"),
         (_too_long("reason", TEXT_LIMITS["suspicious_transactions"]["reason"]), "reason too long"))
@@ -139,7 +139,7 @@ def claim_load(claims: DataFrame, policies: DataFrame) -> tuple[DataFrame, DataF
     """Reject every row of a repeated claim id, unknown policies and over-long statuses."""
     rows = with_key_count(_known(claims, "policy_id", policies, "policy_id", "_known"),
                           "claim_id", "_key_rows")
-    reason = _first_reason(
+    reason = first_reason(
         (_repeated(), DUPLICATE_KEY),
         (F.col("policy_id").isNotNull() & ~F.col("_known"), "unknown policy"),
         (_too_long("status", TEXT_LIMITS["claims"]["status"]), "status too long"))

@@ -50,6 +50,11 @@ RAW_SCHEMAS: dict[str, T.StructType] = {
     "suspicious_transactions": _struct(
         ("suspicious_id", L), ("transaction_id", L), ("reason", S),
         ("flagged_on", D)),
+    # Balances as the core system stores them; ``SUMMARY_SCHEMAS`` has those derived from the ledger.
+    "account_balance": _struct(
+        ("customer_id", L), ("balance", T.DecimalType(18, 2)), ("last_update", D)),
+    "daily_balance": _struct(
+        ("record_id", L), ("customer_id", L), ("balance", T.DecimalType(18, 2)), ("balance_date", D)),
 }
 
 # Primary key of each keyed table: its first column.

@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
+from collections.abc import Collection
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
@@ -80,10 +81,12 @@ class RunTable:
     def has_run(self, spark: SparkSession, run_id: str) -> bool:
         return run_id in self._runs(spark)
 
-    def read(self, spark: SparkSession, exclude_run: str | None = None) -> DataFrame:
-        """Rows of every completed run, optionally leaving one run out."""
+    def read(self, spark: SparkSession, exclude_run: str | None = None,
+             only: Collection[str] | None = None) -> DataFrame:
+        """Rows of every completed run, optionally leaving one run out or taking ``only`` some."""
         runs = self._runs(spark)
-        return _read(spark, [p for r, p in sorted(runs.items()) if r != exclude_run], self.schema)
+        return _read(spark, [p for r, p in sorted(runs.items()) if r != exclude_run and (only is None or r in only)],
+                     self.schema)
 
     def write(self, rows: DataFrame, run_id: str) -> bool:
         """Write ``rows`` as run ``run_id`` unless that run already completed.

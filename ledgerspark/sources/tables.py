@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from ledgerspark.sources.schemas import RAW_SCHEMAS, SUMMARY_SCHEMAS
 
@@ -18,9 +19,12 @@ def scan(spark: SparkSession, root: str, table: str) -> DataFrame:
     return spark.read.schema(RAW_SCHEMAS[table]).parquet(table_path(root, table))
 
 
-def conform(df: DataFrame, table: str) -> DataFrame:
+def conform(df: DataFrame, table: str, schemas: dict[str, StructType] = RAW_SCHEMAS | SUMMARY_SCHEMAS) -> DataFrame:
     """Shape ``df`` to the declared schema of ``table``, a raw or a summary table.
 
+    ``account_balance`` and ``daily_balance`` are summary tables unless
+    ``schemas`` says otherwise: with ``RAW_SCHEMAS`` they are those of the core system.
+
     Columns come out in the declared order and types; a declared column the
     input lacks is added as NULL, and input columns the table does not declare
     are dropped. Values that do not fit their type become NULL (``try_cast``)
@@ -29,7 +33,7 @@ def conform(df: DataFrame, table: str) -> DataFrame:
     """
     present = {c.lower(): c for c in df.columns}
     cols = []
-    for field in (RAW_SCHEMAS | SUMMARY_SCHEMAS)[table].fields:
+    for field in schemas[table].fields:
         source = present.get(field.name.lower())
         value = F.col(source).try_cast(field.dataType) if source else F.lit(None).cast(field.dataType)
         cols.append(value.alias(field.name))

@@ -11,7 +11,8 @@ from decimal import Decimal
 import duckdb
 
 TABLES = ["bank_customers", "ledger_entries", "policies", "claims", "claim_requests",
-          "payments", "evaluates", "suspicious_activity", "suspicious_transactions"]
+          "payments", "evaluates", "suspicious_activity", "suspicious_transactions",
+          "account_balance", "daily_balance"]
 
 
 def duck(root: str) -> duckdb.DuckDBPyConnection:
@@ -32,6 +33,8 @@ def _norm(v):
         return float(f"{v:.9g}")
     if isinstance(v, Decimal):
         return v.normalize() if v != 0 else Decimal(0)
+    if isinstance(v, list):
+        return tuple(_norm(x) for x in v)
     if isinstance(v, dt.datetime):
         return v.replace(tzinfo=None)
     return v
