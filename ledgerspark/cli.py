@@ -6,6 +6,12 @@
                              [--format csv|json]
     python -m ledgerspark.cli claims --data ROOT --out PATH --run-id ID [--unchecked]
 
+    python -m ledgerspark.cli setup --data ROOT --target PATH --run-id ID
+    python -m ledgerspark.cli watch-risk --data ROOT --out PATH [--every "1 minute"]
+
+``setup`` loads all seven bank tables together. ``watch-risk`` follows the
+ledger feed and alerts on customers that become high risk; with ``--every`` it
+runs until it is stopped, and a new start goes on where the last one ended.
 ``job`` writes the job's result as a new snapshot version under ``--out``.
 Submit with ``spark-submit`` on a cluster; the master comes from there.
 """
@@ -16,9 +22,11 @@ import argparse
 
 from ledgerspark import jobs
 from ledgerspark.plans import publishing
+from ledgerspark.plans.setup import BANK_TABLES, set_up_bank
 from ledgerspark.session import build_session
 from ledgerspark.sources.schemas import RAW_SCHEMAS
-from ledgerspark.sources.tables import read_feed, scan
+from ledgerspark.sources.tables import read_feed, scan, table_path
+from ledgerspark.streaming.risk import run_monitor
 
 
 class _LazyTables(dict):
@@ -57,6 +65,14 @@ def main(argv: list[str] | None = None) -> None:
     claims.add_argument("--out", required=True)
     claims.add_argument("--run-id", required=True)
     claims.add_argument("--unchecked", action="store_true", help="process every request by the naive procedure")
+    bank = sub.add_parser("setup")
+    bank.add_argument("--data", required=True)
+    bank.add_argument("--target", required=True)
+    bank.add_argument("--run-id", required=True)
+    watch = sub.add_parser("watch-risk")
+    watch.add_argument("--data", required=True)
+    watch.add_argument("--out", required=True, help="folder of alerts, state and progress, kept between starts")
+    watch.add_argument("--every", help="how often to take in what has arrived; without it, once")
     args = parser.parse_args(argv)
 
     spark = build_session()
@@ -75,6 +91,10 @@ def main(argv: list[str] | None = None) -> None:
     elif args.command == "load":
         tables = _LazyTables(feed)
         publishing.load_keyed(args.table, tables, args.target, args.quarantine, args.run_id)
+    elif args.command == "setup":
+        set_up_bank(spark, {t.feed: feed(t.feed) for t in BANK_TABLES}, args.target, args.run_id)
+    elif args.command == "watch-risk":
+        run_monitor(spark, table_path(args.data, "ledger_entries"), args.out, args.every)
     elif args.command == "claims":
         run = publishing.run_unchecked_claims if args.unchecked else publishing.run_claims
         run(spark, scan(spark, args.data, "claim_requests"), scan(spark, args.data, "claims"),

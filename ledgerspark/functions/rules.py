@@ -33,6 +33,9 @@ HIGH_RISK = "High Risk"
 MODERATE_RISK = "Moderate Risk"
 LOW_RISK = "Low Risk"
 
+# The largest signal counts that are not yet high risk.
+CROSS_COUNTRY_LIMIT, DUPLICATE_LIMIT, SELF_TRANSFER_LIMIT = 1, 2, 0
+
 # Default report date and the daily threshold for large deposits and withdrawals.
 AS_OF = dt.date(2024, 6, 30)
 DAILY_THRESHOLD = Decimal("5000")
@@ -102,9 +105,9 @@ def mean_exceeds_twice_median(total: Column, count: Column, median_lo: Column,
 def risk_level(cross_country: Column, duplicates: Column, self_transfers: Column,
                moderate: Column) -> Column:
     """High if any fraud signal fires, else moderate on a skewed withdrawal mean, else low."""
-    high = (F.coalesce(cross_country > 1, F.lit(False))
-            | F.coalesce(duplicates > 2, F.lit(False))
-            | F.coalesce(self_transfers > 0, F.lit(False)))
+    high = (F.coalesce(cross_country > CROSS_COUNTRY_LIMIT, F.lit(False))
+            | F.coalesce(duplicates > DUPLICATE_LIMIT, F.lit(False))
+            | F.coalesce(self_transfers > SELF_TRANSFER_LIMIT, F.lit(False)))
     return (F.when(high, F.lit(HIGH_RISK))
             .when(F.coalesce(moderate, F.lit(False)), F.lit(MODERATE_RISK))
             .otherwise(F.lit(LOW_RISK)))

@@ -19,13 +19,14 @@ from ledgerspark.plans.ledger import clean_ledger
 from ledgerspark.sources.tables import scan
 from ledgerspark.streaming.jobs import (streaming_balances_job, streaming_claim_decisions_job,
                                         streaming_daily_cash_flow_job, streaming_duplicate_alerts_job,
-                                        streaming_ledger_dedup_job, streaming_suspicious_days_job)
+                                        streaming_ledger_dedup_job, streaming_risk_monitor_job,
+                                        streaming_suspicious_days_job)
 
 # The streaming jobs live in ``ledgerspark.streaming.jobs`` and are listed here
 # with the batch jobs so that every job is reachable from one module.
 STREAMING_JOBS = (streaming_ledger_dedup_job, streaming_balances_job, streaming_daily_cash_flow_job,
                   streaming_suspicious_days_job, streaming_duplicate_alerts_job,
-                  streaming_claim_decisions_job)
+                  streaming_claim_decisions_job, streaming_risk_monitor_job)
 
 
 def _ledger(spark: SparkSession, root: str) -> DataFrame:

@@ -40,6 +40,11 @@ def _children(spark: SparkSession, path: str, prefix: str) -> list[tuple[str, in
     return out
 
 
+def child_folders(spark: SparkSession, path: str, prefix: str) -> list[str]:
+    """Names of the folders in ``path`` that start with ``prefix``."""
+    return sorted(name for name, _ in _children(spark, path, prefix))
+
+
 def _complete(spark: SparkSession, folder: str) -> int | None:
     """Commit time of ``folder`` if its write finished, else None."""
     hpath, fs = _fs(spark, f"{folder}/_SUCCESS")

@@ -3,8 +3,7 @@
 Requests are a stream; claims and policies are fixed tables joined to it.
 Each claim id is decided once, at its first request, with the batch
 adjudication rules and the request time as resolution time. The claim ids
-already handled are the state; they are read back from the outcomes of
-earlier micro-batches. Decisions and quarantined requests of a micro-batch
+already handled are the state; a micro-batch looks up those it asks for. Decisions and quarantined requests of a micro-batch
 are written as one folder, and payments and fraud cases are read from the
 decisions, so a batch's outputs appear together or not at all.
 """
@@ -21,8 +20,9 @@ from ledgerspark.functions.rules import years_before
 from ledgerspark.operators.dedup import first_per_key
 from ledgerspark.plans import claims as rules
 from ledgerspark.sources.schemas import RAW_SCHEMAS
-from ledgerspark.streaming.ledger import read_stream
+from ledgerspark.streaming.ledger import ID_PARTS, read_stream
 from ledgerspark.streaming.sinks import BatchLog, run_to_completion
+from ledgerspark.streaming.state import KeyedState
 
 L, D, S = T.LongType(), T.DecimalType(10, 2), T.StringType()
 OUTCOME_SCHEMA = T.StructType([T.StructField(n, t) for n, t in [
@@ -59,12 +59,17 @@ def decide_claims(spark: SparkSession, requests_source: str, claims: DataFrame,
     """
     context = claim_context_table(claims, policies, as_of)
     log = BatchLog(out_path, OUTCOME_SCHEMA)
+    # A request without a claim id is handled once as well.
+    handled = KeyedState(f"{checkpoint}-claims", T.StructType([T.StructField("claim_id", L)]), [],
+                         F.coalesce(F.pmod(F.xxhash64("claim_id"), F.lit(ID_PARTS)), F.lit(0)))
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         firsts = first_per_key(batch, ["claim_id"], ["requested_at", "request_id"])
-        handled = log.before(batch.sparkSession, batch_id).select(F.col("claim_id").alias("_done"))
-        fresh = firsts.join(handled, firsts["claim_id"].eqNullSafe(handled["_done"]), "left_anti")
+        done = handled.find(batch, batch_id).select(F.col("claim_id").alias("_done"))
+        fresh = firsts.join(done, firsts["claim_id"].eqNullSafe(done["_done"]), "left_anti").persist()
         log.write(decide_batch(fresh, context), batch_id)
+        handled.write(fresh, batch_id)
+        fresh.unpersist()
 
     requests = read_stream(spark, requests_source, RAW_SCHEMAS["claim_requests"])
     query = (requests.writeStream.foreachBatch(publish).option("checkpointLocation", checkpoint)

@@ -14,6 +14,7 @@ from ledgerspark.session import scratch_path
 from ledgerspark.sources.tables import scan, table_path
 from ledgerspark.streaming import claims as claim_streams
 from ledgerspark.streaming import ledger as ledger_streams
+from ledgerspark.streaming import risk as risk_streams
 
 
 def _clean(spark: SparkSession, root: str, base: str) -> str:
@@ -60,6 +61,13 @@ def streaming_duplicate_alerts_job(spark: SparkSession, root: str) -> DataFrame:
     return ledger_streams.read_duplicate_alerts(spark, out)
 
 
+def streaming_risk_monitor_job(spark: SparkSession, root: str) -> DataFrame:
+    """High-risk customers found as the ledger streams in, and since when they are."""
+    base = scratch_path(spark, "streaming_risk_monitor")
+    risk_streams.run_monitor(spark, table_path(root, "ledger_entries"), base)
+    return risk_streams.read_high_risk(spark, base)
+
+
 def streaming_claim_decisions_job(spark: SparkSession, root: str) -> DataFrame:
     """Claim decisions made as requests stream in."""
     base = scratch_path(spark, "streaming_claim_decisions")

@@ -5,9 +5,9 @@ stream keeps each transaction's first delivery and appends it to a clean
 ledger table; the other streams read that clean table as their own stream.
 
 Stateful logic runs per micro-batch with DataFrame operations
-(``foreachBatch``): the batch is joined to the state left by earlier batches,
-ordered within itself by a window, and its new state and results are
-written to replay-safe batch folders (``streaming.sinks``). Plain running
+(``foreachBatch``): the batch is joined to the state that earlier batches left
+for its keys (``streaming.state``), ordered within itself by a window, and its
+results are written to replay-safe batch folders (``streaming.sinks``). Plain running
 totals use Spark's built-in streaming aggregation and state store. Every
 query keeps its progress under a checkpoint folder, so a restart resumes
 where it stopped.
@@ -17,7 +17,7 @@ from __future__ import annotations
 
 from decimal import Decimal
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -26,8 +26,10 @@ from ledgerspark.operators.dedup import first_per_key
 from ledgerspark.plans.ledger import enrich
 from ledgerspark.sources.schemas import RAW_SCHEMAS
 from ledgerspark.streaming.sinks import BatchLog, run_to_completion
+from ledgerspark.streaming.state import KeyedState
 
 LEDGER_SCHEMA = RAW_SCHEMAS["ledger_entries"]
+ID_PARTS = 64
 LATE_AFTER_MICROS = 24 * 3_600_000_000
 
 
@@ -50,10 +52,12 @@ def read_stream(spark: SparkSession, path: str, schema: T.StructType,
     return reader.parquet(path)
 
 
-def _run_batches(stream: DataFrame, handler, checkpoint: str) -> None:
-    query = (stream.writeStream.foreachBatch(handler).option("checkpointLocation", checkpoint)
-             .trigger(availableNow=True).start())
-    run_to_completion(query)
+def run_batches(stream: DataFrame, handler, checkpoint: str, every: str | None = None) -> None:
+    """Handle what has arrived and return, or with ``every`` (such as "1 minute") start to do so for good."""
+    trigger = {"processingTime": every} if every else {"availableNow": True}
+    query = stream.writeStream.foreachBatch(handler).option("checkpointLocation", checkpoint).trigger(**trigger).start()
+    if not every:
+        run_to_completion(query)
 
 
 # First deliveries ---------------------------------------------------------------
@@ -62,21 +66,28 @@ def clean_log(clean_path: str) -> BatchLog:
     return BatchLog(clean_path, LEDGER_SCHEMA)
 
 
+SEEN_SCHEMA = T.StructType([T.StructField("transaction_id", T.LongType())])
+
+
 def dedup_ledger(spark: SparkSession, source: str, clean_path: str, checkpoint: str,
-                 max_files_per_trigger: int | None = None) -> None:
+                 max_files_per_trigger: int | None = None, every: str | None = None) -> None:
     """Append each new transaction id once to the clean ledger table at ``clean_path``.
 
-    Within a micro-batch the earliest delivery per id is kept; ids already in
-    the clean table from earlier batches (which arrived earlier) are dropped.
+    Within a micro-batch the earliest delivery per id is kept; ids of earlier
+    batches (which arrived earlier) are dropped. These ids are kept beside the
+    checkpoint, by hash, so that a small batch reads a small share of them.
     """
     log = clean_log(clean_path)
+    ids = KeyedState(f"{checkpoint}-ids", SEEN_SCHEMA, [], F.pmod(F.xxhash64("transaction_id"), F.lit(ID_PARTS)))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         firsts = first_per_key(batch, ["transaction_id"], ["recorded_at"])
-        seen = log.before(batch.sparkSession, batch_id).select("transaction_id")
-        log.write(firsts.join(seen, "transaction_id", "left_anti"), batch_id)
+        fresh = firsts.join(ids.find(batch, batch_id), "transaction_id", "left_anti").persist()
+        log.write(fresh, batch_id)
+        ids.write(fresh, batch_id)
+        fresh.unpersist()
 
-    _run_batches(read_stream(spark, source, LEDGER_SCHEMA, max_files_per_trigger), handle, checkpoint)
+    run_batches(read_stream(spark, source, LEDGER_SCHEMA, max_files_per_trigger), handle, checkpoint, every)
 
 
 def read_clean(spark: SparkSession, clean_path: str) -> DataFrame:
@@ -142,6 +153,15 @@ DAY_STATE_SCHEMA = T.StructType([
     T.StructField("first_alert_at", T.TimestampNTZType())])
 
 
+def month_part(day: str = "day") -> Column:
+    """State by month: a micro-batch mostly has transactions of the current one."""
+    return F.trunc(day, "month")
+
+
+def _day_state(out_path: str) -> KeyedState:
+    return KeyedState(f"{out_path}/state", DAY_STATE_SCHEMA, ["customer_id", "day"], month_part())
+
+
 def suspicious_day_alerts(spark: SparkSession, clean_path: str, out_path: str, checkpoint: str,
                           threshold: Decimal = DAILY_THRESHOLD) -> None:
     """Raise an alert when a customer-day first crosses both thresholds; keep its sums current.
@@ -153,7 +173,7 @@ def suspicious_day_alerts(spark: SparkSession, clean_path: str, out_path: str, c
     The state is kept in ``<out_path>/state``; each alert is also appended
     once, in the micro-batch that raised it, to ``<out_path>/raised``.
     """
-    log = BatchLog(f"{out_path}/state", DAY_STATE_SCHEMA)
+    log = _day_state(out_path)
     raised = BatchLog(f"{out_path}/raised", DAY_STATE_SCHEMA)
     keys = ["customer_id", "day"]
 
@@ -162,7 +182,7 @@ def suspicious_day_alerts(spark: SparkSession, clean_path: str, out_path: str, c
                 .select(*keys, "transaction_id", "recorded_at",
                         F.when(F.col("is_deposit"), F.col("amount")).alias("dep"),
                         F.when(F.col("is_withdrawal"), F.col("amount")).alias("wd")))
-        prior = log.latest(batch.sparkSession, keys, before=batch_id)
+        prior = log.find(rows, batch_id)
         joined = rows.join(prior, keys, "left")
         upto = Window.partitionBy(*keys).orderBy("recorded_at").rangeBetween(Window.unboundedPreceding, 0)
         zero = F.lit(0)
@@ -181,17 +201,17 @@ def suspicious_day_alerts(spark: SparkSession, clean_path: str, out_path: str, c
             money(F.coalesce(F.col("w0"), zero) + F.coalesce(F.col("wb"), zero)).alias("daily_withdrawals"),
             F.coalesce(F.col("a0"), F.col("ab")).alias("first_alert_at"),
             (F.col("a0").isNull() & F.col("ab").isNotNull()).alias("_new_alert")).persist()
-        log.write(current.drop("_new_alert"), batch_id)
         raised.write(current.where("_new_alert").drop("_new_alert"), batch_id)
+        log.write(current.drop("_new_alert"), batch_id)
         current.unpersist()
 
-    _run_batches(read_stream(spark, clean_path, LEDGER_SCHEMA), handle, checkpoint)
+    run_batches(read_stream(spark, clean_path, LEDGER_SCHEMA), handle, checkpoint)
 
 
 def read_suspicious_day_alerts(spark: SparkSession, out_path: str,
                                threshold: Decimal = DAILY_THRESHOLD) -> DataFrame:
     """Customer-days whose current sums both exceed the threshold, with the time of their alert."""
-    state = BatchLog(f"{out_path}/state", DAY_STATE_SCHEMA).latest(spark, ["customer_id", "day"])
+    state = _day_state(out_path).all(spark)
     return state.where(F.col("first_alert_at").isNotNull() & (F.col("daily_deposits") > F.lit(threshold))
                        & (F.col("daily_withdrawals") > F.lit(threshold)))
 
@@ -218,7 +238,7 @@ def duplicate_alerts(spark: SparkSession, clean_path: str, out_path: str, checkp
     State is the first transaction of every (customer, day, amount) group,
     kept in ``<out_path>/firsts``; alerts go to ``<out_path>/alerts``.
     """
-    firsts_log = BatchLog(f"{out_path}/firsts", FIRST_SCHEMA)
+    firsts = KeyedState(f"{out_path}/firsts", FIRST_SCHEMA, [], month_part())
     alerts_log = BatchLog(f"{out_path}/alerts", DUPLICATE_SCHEMA)
     keys = ["customer_id", "day", "amount"]
 
@@ -226,20 +246,20 @@ def duplicate_alerts(spark: SparkSession, clean_path: str, out_path: str, checkp
         rows = (enrich(batch).where(F.col("customer_id").isNotNull() & F.col("day").isNotNull()
                                     & F.col("amount").isNotNull())
                 .select(*keys, "transaction_id", "recorded_at"))
-        prior = firsts_log.before(batch.sparkSession, batch_id).drop("batch_id")
+        prior = firsts.find(rows, batch_id)
         order = Window.partitionBy(*keys).orderBy(*_arrival())
         ranked = (rows.join(prior, keys, "left")
                   .withColumn("_pos", F.row_number().over(order))
                   .withColumn("_batch_first", F.first("transaction_id").over(order)))
         new_group = F.col("first_transaction_id").isNull()
-        firsts_log.write(ranked.where(new_group & (F.col("_pos") == 1)).select(
-            *keys, F.col("transaction_id").alias("first_transaction_id")), batch_id)
         alerts_log.write(ranked.where(~new_group | (F.col("_pos") > 1)).select(
             "transaction_id", *keys,
             F.coalesce(F.col("first_transaction_id"), F.col("_batch_first")).alias("first_transaction_id")),
             batch_id)
+        firsts.write(ranked.where(new_group & (F.col("_pos") == 1)).select(
+            *keys, F.col("transaction_id").alias("first_transaction_id")), batch_id)
 
-    _run_batches(read_stream(spark, clean_path, LEDGER_SCHEMA), handle, checkpoint)
+    run_batches(read_stream(spark, clean_path, LEDGER_SCHEMA), handle, checkpoint)
 
 
 def read_duplicate_alerts(spark: SparkSession, out_path: str) -> DataFrame:

@@ -1,15 +1,18 @@
-"""Replay-safe tables for streaming state and results.
-
-A micro-batch's output goes to its own ``batch_id=<n>`` folder. A batch that
-runs again after a restart holds the same rows, so a finished folder stays as
-it is: streams that read the table know its files already and take nothing
-twice. State that a micro-batch reads is taken only from earlier batches'
-folders; the partition filter on ``batch_id`` prunes the rest. Spark's file
-commit protocol makes a folder visible only once its write has finished.
+"""Replay-safe tables for streaming results.
+
+A micro-batch's output goes to its own ``batch_id=<n>`` folder. It is written
+under ``_staging``, where no reader looks, and moved to its place once it is
+finished. Streams that follow the table therefore take a batch's files all
+together or, if the write was interrupted, not at all. A batch that runs again
+after a restart holds the same rows, so a folder that is in its place stays as
+it is and nothing is taken twice. Moving a folder must be atomic, as it must be
+for the checkpoints of the streams themselves.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -20,6 +23,12 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return hpath.getFileSystem(spark._jsc.hadoopConfiguration()).exists(hpath)
 
 
+def _move(spark: SparkSession, source: str, target: str) -> None:
+    paths = [spark._jvm.org.apache.hadoop.fs.Path(p) for p in (source, target)]
+    if not paths[0].getFileSystem(spark._jsc.hadoopConfiguration()).rename(*paths):
+        raise OSError(f"could not move {source} to {target}")
+
+
 class BatchLog:
     """Rows written per micro-batch, read back as one table."""
 
@@ -28,10 +37,12 @@ class BatchLog:
         self.schema = schema
 
     def write(self, rows: DataFrame, batch_id: int) -> None:
-        """Write a micro-batch's rows, unless an earlier run of the batch finished doing so."""
-        folder = f"{self.path}/batch_id={batch_id}"
-        if not _exists(rows.sparkSession, f"{folder}/_SUCCESS"):
-            rows.select(*self.schema.fieldNames()).write.mode("overwrite").parquet(folder)
+        """Add a micro-batch's rows, unless an earlier run of the batch did so."""
+        spark, folder = rows.sparkSession, f"{self.path}/batch_id={batch_id}"
+        if not _exists(spark, folder):
+            staged = f"{self.path}/_staging/{uuid.uuid4().hex}"
+            rows.select(*self.schema.fieldNames()).write.parquet(staged)
+            _move(spark, staged, folder)
 
     def _log(self, spark: SparkSession) -> DataFrame:
         full = T.StructType(self.schema.fields + [T.StructField("batch_id", T.LongType())])

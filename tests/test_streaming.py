@@ -47,6 +47,7 @@ SLICES = [
 
 def _write(folder, i, rows):
     cols = list(zip(*rows))
+    cols[3] = [None if a is None else Decimal(a) for a in cols[3]]
     table = pa.table([pa.array(c, type=f.type) for c, f in zip(cols, ARROW)], schema=ARROW)
     pq.write_table(table, os.path.join(folder, f"part-{i:03d}.parquet"))
 
