@@ -8,11 +8,13 @@ words, and lies inside the interval of its first words, of which it is an
 extension to the right. All intervals of one length are taken one step further
 at once, up to ``LONGEST`` words.
 
-Counts are added up across shards, length by length. A phrase can only be
-frequent if its first and its last words are, so after each length the
-frequent phrases go into a bitmap of fixed size that all shards read. The
-bitmap only saves work: a phrase that passes it by chance is dropped by its
-exact sum.
+Counts are added up across shards in two steps. A phrase can only be frequent
+if its first and its last words are, so the lengths are taken in turn. For
+each length the shards first add up counts by a short hash of the phrase,
+which takes little room, and the hashes that are frequent become a bitmap of
+fixed size. Only phrases that pass the bitmaps are then counted by their
+words. The bitmaps save work and decide nothing: a phrase that passes them by
+chance is dropped by its exact sum.
 """
 
 from __future__ import annotations
@@ -22,7 +24,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerspark.session import scratch_path
@@ -31,8 +33,10 @@ from ledgerspark.sources.tables import table_path
 LONGEST = 5
 LEAST_COUNT = 100
 TOP = 2000
-SHARD_WORDS = 2_000_000
-BITMAP_BITS = 1 << 26
+SHARD_WORDS = 1_000_000
+# A phrase's mark has 32 bits: the slice it belongs to and its place there. A slice's bitmap joins places with equal low bits.
+SLICES, PLACES, SLICE_BITS = 1 << 10, 1 << 22, 1 << 16
+MARKS_AT_ONCE = 3_000_000
 UNKNOWN_LANGUAGE = "und"
 
 # A-Z become small by bytes.lower(); marks and line breaks end a piece; a tab divides words as a space does.
@@ -113,60 +117,85 @@ def index_shards(docs: DataFrame, shard_words: int = SHARD_WORDS) -> DataFrame:
     return rows.mapInPandas(run, "lang string, words array<string>, hashes binary, counts array<long>, before binary")
 
 
-def _bit(words: list[np.ndarray]) -> np.ndarray:
-    """Each phrase's place in the bitmap, from the hashes of its words; ``_bit_column`` gives the same."""
-    bits = np.zeros(len(words[0]), np.uint64)
+def _marks(words: list[np.ndarray]) -> np.ndarray:
+    """A 32-bit hash of each phrase from the hashes of its words."""
+    marks = np.zeros(len(words[0]), np.uint64)
     for k, word in enumerate(words):
-        bits ^= word.view(np.uint64) >> np.uint64(7 * k)
-    return (bits & np.uint64(BITMAP_BITS - 1)).astype(np.int64)
+        marks ^= word.view(np.uint64) >> np.uint64(7 * k)
+    return marks.astype(np.uint32)
 
 
-def _bit_column(length: int) -> Column:
-    bits = F.col("w0")
-    for k in range(1, length):
-        bits = bits.bitwiseXOR(F.shiftrightunsigned(f"w{k}", 7 * k))
-    return bits.bitwiseAND(F.lit(BITMAP_BITS - 1))
+def _phrases(hashes: bytes, before: bytes, longest: int, bitmaps: list[np.ndarray]) -> Iterator[tuple[list[np.ndarray], np.ndarray]]:
+    """A shard's phrases of 1, 2, ... ``longest`` words as (hashes of their first words, of their second words, ...) and counts.
 
+    Left out are phrases that do not pass the bitmap of their length, or whose first or last part does not.
+    """
+    word_hashes = np.frombuffer(hashes, np.int64)
+    words: list[np.ndarray] = []
+    possible = np.ones(1, bool)
+    for n, (starts, first, start_part, end_part) in enumerate(extend(np.frombuffer(before, np.int32), longest)):
+        words = [word_hashes[first], *[w[end_part] for w in words]]
+        possible = (first > 0) & possible[start_part] & possible[end_part]
+        if n < len(bitmaps):
+            marks = _marks(words)
+            bit = marks // PLACES * SLICE_BITS + marks % SLICE_BITS
+            possible &= (bitmaps[n][bit >> 3] >> (bit & 7) & 1).astype(bool)
+        yield [w[possible] for w in words], np.diff(starts)[possible]
+
+
+def _bitmap(index: DataFrame, length: int, shorter: list[np.ndarray], least: int) -> np.ndarray:
+    """The bitmap of phrases of ``length`` words whose marks occur at least ``least`` times in all shards together."""
+    known = index.sparkSession.sparkContext.broadcast(shorter)
+
+    def slices(held: list[tuple[np.ndarray, np.ndarray]]) -> pd.DataFrame:
+        marks, counts = (np.concatenate(c) for c in zip(*held, strict=True))
+        order = np.argsort(marks)
+        marks, at = np.unique(marks[order], return_index=True)
+        counts = np.add.reduceat(counts[order], at) if len(at) else counts
+        number, starts = np.unique(marks // PLACES, return_index=True)
+        ends = np.append(starts[1:], len(marks))
+        counts = np.minimum(counts, least).astype(np.int32)
+        return pd.DataFrame({"slice": number.astype(np.int32),
+                             "places": [(marks[i:j] % PLACES).tobytes() for i, j in zip(starts, ends, strict=True)],
+                             "counts": [counts[i:j].tobytes() for i, j in zip(starts, ends, strict=True)]})
+
+    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        held: list[tuple[np.ndarray, np.ndarray]] = []
+        for batch in batches:
+            for hashes, before in zip(batch["hashes"], batch["before"], strict=True):
+                *_, (words, counts) = _phrases(hashes, before, length, known.value)
+                if len(counts):
+                    held.append((_marks(words), counts))
+                if sum(len(c) for _, c in held) >= MARKS_AT_ONCE:
+                    yield slices(held)
+                    held = []
+        if held:
+            yield slices(held)
+
+    def add_up(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        current, totals = None, np.zeros(PLACES, np.int64)
+
+        def bits() -> pd.DataFrame:
+            passed = (totals >= least).reshape(-1, SLICE_BITS).any(axis=0)
+            return pd.DataFrame({"slice": [current], "bits": [np.packbits(passed, bitorder="little").tobytes()]})
 
-def _bitmap(frequent: DataFrame, length: int) -> np.ndarray:
-    """The bitmap of the phrases in ``frequent``: ``BITMAP_BITS`` bits, however many there are."""
-    # Spark counts the bits of a bucket from 0 and the buckets from 1, beginning with the number 1.
-    bit = _bit_column(length) + 1
-    rows = (frequent.select(F.bitmap_bucket_number(bit).alias("bucket"), F.bitmap_bit_position(bit).alias("bit"))
-            .groupBy("bucket").agg(F.bitmap_construct_agg("bit").alias("bits")).toPandas())
-    bits = np.zeros((BITMAP_BITS // 32768, 4096), np.uint8)
-    for bucket, part in zip(rows["bucket"], rows["bits"], strict=True):
-        bits[bucket - 1] = np.frombuffer(part, np.uint8)
-    return bits.ravel()
-
-
-def _count_phrases(index: DataFrame, length: int, frequent: np.ndarray) -> DataFrame:
-    """Rows (lang, w0, w1, ..., f): each shard's phrases of ``length`` words whose first and last parts are frequent."""
-    spark = index.sparkSession
-    bitmap = spark.sparkContext.broadcast(frequent)
-
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for lang, hashes, before in zip(batch["lang"], batch["hashes"], batch["before"], strict=True):
-                hashes = np.frombuffer(hashes, np.int64)
-                words: list[np.ndarray] = []
-                whole = passed = np.ones(1, bool)
-                for n, (starts, first, start_part, end_part) in enumerate(extend(np.frombuffer(before, np.int32), length), 1):
-                    whole = (first > 0) & whole[end_part]
-                    if n == length:
-                        kept = np.flatnonzero(whole & passed[start_part] & passed[end_part])
-                        first, end_part = first[kept], end_part[kept]
-                        counts = np.diff(starts)[kept]
-                    words = [hashes[first], *[w[end_part] for w in words]]
-                    if n == length - 1:
-                        bit = _bit(words)
-                        passed = whole & (bitmap.value[bit >> 3] >> (bit & 7) & 1).astype(bool)
-                for k in range(0, len(kept), 500_000):
-                    yield pd.DataFrame({"lang": lang, **{f"w{i}": w[k:k + 500_000] for i, w in enumerate(words)},
-                                        "f": counts[k:k + 500_000]})
-
-    columns = ", ".join(f"w{k} long" for k in range(length))
-    return index.select("lang", "hashes", "before").mapInPandas(run, f"lang string, {columns}, f long")
+            for number, places, counts in zip(batch["slice"], batch["places"], batch["counts"], strict=True):
+                if number != current:
+                    if current is not None:
+                        yield bits()
+                    current = number
+                    totals[:] = 0
+                totals[np.frombuffer(places, np.uint32)] += np.frombuffer(counts, np.int32)
+        if current is not None:
+            yield bits()
+
+    found = np.zeros((SLICES, SLICE_BITS // 8), np.uint8)
+    rows = (index.select("hashes", "before").mapInPandas(count, "slice int, places binary, counts binary")
+            .repartition("slice").sortWithinPartitions("slice").mapInPandas(add_up, "slice int, bits binary").toPandas())
+    for number, bits in zip(rows["slice"], rows["bits"], strict=True):
+        found[number] = np.frombuffer(bits, np.uint8)
+    return found.ravel()
 
 
 def frequent_phrases(index: DataFrame, least: int = LEAST_COUNT) -> tuple[DataFrame, DataFrame, DataFrame]:
@@ -187,18 +216,26 @@ def frequent_phrases(index: DataFrame, least: int = LEAST_COUNT) -> tuple[DataFr
      .groupBy("lang", "word", "w0").agg(F.sum("f").alias("f")).where(F.col("f") >= least).write.parquet(words_path))
     totals = index.select("lang", F.aggregate("counts", F.lit(0).cast("long"), lambda a, b: a + b).alias("n"))
     words = spark.read.parquet(words_path)
-    frequent = words.select("lang", "w0", "f")
+
+    bitmaps: list[np.ndarray] = []
     for length in range(1, LONGEST + 1):
-        if length > 1:
-            found = _count_phrases(index, length, _bitmap(frequent, length - 1))
-            key = ["lang", *(f"w{k}" for k in range(length))]
-            frequent = found.groupBy(*key).agg(F.sum("f").alias("f")).where(F.col("f") >= least)
-        path = f"{phrases_path}/length={length}"
-        frequent.write.parquet(path)
-        frequent = spark.read.parquet(path)
-    every = spark.read.schema("lang string, " + ", ".join(f"w{k} long" for k in range(LONGEST)) + ", f long, length int")
-    phrases = every.parquet(phrases_path).select(
-        "lang", "length", F.slice(F.array(*(f"w{k}" for k in range(LONGEST))), F.lit(1), F.col("length")).alias("words"), "f")
+        bitmaps.append(_bitmap(index, length, bitmaps, least))
+    known = spark.sparkContext.broadcast(bitmaps)
+
+    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for lang, hashes, before in zip(batch["lang"], batch["hashes"], batch["before"], strict=True):
+                for found, counts in _phrases(hashes, before, LONGEST, known.value):
+                    if len(found) > 1 and len(counts):
+                        missing = [None] * (LONGEST - len(found))
+                        yield pd.DataFrame({"lang": lang, **{f"w{k}": w for k, w in enumerate([*found, *missing])}, "f": counts})
+
+    key = [f"w{k}" for k in range(LONGEST)]
+    (index.select("lang", "hashes", "before").mapInPandas(count, f"lang string, {', '.join(f'{k} long' for k in key)}, f long")
+     .groupBy("lang", *key).agg(F.sum("f").alias("f")).where(F.col("f") >= least)
+     .select("lang", F.array_compact(F.array(*key)).alias("words"), "f")
+     .union(words.select("lang", F.array("w0").alias("words"), "f")).write.parquet(phrases_path))
+    phrases = spark.read.parquet(phrases_path).withColumn("length", F.size("words"))
     return totals.groupBy("lang").agg(F.sum("n").alias("n")), words.select("lang", "word", "w0"), phrases
 
 
