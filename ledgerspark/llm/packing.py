@@ -48,15 +48,15 @@ def pack_ids(ids: list[int]) -> bytes:
 class PartEncoder:
     """Encodes whole texts, remembering the ids of parts that come again."""
 
-    def __init__(self, definition: str):
+    def __init__(self, definition: str, remembered: int = REMEMBERED_PARTS):
+        self.remembered = remembered
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_str(definition)
-        self.tokenizer.encode_special_tokens = True
         self.known: dict[str, bytes] = {}
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text as little-endian 32-bit numbers."""
-        if len(self.known) > REMEMBERED_PARTS:
+        if len(self.known) > self.remembered:
             self.known.clear()
         parts = [PART.findall(t) for t in texts]
         new = list(filterfalse(self.known.__contains__, set().union(*parts)))
@@ -66,17 +66,17 @@ class PartEncoder:
 
 
 @cache
-def part_encoder(definition: str) -> PartEncoder:
+def part_encoder(definition: str, remembered: int) -> PartEncoder:
     """One encoder per Python worker, which serves many tasks."""
-    return PartEncoder(definition)
+    return PartEncoder(definition, remembered)
 
 
-def tokenize(docs: DataFrame, definition: str, end_id: int = END_ID) -> DataFrame:
+def tokenize(docs: DataFrame, definition: str, end_id: int = END_ID, remembered: int = REMEMBERED_PARTS) -> DataFrame:
     """Rows (doc_id, part, place, tokens, ids): the documents' ids and where they start in their partition."""
     end = np.array([end_id], "<u4").tobytes()
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encoder, part, at = part_encoder(definition), TaskContext.get().partitionId(), 0
+        encoder, part, at = part_encoder(definition, remembered), TaskContext.get().partitionId(), 0
         for batch in batches:
             for k in range(0, len(batch), 256):
                 rows = batch.iloc[k:k + 256]
@@ -91,7 +91,8 @@ def tokenize(docs: DataFrame, definition: str, end_id: int = END_ID) -> DataFram
     return rows.mapInPandas(run, "doc_id long, part long, place long, tokens long, ids binary")
 
 
-def pack(docs: DataFrame, definition: str, length: int = LENGTH, end_id: int = END_ID) -> DataFrame:
+def pack(docs: DataFrame, definition: str, length: int = LENGTH, end_id: int = END_ID,
+         remembered: int = REMEMBERED_PARTS) -> DataFrame:
     """Cut the token stream of ``docs`` (doc_id, text, ...) into sequences of ``length`` ids.
 
     ``definition`` is the JSON text of a byte-level tokenizer. Returns one row
@@ -99,11 +100,13 @@ def pack(docs: DataFrame, definition: str, length: int = LENGTH, end_id: int = E
     ids (little-endian 32-bit numbers), doc_tokens (with the end id),
     sequence_id and offset in the sequence. NULL and empty texts are a single
     end id; repeated rows and NULL doc_ids are packed like any other; other
-    columns are ignored; no documents give no pieces.
+    columns are ignored; no documents give no pieces. The tokenizer's special
+    strings inside a text get their special ids. A Python worker keeps the ids of
+    up to ``remembered`` text parts, about 200 bytes each, for its later tasks.
     """
     spark = docs.sparkSession
     path = scratch_path(spark, "packing")
-    tokenize(docs, definition, end_id).write.option("compression", "zstd").parquet(path)
+    tokenize(docs, definition, end_id, remembered).write.option("compression", "zstd").parquet(path)
     stored = spark.read.parquet(path)
     totals = stored.groupBy("part").agg(F.sum("tokens").alias("total"))
     before = F.coalesce(F.sum("total").over(Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)),

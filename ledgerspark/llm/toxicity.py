@@ -6,7 +6,7 @@ of several widths slide over a text's word vectors, each keeps its maximum
 over the whole text, and a linear layer turns the maxima into a score. The
 classifier is trained on a bounded sample of labelled rows; every text is
 then scored in full on the executors. All labelled rows that trained nothing
-set the rejection thresholds, one for each language that has enough of them.
+set the rejection thresholds, with one for each language that has some.
 """
 
 from __future__ import annotations
@@ -21,13 +21,14 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerspark.session import scratch_path
 from ledgerspark.sources.tables import table_path
 
 # The sample: so many rows of each label at most, each of at most so many characters.
 SAMPLE_ROWS, SAMPLE_CHARS = 2500, 20_000
 CALIBRATION_SHARE = 5  # one in so many sampled rows trains nothing, so small tables have rows for thresholds too
 SCORE_STEPS = 1000
-LEAST_LABELLED = 20  # rows of each label that a threshold needs
+LEAST_LABELLED = 20  # with so many rows of each label, a language's own threshold counts as much as the common one
 
 BUCKETS, SIZE, FILTERS, WIDTHS = 1 << 18, 16, 8, (1, 2, 3)
 BEGINNINGS = (5, 6, 7)  # bytes of UTF-8
@@ -172,7 +173,7 @@ class Scorer:
         best = np.full((len(WIDTHS), FILTERS), -np.inf, np.float32)
         # Long texts go piece by piece; neighbouring pieces overlap so that no filter position is lost.
         for k in range(0, max(1, len(words)), PIECE_WORDS):
-            rows = self._responses(words[k:k + PIECE_WORDS + max(WIDTHS) - 1])
+            rows = self._responses(words[k:k + PIECE_WORDS + max(WIDTHS) - 1], last=k + PIECE_WORDS + max(WIDTHS) > len(words))
             column = 0
             for w, width in enumerate(WIDTHS):
                 n = len(rows) - width + 1
@@ -185,8 +186,8 @@ class Scorer:
         hidden = np.maximum(best + self.net.biases, 0).reshape(-1)
         return float(_logistic(hidden @ self.net.output + self.net.shift)[0])
 
-    def _responses(self, words: list[str]) -> np.ndarray:
-        """The rows of the words, followed by empty words so that each filter fits."""
+    def _responses(self, words: list[str], last: bool) -> np.ndarray:
+        """The rows of the words, followed at the end of a text by empty words so that each filter fits."""
         if len(self.known) + len(words) > REMEMBERED_WORDS:
             self.known = Numbers()
         first = len(self.known) + 1
@@ -195,7 +196,7 @@ class Scorer:
             vectors = self.net.embeddings[word_features(self.known.new)].mean(axis=1)
             self.responses[first:len(self.known) + 1] = np.hstack([p for r in self.net.responses(vectors) for p in r])
             self.known.new = []
-        return self.responses[np.append(numbers, [0] * max(WIDTHS))]
+        return self.responses[np.append(numbers, [0] * max(WIDTHS)) if last else numbers]
 
 
 def _best_threshold(weights: np.ndarray) -> float:
@@ -213,7 +214,7 @@ def language_thresholds(counts: pd.DataFrame) -> dict[str | None, float]:
 
     Scores of rows that trained the network look better than those of new
     ones, so only the others' are used. These are weighted so that each label
-    has its share of all labelled rows.
+    has its share of all labelled rows. A language without rows of both labels has none.
     """
     found: dict[str | None, float] = {None: PREDICTED_FROM}
     for lang, rows in [(None, counts), *counts.groupby("lang")]:
@@ -225,8 +226,12 @@ def language_thresholds(counts: pd.DataFrame) -> dict[str | None, float]:
             fewest = min(fewest, new["count"].sum())
             if len(new):
                 np.add.at(weights[label], new["step"], new["count"] * (own["count"].sum() / new["count"].sum()))
-        if fewest >= LEAST_LABELLED:
-            found[lang] = _best_threshold(weights)
+        if lang is None:
+            found[None] = _best_threshold(weights) if fewest >= LEAST_LABELLED else PREDICTED_FROM
+        elif fewest:
+            # The fewer rows a language has, the closer it stays to the common threshold.
+            share = fewest / (fewest + LEAST_LABELLED)
+            found[lang] = share * _best_threshold(weights) + (1 - share) * found[None]
     return found
 
 
@@ -253,26 +258,25 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, rows: int = SAMPLE_ROWS)
     return found.limit(2 * rows).collect()
 
 
-def fit(docs: DataFrame, labels: DataFrame, rows: int = SAMPLE_ROWS) -> tuple[Network | None, dict[str | None, float]]:
-    """The trained network and its thresholds; no network when the sample lacks one of the labels."""
+def fit(docs: DataFrame, labels: DataFrame, rows: int = SAMPLE_ROWS) -> tuple[Network | None, set[int]]:
+    """The trained network and the ids that trained it; no network when the sample lacks one of the labels."""
     sample = labelled_sample(docs, labels, rows)
     toxic = np.array([r.toxic for r in sample], float)
     if len(set(toxic.tolist())) < 2:
-        return None, {None: PREDICTED_FROM}
+        return None, set()
     kept_back = np.arange(len(sample)) % CALIBRATION_SHARE == 0
     net = train([r.text for r, k in zip(sample, kept_back) if not k], toxic[~kept_back])
-    trained = {r.doc_id for r, k in zip(sample, kept_back) if not k}
-    return net, language_thresholds(score_counts(docs, labels, net, trained))
+    return net, {r.doc_id for r, k in zip(sample, kept_back) if not k}
 
 
-def score_counts(docs: DataFrame, labels: DataFrame, net: Network, trained: set[int]) -> pd.DataFrame:
+def score_counts(scored: DataFrame, labels: DataFrame, trained: set[int]) -> pd.DataFrame:
     """How many labelled rows, but for those held out, have each lang, toxic, trained and step of the score."""
-    known = docs.sparkSession.createDataFrame([(i,) for i in trained], "doc_id long").withColumn("trained", F.lit(True))
+    known = scored.sparkSession.createDataFrame([(i,) for i in trained], "doc_id long").withColumn("trained", F.lit(True))
     marked = _usable(labels).where(F.col("toxic").isin(0, 1)).select("doc_id", "toxic")
-    return (_usable(docs.select("doc_id", "text", "lang")).join(marked, "doc_id")
+    return (_usable(scored.select("doc_id", "lang", "score")).join(marked, "doc_id")
             .join(F.broadcast(known), "doc_id", "left")
             .select("lang", "toxic", F.coalesce("trained", F.lit(False)).alias("trained"),
-                    F.floor(score_column(net)(F.col("text")) * SCORE_STEPS).cast("int").alias("step"))
+                    F.floor(F.col("score") * SCORE_STEPS).cast("int").alias("step"))
             .groupBy("lang", "toxic", "trained", "step").count().toPandas())
 
 
@@ -287,12 +291,24 @@ def score_column(net: Network | None):
     return F.pandas_udf(run, "double")
 
 
-def _score_and_threshold(docs: DataFrame, labels: DataFrame, rows: int) -> tuple[Column, Column]:
-    net, thresholds = fit(docs, labels, rows)
+def _scored(docs: DataFrame, labels: DataFrame, rows: int, columns: list[str]) -> DataFrame:
+    """``columns`` of ``docs`` with score and rejected.
+
+    Every text is scored once. The scores are stored with ``columns``, and
+    thresholds and results are taken from there, so no text is shuffled.
+    """
+    spark = docs.sparkSession
+    net, trained = fit(docs, labels, rows)
+    own = [F.struct(*columns).alias("row")] if columns else []
+    path = scratch_path(spark, "toxicity")
+    docs.select("doc_id", "lang", *own, score_column(net)(F.col("text")).alias("score")).write.parquet(path)
+    scored = spark.read.parquet(path)
+    thresholds = language_thresholds(score_counts(scored, labels, trained)) if net else {None: PREDICTED_FROM}
     common = F.lit(thresholds.pop(None))
-    own = F.create_map(*(F.lit(x) for pair in thresholds.items() for x in pair))
-    limit = F.coalesce(F.try_element_at(own, F.col("lang")), common) if thresholds else common
-    return score_column(net)(F.col("text")), limit
+    by_lang = F.create_map(*(F.lit(x) for pair in thresholds.items() for x in pair))
+    limit = F.coalesce(F.try_element_at(by_lang, F.col("lang")), common) if thresholds else common
+    kept = [F.col(f"row.{c}").alias(c) for c in columns if c not in ("score", "rejected")]
+    return scored.select(*kept, "score", (F.col("score") >= limit).alias("rejected"))
 
 
 def add_toxicity(docs: DataFrame, labels: DataFrame, rows: int = SAMPLE_ROWS) -> DataFrame:
@@ -300,23 +316,25 @@ def add_toxicity(docs: DataFrame, labels: DataFrame, rows: int = SAMPLE_ROWS) ->
 
     Only the text decides the score. ``rejected`` compares it with the
     threshold of the row's lang, or the common one for a NULL or rare lang.
+    The network is trained on at most ``rows`` texts of each label, none longer
+    than ``SAMPLE_CHARS``; texts of any length are scored whole.
     NULL and empty texts get the score of no words; repeated rows score alike.
     Columns named score or rejected are replaced; without labels of both kinds
     every score is zero and nothing is rejected.
     """
-    score, limit = _score_and_threshold(docs, labels, rows)
-    return docs.withColumn("score", score).withColumn("rejected", F.col("score") >= limit)
+    return _scored(docs, labels, rows, docs.columns)
 
 
 def drop_toxic(docs: DataFrame, labels: DataFrame, rows: int = SAMPLE_ROWS) -> DataFrame:
     """The rows of ``docs`` that ``add_toxicity`` does not reject, with their own columns."""
-    score, limit = _score_and_threshold(docs, labels, rows)
-    return docs.where(score < limit)
+    renamed = docs.withColumnsRenamed({c: f"own_{c}" for c in ("score", "rejected") if c in docs.columns})
+    kept = _scored(renamed, labels, rows, renamed.columns).where(~F.col("rejected")).drop("score", "rejected")
+    return kept.toDF(*docs.columns)
 
 
 def documents_toxicity(spark: SparkSession, root: str) -> DataFrame:
     """Toxicity score of every document, and whether its label was held out of training."""
     docs, labels = (spark.read.parquet(table_path(root, t)) for t in ("documents", "labels"))
-    return add_toxicity(docs, labels).select(
+    return _scored(docs, labels, SAMPLE_ROWS, ["doc_id"]).select(
         "doc_id", held_out(F.col("doc_id")).alias("held_out"), "score",
         (F.col("score") >= PREDICTED_FROM).cast("int").alias("predicted"), "rejected")
