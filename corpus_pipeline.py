@@ -36,7 +36,8 @@ def secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def packing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Tokenize the texts and pack them into sequences of 1024 tokens, one row per piece."""
-    return pack(docs, tokenizer_definition())
+    # Python workers still hold memory of the stages before, so this one remembers less than packing by itself does.
+    return pack(docs, tokenizer_definition(), remembered=250_000)
 
 
 STAGES = [("toxicity", toxicity), ("near_duplicates", near_duplicates), ("secrets", secrets), ("packing", packing)]
