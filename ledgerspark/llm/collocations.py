@@ -221,16 +221,28 @@ def frequent_phrases(index: DataFrame, least: int = LEAST_COUNT) -> tuple[DataFr
     for length in range(1, LONGEST + 1):
         bitmaps.append(_bitmap(index, length, bitmaps, least))
     known = spark.sparkContext.broadcast(bitmaps)
+    key = [f"w{k}" for k in range(LONGEST)]
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        # A task's shards are added up first: a frequent phrase is in most of them.
+        held: dict[int, list[pd.DataFrame]] = {n: [] for n in range(2, LONGEST + 1)}
+
+        def added_up() -> Iterator[pd.DataFrame]:
+            for n, frames in held.items():
+                if frames:
+                    rows = pd.concat(frames).groupby(["lang", *key[:n]], as_index=False, sort=False)["f"].sum()
+                    yield rows.assign(**dict.fromkeys(key[n:]))
+                    frames.clear()
+
         for batch in batches:
             for lang, hashes, before in zip(batch["lang"], batch["hashes"], batch["before"], strict=True):
                 for found, counts in _phrases(hashes, before, LONGEST, known.value):
                     if len(found) > 1 and len(counts):
-                        missing = [None] * (LONGEST - len(found))
-                        yield pd.DataFrame({"lang": lang, **{f"w{k}": w for k, w in enumerate([*found, *missing])}, "f": counts})
+                        held[len(found)].append(pd.DataFrame({"lang": lang, **dict(zip(key, found)), "f": counts}))
+                if sum(len(f) for frames in held.values() for f in frames) >= MARKS_AT_ONCE // 3:
+                    yield from added_up()
+        yield from added_up()
 
-    key = [f"w{k}" for k in range(LONGEST)]
     (index.select("lang", "hashes", "before").mapInPandas(count, f"lang string, {', '.join(f'{k} long' for k in key)}, f long")
      .groupBy("lang", *key).agg(F.sum("f").alias("f")).where(F.col("f") >= least)
      .select("lang", F.array_compact(F.array(*key)).alias("words"), "f")
