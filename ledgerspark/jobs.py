@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerspark.plans import (approx, banking, claim_history, claims, fraud, insights, outliers,
-                               profile, quality, reconciliation, setup, snapshots, transfers)
+                               profile, quality, reconciliation, setup, snapshots, tracing, transfers)
 from ledgerspark.plans.ledger import first_deliveries
 from ledgerspark.session import scratch_path
 from ledgerspark.sources.schemas import RAW_SCHEMAS
@@ -433,3 +433,14 @@ def transfer_reach_estimate_job(spark: SparkSession, root: str) -> DataFrame:
 def claim_payment_lag_job(spark: SparkSession, root: str) -> DataFrame:
     """Days from claim to first payment, to watch the desk's turnaround."""
     return claim_history.claim_payment_lag(scan(spark, root, "payments"), scan(spark, root, "claims"))
+
+
+def claim_decision_review_job(spark: SparkSession, root: str) -> DataFrame:
+    """Each decision of the claims desk against the rules as of that day, to find money wrongly paid or withheld."""
+    return claim_history.claim_decision_review(scan(spark, root, "claims"), scan(spark, root, "policies"),
+                                               scan(spark, root, "payments"))
+
+
+def deposit_tracing_job(spark: SparkSession, root: str) -> DataFrame:
+    """Which deposit paid for which withdrawal, to find accounts that only pass money through."""
+    return tracing.deposit_tracing(_ledger(spark, root))

@@ -8,6 +8,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerspark.functions.rules import AS_OF, money, trimmed_lower
+from ledgerspark.operators.skew import attach_by_key
+from ledgerspark.plans.claims import REJECTED, decide, single_claims
 
 
 def double_payments(payments: DataFrame) -> DataFrame:
@@ -173,3 +175,39 @@ def claim_reserves(claims: DataFrame, payments: DataFrame, as_of: dt.date = AS_O
     return triangle.crossJoin(F.broadcast(ladder)).withColumn("ultimate", paid.cast("double") * growth).select(
         "claim_month", F.col("claims").cast("bigint").alias("claims"), money(paid).alias("paid"), "ultimate",
         F.round(F.col("ultimate") - paid.cast("double"), 2).alias("reserve"))
+
+
+def claims_in_year_before(claims: DataFrame, days: DataFrame) -> DataFrame:
+    """``days`` (customer_id, day; distinct) with the customer's claims rows filed from one year before the day up to it."""
+    filed = (claims.where(F.col("customer_id").isNotNull() & F.col("claim_date").isNotNull())
+             .groupBy("customer_id", F.col("claim_date").alias("day")).agg(F.count(F.lit(1)).alias("filed")))
+    # A customer has at most one row per calendar day here, however many claims it filed.
+    both = days.withColumn("asked", F.lit(True)).join(filed, ["customer_id", "day"], "full")
+    year = "sum(filed) OVER (PARTITION BY customer_id ORDER BY day RANGE BETWEEN INTERVAL '1' YEAR PRECEDING AND CURRENT ROW)"
+    return (both.withColumn("claim_count", F.coalesce(F.expr(year), F.lit(0))).where("asked")
+            .select("customer_id", "day", "claim_count"))
+
+
+def claim_decision_review(claims: DataFrame, policies: DataFrame, payments: DataFrame) -> DataFrame:
+    """Every decision on a claim next to what the adjudication rules say as of the day it was made.
+
+    A claim id with several rows has no decision of its own and is left out.
+    ``agrees`` is false where a claim was turned down against the rules, or
+    passed against them; ``paid`` says how much money that moved.
+    """
+    outcome = trimmed_lower("status")
+    decided = (single_claims(claims)
+               .where(F.col("resolution_date").isNotNull() & outcome.isin("approved", "processed", "rejected"))
+               .withColumn("decided_on", F.to_date("resolution_date"))
+               .withColumnsRenamed({"status": "stored_status", "resolution_date": "resolved_at"}))
+    days = decided.where(F.col("customer_id").isNotNull()).select("customer_id", F.col("decided_on").alias("day")).distinct()
+    counts = claims_in_year_before(claims, days).withColumnRenamed("day", "decided_on")
+    policy = policies.select("policy_id", "insured_amount", "policy_status", F.lit(True).alias("policy_found"))
+    context = (attach_by_key(decided, counts, ["customer_id", "decided_on"], ["claim_id"]).join(policy, "policy_id", "left")
+               .withColumn("claim_count", F.coalesce("claim_count", F.lit(0))))
+    paid = payments.groupBy("claim_id").agg(F.sum("amount_payment").alias("paid"))
+    turned_down = trimmed_lower("stored_status") == REJECTED.lower()
+    return (decide(context, F.col("resolved_at"), keep=("stored_status", "decided_on")).join(paid, "claim_id", "left")
+            .select("claim_id", "decided_on", F.col("stored_status").alias("status"), F.col("status").alias("rule_status"),
+                    (turned_down == (F.col("status") == REJECTED)).alias("agrees"), F.col("claim_count").cast("bigint").alias("claim_count"),
+                    "fraud_flag", money(F.coalesce("paid", F.lit(0))).alias("paid")))
