@@ -8,7 +8,9 @@
 
     python -m ledgerspark.cli setup --data ROOT --target PATH --run-id ID
     python -m ledgerspark.cli watch-risk --data ROOT --out PATH [--every "1 minute"]
+    python -m ledgerspark.cli close-books --data ROOT --out PATH [--upto DATE]
 
+``close-books`` takes in the ledger deliveries of every day since the last close.
 ``setup`` loads all seven bank tables together. ``watch-risk`` follows the
 ledger feed and alerts on customers that become high risk; with ``--every`` it
 runs until it is stopped, and a new start goes on where the last one ended.
@@ -19,9 +21,11 @@ Submit with ``spark-submit`` on a cluster; the master comes from there.
 from __future__ import annotations
 
 import argparse
+import datetime as dt
 
 from ledgerspark import jobs
 from ledgerspark.plans import publishing
+from ledgerspark.plans.closing import close_books
 from ledgerspark.plans.setup import BANK_TABLES, set_up_bank
 from ledgerspark.session import build_session
 from ledgerspark.sources.schemas import RAW_SCHEMAS
@@ -73,6 +77,10 @@ def main(argv: list[str] | None = None) -> None:
     watch.add_argument("--data", required=True)
     watch.add_argument("--out", required=True, help="folder of alerts, state and progress, kept between starts")
     watch.add_argument("--every", help="how often to take in what has arrived; without it, once")
+    close = sub.add_parser("close-books")
+    close.add_argument("--data", required=True)
+    close.add_argument("--out", required=True, help="folder of the stored books, kept between closes")
+    close.add_argument("--upto", type=dt.date.fromisoformat, help="last day to close; without it, the last one delivered")
     args = parser.parse_args(argv)
 
     spark = build_session()
@@ -95,6 +103,8 @@ def main(argv: list[str] | None = None) -> None:
         set_up_bank(spark, {t.feed: feed(t.feed) for t in BANK_TABLES}, args.target, args.run_id)
     elif args.command == "watch-risk":
         run_monitor(spark, table_path(args.data, "ledger_entries"), args.out, args.every)
+    elif args.command == "close-books":
+        close_books(spark, feed("ledger_entries"), feed("bank_customers"), args.out, args.upto)
     elif args.command == "claims":
         run = publishing.run_unchecked_claims if args.unchecked else publishing.run_claims
         run(spark, scan(spark, args.data, "claim_requests"), scan(spark, args.data, "claims"),

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerspark.plans import (approx, banking, claim_history, claims, fraud, insights, outliers,
+from ledgerspark.plans import (approx, banking, claim_history, claims, closing, fraud, insights, outliers,
                                profile, quality, reconciliation, setup, snapshots, tracing, transfers)
 from ledgerspark.plans.ledger import first_deliveries
 from ledgerspark.session import scratch_path
@@ -444,3 +444,9 @@ def claim_decision_review_job(spark: SparkSession, root: str) -> DataFrame:
 def deposit_tracing_job(spark: SparkSession, root: str) -> DataFrame:
     """Which deposit paid for which withdrawal, to find accounts that only pass money through."""
     return tracing.deposit_tracing(_ledger(spark, root))
+
+
+def nightly_close_job(spark: SparkSession, root: str) -> DataFrame:
+    """Customers whose value tier or suspicious days changed, per nightly close of the books."""
+    books = closing.close_books(spark, scan(spark, root, "ledger_entries"), _customers(spark, root), scratch_path(spark, "books"))
+    return books.read(books.changes)

@@ -9,6 +9,7 @@ then per customer.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Collection
 from decimal import Decimal
 
 from pyspark.sql import DataFrame
@@ -20,8 +21,8 @@ from ledgerspark.operators.prefix import running_total, time_blocks
 from ledgerspark.plans.ledger import customer_rows
 
 
-def customer_days(ledger: DataFrame, period_start: dt.date | None = None) -> DataFrame:
-    """Per (customer, day), NULL day included: deposits, withdrawals, balance and rows.
+def customer_days(ledger: DataFrame, period_start: dt.date | None = None, by: Collection[str] = ()) -> DataFrame:
+    """Per (customer, day, ``by``), NULL day included: deposits, withdrawals, balance and rows.
 
     ``deposits``/``withdrawals`` are NULL when the day has no such amount.
     ``period_deposits``/``period_withdrawals`` sum the day's rows on or after
@@ -33,7 +34,7 @@ def customer_days(ledger: DataFrame, period_start: dt.date | None = None) -> Dat
         in_period = F.col("day").isNotNull()
     else:
         in_period = F.col("day") >= F.lit(period_start)
-    return (customer_rows(ledger).groupBy("customer_id", "day").agg(
+    return (customer_rows(ledger).groupBy("customer_id", "day", *by).agg(
         F.sum(F.when(in_period, F.when(F.col("is_deposit"), amount).otherwise(F.lit(0))))
          .alias("period_deposits"),
         F.sum(F.when(in_period, F.when(F.col("is_withdrawal"), amount).otherwise(F.lit(0))))

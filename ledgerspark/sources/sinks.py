@@ -53,18 +53,20 @@ def _complete(spark: SparkSession, folder: str) -> int | None:
     return None
 
 
-def _read(spark: SparkSession, paths: list[str], schema: T.StructType) -> DataFrame:
+def _read(spark: SparkSession, paths: list[str], schema: T.StructType, base: str | None = None) -> DataFrame:
     if not paths:
         return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(*paths)
+    reader = spark.read.schema(schema)
+    return reader.option("basePath", base).parquet(*paths).select(*schema.fieldNames()) if base else reader.parquet(*paths)
 
 
 class RunTable:
-    """An append-only table whose unit of writing is a run."""
+    """An append-only table whose unit of writing is a run; ``partition`` names columns to store in folders."""
 
-    def __init__(self, path: str, schema: T.StructType):
+    def __init__(self, path: str, schema: T.StructType, partition: tuple[str, ...] = ()):
         self.path = path.rstrip("/")
         self.schema = schema
+        self.partition = partition
 
     def _runs(self, spark: SparkSession) -> dict[str, str]:
         """Run id -> folder of its first completed attempt."""
@@ -91,7 +93,7 @@ class RunTable:
         """Rows of every completed run, optionally leaving one run out or taking ``only`` some."""
         runs = self._runs(spark)
         return _read(spark, [p for r, p in sorted(runs.items()) if r != exclude_run and (only is None or r in only)],
-                     self.schema)
+                     self.schema, self.path if self.partition else None)
 
     def write(self, rows: DataFrame, run_id: str) -> bool:
         """Write ``rows`` as run ``run_id`` unless that run already completed.
@@ -102,7 +104,11 @@ class RunTable:
         if self.has_run(spark, run_id):
             return False
         folder = f"{self.path}/run={run_id}/attempt={uuid.uuid4().hex}"
-        rows.select(*self.schema.fieldNames()).write.mode("errorifexists").parquet(folder)
+        rows = rows.select(*self.schema.fieldNames())
+        if self.partition:
+            # A folder's rows come together first, so that it gets few files.
+            rows = rows.repartition(*self.partition)
+        rows.write.mode("errorifexists").parquet(folder, partitionBy=list(self.partition) or None)
         return True
 
 
