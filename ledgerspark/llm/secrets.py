@@ -7,10 +7,13 @@ smallest alphabet that holds it: chi-squared uniformity of its characters, a
 runs test and lag-one serial correlation, joined by Fisher's method into the
 probability that a truly random string is at least as regular.
 
-How high that score must be is decided for each length by counting decoys:
-strings of the same length glued together from the prose beside each token.
-The bound is the lowest score at which decoys make up at most
-``FALSE_SHARE`` of what is reported, over the whole corpus.
+A token that passes is weighed against prose of its own length: how likely is it
+if each character follows the one before as in the rest of the corpus, and how
+likely if drawn from its alphabet? Prose reaches a ratio of r at most once
+in r tokens, so 1/r bounds the chance of a false report. It falls with every
+further random character, and Benjamini and Hochberg's rule over the tokens of
+the whole corpus keeps the expected share of false reports below
+``FALSE_SHARE``. A single key can be found that way, whatever else there is.
 """
 
 from __future__ import annotations
@@ -24,7 +27,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerspark.sources.tables import table_path
@@ -37,7 +40,6 @@ MIN_VALUE = 12
 
 MIN_TOKEN = 20
 TOKEN = re.compile(rf"[A-Za-z0-9+/_=-]{{{MIN_TOKEN},}}")
-NOT_LETTER = re.compile(r"[^A-Za-z]+")
 
 # Alphabets of common encodings, smallest first.
 DIGITS, LOWER, UPPER = "0123456789", "abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
@@ -45,10 +47,16 @@ ALPHABETS = (DIGITS, DIGITS + "abcdef", DIGITS + "ABCDEF", LOWER, UPPER, UPPER +
              DIGITS + UPPER, DIGITS + UPPER + LOWER, UPPER + LOWER + DIGITS + "+/_=-")
 PLACES = tuple({c: i for i, c in enumerate(a)} for a in ALPHABETS)
 
-# Lower ends of the length classes that get a bound of their own.
-LENGTH_CLASSES = (20, 24, 28, 32, 40, 48, 64, 96)
-SCORE_STEPS = 200
+# ASCII characters and one sign for all others.
+OTHER, SIGNS = 128, 129
+PRIOR_PAIRS = 20
+# Characters of a long text that are counted at once.
+STRETCH = 1 << 16
+# Random strings score below this once in a thousand times.
+MIN_RANDOMNESS = 0.001
 FALSE_SHARE = 0.05
+# Evidence is counted in tenths of a power of ten, up to 10 ** 60.
+STEPS_PER_TEN, LAST_STEP = 10, 600
 REPLACEMENT = "[secret]"
 
 
@@ -72,8 +80,7 @@ def _chi_squared_tail(x: float, freedom: int) -> float:
 
 def randomness(token: str) -> float:
     """Probability that a random string of the token's alphabet and length looks at least as regular."""
-    letters = set(token)
-    place = next((p for p in PLACES if letters <= p.keys()), PLACES[-1])
+    place = _alphabet_place(token)
     codes = np.array([place[c] for c in token], float)
     n, size = len(codes), len(place)
     counts = np.bincount(codes.astype(int), minlength=size)
@@ -95,53 +102,91 @@ def randomness(token: str) -> float:
     return math.exp(-half) * (1 + half + half * half / 2)
 
 
-def length_class(length: int) -> int:
-    return int(np.searchsorted(LENGTH_CLASSES, length, "right")) - 1
+def _alphabet_place(token: str) -> dict[str, int]:
+    letters = set(token)
+    return next((p for p in PLACES if letters <= p.keys()), PLACES[-1])
+
+
+class Prose:
+    """How characters follow each other outside of tokens, from counts of pairs of codes (see ``_codes``)."""
+
+    def __init__(self, pairs: np.ndarray):
+        single = pairs.sum(axis=0) + 0.5
+        single /= single.sum()
+        # Rare first characters lean on how common the second one is by itself.
+        follows = (pairs + PRIOR_PAIRS * single) / (pairs.sum(axis=1, keepdims=True) + PRIOR_PAIRS)
+        self.single, self.follows = np.log10(single), np.log10(follows)
+
+    def evidence(self, token: str) -> float:
+        """Power of ten by which a random string is the likelier source of the token than prose."""
+        codes = _codes(token)
+        prose = self.single[codes[0]] + self.follows[codes[:-1], codes[1:]].sum()
+        return -len(token) * math.log10(len(_alphabet_place(token))) - math.log10(len(ALPHABETS)) - float(prose)
+
+
+class Judge(NamedTuple):
+    """What decides on a token: the corpus's prose, and the least evidence to report (None: report nothing)."""
+
+    prose: Prose
+    least: float | None
 
+    def reports(self, token: str) -> bool:
+        return self.least is not None and self.prose.evidence(token) >= self.least and randomness(token) >= MIN_RANDOMNESS
+
+
+def _codes(text: str) -> np.ndarray:
+    """ASCII characters by themselves, all others as one."""
+    return np.minimum(np.frombuffer(text.encode("utf-32-le", "surrogatepass"), np.uint32), OTHER).astype(np.int64)
+
+
+def prose_pairs(docs: DataFrame) -> np.ndarray:
+    """Counts of neighbouring characters over all texts, tokens left out."""
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        counts = np.zeros(SIGNS * SIGNS, np.int64)
+        for batch in batches:
+            for text in batch["text"]:
+                rest = TOKEN.sub(" ", text)
+                for k in range(0, len(rest), STRETCH):
+                    codes = _codes(rest[k:k + STRETCH + 1])
+                    counts += np.bincount(codes[:-1] * SIGNS + codes[1:], minlength=SIGNS * SIGNS)
+        at = np.nonzero(counts)[0]
+        yield pd.DataFrame({"pair": at, "n": counts[at]})
 
-def decoy(text: str, start: int, end: int) -> str | None:
-    """A string as long as text[start:end], glued from the letters after it, or else before it."""
-    length = end - start
-    after = NOT_LETTER.sub("", text[end:end + 3 * length])
-    if len(after) >= length:
-        return after[:length]
-    before = NOT_LETTER.sub("", text[max(0, start - 3 * length):start])
-    return before[-length:] if len(before) >= length else None
+    counted = docs.select(F.coalesce("text", F.lit("")).alias("text")).mapInPandas(run, "pair long, n long")
+    pairs = np.zeros(SIGNS * SIGNS)
+    # At most one row per pair of ASCII characters.
+    for r in counted.groupBy("pair").agg(F.sum("n").alias("n")).collect():
+        pairs[r.pair] = r.n
+    return pairs.reshape(SIGNS, SIGNS)
 
 
-def token_scores(docs: DataFrame) -> DataFrame:
-    """(length_class, step, tokens, decoys) over all texts: how many reach each step of the score."""
+def judge_for(docs: DataFrame, false_share: float = FALSE_SHARE) -> Judge:
+    """The prose of ``docs`` and the least evidence at which at most ``false_share`` of the reports are false."""
+    prose = Prose(prose_pairs(docs))
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counts = np.zeros((len(LENGTH_CLASSES), SCORE_STEPS, 2), np.int64)
+        counts = np.zeros(LAST_STEP + 1, np.int64)
         for batch in batches:
             for text in batch["text"]:
                 for m in TOKEN.finditer(text):
-                    row = counts[length_class(len(m[0]))]
-                    other = decoy(text, *m.span())
-                    row[min(int(randomness(m[0]) * SCORE_STEPS), SCORE_STEPS - 1), 0] += 1
-                    if other:
-                        row[min(int(randomness(other) * SCORE_STEPS), SCORE_STEPS - 1), 1] += 1
-        at = np.nonzero(counts.sum(axis=2))
-        yield pd.DataFrame({"length_class": at[0], "step": at[1], "tokens": counts[at][:, 0], "decoys": counts[at][:, 1]})
-
-    texts = docs.select(F.coalesce("text", F.lit("")).alias("text"))
-    return (texts.mapInPandas(run, "length_class int, step int, tokens long, decoys long")
-            .groupBy("length_class", "step").agg(F.sum("tokens").alias("tokens"), F.sum("decoys").alias("decoys")))
-
-
-def score_bounds(docs: DataFrame, false_share: float = FALSE_SHARE) -> dict[int, float]:
-    """Lowest reportable score per length class; a class whose decoys never get rare enough has none."""
-    above = Window.partitionBy("length_class").orderBy(F.desc("step"))
-    reached = token_scores(docs).select("length_class", "step", F.sum("tokens").over(above).alias("tokens"),
-                                        F.sum("decoys").over(above).alias("decoys"))
-    good = reached.where((F.col("decoys") + 1) <= F.col("tokens") * false_share)
-    # At most one row per length class.
-    return {r.length_class: r.step / SCORE_STEPS
-            for r in good.groupBy("length_class").agg(F.min("step").alias("step")).collect()}
-
-
-def find_spans(text: str, bounds: dict[int, float]) -> list[Span]:
+                    evidence = prose.evidence(m[0])
+                    passes = evidence > 0 and randomness(m[0]) >= MIN_RANDOMNESS
+                    counts[min(int(evidence * STEPS_PER_TEN), LAST_STEP) if passes else 0] += 1
+        at = np.nonzero(counts)[0]
+        yield pd.DataFrame({"step": at, "n": counts[at]})
+
+    counted = docs.select(F.coalesce("text", F.lit("")).alias("text")).mapInPandas(run, "step long, n long")
+    tokens = np.zeros(LAST_STEP + 1)
+    for r in counted.groupBy("step").agg(F.sum("n").alias("n")).collect():
+        tokens[r.step] = r.n
+    reached = tokens[::-1].cumsum()[::-1]
+    steps = np.arange(LAST_STEP + 1)
+    good = (steps > 0) & (reached > 0) & (tokens.sum() * 10.0 ** (-steps / STEPS_PER_TEN) <= false_share * reached)
+    return Judge(prose, float(steps[good].min()) / STEPS_PER_TEN if good.any() else None)
+
+
+def find_spans(text: str, judge: Judge) -> list[Span]:
     """All secrets of one text in order; a random-looking token counts only where no pattern matched."""
     spans = [Span(m.start(), 0, m.end()) for m in ASSIGN.finditer(text) if len(m[2]) >= MIN_VALUE]
     spans += [Span(m.start(), 1, m.end()) for m in ACCESS.finditer(text)]
@@ -149,10 +194,9 @@ def find_spans(text: str, bounds: dict[int, float]) -> list[Span]:
     spans.sort()
     starts, reached = [s.start for s in spans], [0, *accumulate((s.end for s in spans), max)]
     for m in TOKEN.finditer(text):
-        bound = bounds.get(length_class(len(m[0])))
         # The patterns' matches that start before the token's end all end before its start.
         apart = reached[bisect_left(starts, m.end())] <= m.start()
-        if bound is not None and apart and randomness(m[0]) >= bound:
+        if apart and judge.reports(m[0]):
             spans.append(Span(m.start(), 3, m.end()))
     return sorted(spans)
 
@@ -163,11 +207,11 @@ def scan_secrets(docs: DataFrame, false_share: float = FALSE_SHARE) -> DataFrame
     ``spans`` is an array of (start, kind, end), ordered. NULL and empty texts
     have none; repeated rows are scanned each; other columns are ignored.
     """
-    bounds = score_bounds(docs, false_share)
+    judge = judge_for(docs, false_share)
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            spans = [[{"start": s.start, "kind": KINDS[s.kind], "end": s.end} for s in find_spans(t, bounds)]
+            spans = [[{"start": s.start, "kind": KINDS[s.kind], "end": s.end} for s in find_spans(t, judge)]
                      for t in batch["text"]]
             yield pd.DataFrame({"doc_id": batch["doc_id"], "spans": spans})
 
@@ -175,11 +219,11 @@ def scan_secrets(docs: DataFrame, false_share: float = FALSE_SHARE) -> DataFrame
     return rows.mapInPandas(run, "doc_id long, spans array<struct<start:long,kind:string,end:long>>")
 
 
-def _without(text: str | None, bounds: dict[int, float]) -> str | None:
+def _without(text: str | None, judge: Judge) -> str | None:
     if not text:
         return text
     parts, at = [], 0
-    for span in find_spans(text, bounds):
+    for span in find_spans(text, judge):
         if span.start >= at:
             parts += [text[at:span.start], REPLACEMENT]
         at = max(at, span.end)
@@ -188,11 +232,11 @@ def _without(text: str | None, bounds: dict[int, float]) -> str | None:
 
 def redact_secrets(docs: DataFrame, false_share: float = FALSE_SHARE) -> DataFrame:
     """``docs`` with every secret in ``text`` replaced by a mark; rows and other columns stay as they are."""
-    bounds = score_bounds(docs, false_share)
+    judge = judge_for(docs, false_share)
 
     def run(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         for texts in batches:
-            yield texts.map(lambda t: _without(t, bounds))
+            yield texts.map(lambda t: _without(t, judge))
 
     return docs.withColumn("text", F.pandas_udf(run, "string")("text"))
 
