@@ -7,6 +7,8 @@ letters of the same script, punctuation and case stay, and a first name
 becomes another of the same gender and script. All mentions of an entity get
 the same surrogate. An entity whose surrogate is already taken, or occurs in
 the corpus as a real entity, draws again, so distinct entities stay distinct.
+Where short entities run out of surrogates of their own length, later draws are
+longer, so that every entity gets one.
 """
 
 from __future__ import annotations
@@ -31,21 +33,26 @@ VOWELS = {"Latin": "aeiou", "Cyrillic": "аеиоу"}
 CONSONANTS = {"Latin": "bcdfghklmnprstvz", "Cyrillic": "бвгдзклмнпрст"}
 
 EMAIL = r"(?<![\p{L}\p{N}._%+-])[\p{L}\p{N}._%+-]++@[\p{L}\p{N}-]+(?:\.[\p{L}\p{N}-]+)+"
-PHONE = r"\+\d{1,3}[ -]?\(?\d{2,4}\)?[ -]?\d{3,4}[ -]?\d{3,4}(?!\d)"
+# International numbers, also in pairs of digits, and national ones with the area code in brackets.
+PHONE = (r"\+\d{1,3}[ -]?\(?\d{2,4}\)?[ -]?\d{3,4}[ -]?\d{3,4}(?!\d)|\+\d{1,3} \d(?: \d\d){4}(?!\d)"
+         r"|(?<![\p{L}\d])\(\d{2,5}\) ?\d{3,4}[ -]?\d{3,5}(?!\d)")
 ADDRESS = r"(?<![\d.])(?:\d{1,3}\.){3}\d{1,3}(?!\.?\d)"
-CARD = r"(?<![\p{L}\d])\d{4}(?:[ -]?\d{4}){3}(?![\p{L}\d])"
+CARD = r"(?<![\p{L}\d])(?:\d{4}(?:[ -]?\d{4}){3}|3[47]\d\d[ -]?\d{6}[ -]?\d{5})(?![\p{L}\d])"
 NAME = rf"(?<!\p{{L}})(?:{'|'.join(n for names in FIRST_NAMES.values() for n in names)}) \p{{Lu}}\p{{Ll}}+"
 ENTITY = "|".join((EMAIL, PHONE, ADDRESS, CARD, NAME))
+SEPARATED = r"^[+(\d][\d ()-]+$"
+# Draws of an entity's own length before longer ones.
+SHORT_DRAWS = 3
 
 
 def kind_of(entity: Column) -> Column:
-    return (F.when(entity.contains("@"), "email").when(entity.startswith("+"), "phone")
+    return (F.when(entity.contains("@"), "email").when(entity.rlike(r"^[+(]"), "phone")
             .when(entity.rlike(r"^\d+\."), "address").when(entity.rlike(r"^\d"), "card").otherwise("name"))
 
 
 def canonical(entity: Column) -> Column:
     """One spelling for all mentions: lower case, and numbers without separators."""
-    return F.when(entity.rlike(r"^[+\d][\d ()-]+$"), F.regexp_replace(entity, "[ ()-]", "")).otherwise(F.lower(entity))
+    return F.when(entity.rlike(SEPARATED), F.regexp_replace(entity, "[ ()-]", "")).otherwise(F.lower(entity))
 
 
 def _pick(letters: str, number: Column) -> Column:
@@ -68,14 +75,35 @@ def _letters(seed: Column, text: Column, keep_from: Column, keep_to: Column) ->
     return F.array_join(F.transform(F.sequence(F.lit(1), F.length(text)), drawn), "")
 
 
+def _with_check_digit(card: Column) -> Column:
+    """``card`` with its last digit set so that the card check (Luhn) holds."""
+    body = F.substring(card, F.lit(1), F.length(card) - 1)
+
+    def value(digit: Column, i: Column) -> Column:
+        # Every second digit counts twice, the one beside the check digit first; of two-digit results the digits are added.
+        n = digit.cast("int")
+        return F.when((F.length(card) - i) % 2 == 0, n * 2 - F.when(n > 4, 9).otherwise(0)).otherwise(n)
+
+    digits = F.regexp_extract_all(body, F.lit(r"\d"), F.lit(0))
+    total = F.aggregate(F.transform(digits, value), F.lit(0), lambda a, b: a + b)
+    return F.concat(body, F.pmod(-total, F.lit(10)).cast("string"))
+
+
 def draw(entity: Column, kind: Column, key: str, attempt: int) -> Column:
     """The surrogate of a canonical entity at the given attempt."""
+    surplus = max(0, attempt + 1 - SHORT_DRAWS)
+    entity = (F.when(kind == "email", F.concat(F.lit("a" * surplus), entity))
+              .when(kind == "phone", F.concat(entity, F.lit("0" * surplus)))
+              .when(kind == "name", F.concat(entity, F.repeat(F.right(entity, F.lit(1)), F.lit(surplus)))).otherwise(entity))
     seed = F.sha2(F.concat_ws("|", F.lit(key), kind, entity, F.lit(str(attempt))), 256)
     end = F.length(entity)
     domain = F.length(F.regexp_extract(entity, r"\.[^.]+$", 0))
     # An octet of three digits starts with 1, one of two digits not with 0, so that the address stays valid.
     address = F.regexp_replace(F.regexp_replace(_letters(seed, entity, F.lit(1), end), r"\b\d(\d\d)\b", "1$1"),
                                r"\b0(\d)\b", "1$1")
+    if surplus:
+        # Few addresses have as few digits as 1.2.3.4; later draws are from all of them.
+        address = F.concat_ws(".", *[F.pmod(F.xxhash64(seed, F.lit(i)), F.lit(254)) + 1 for i in range(4)])
     first, last = F.split_part(entity, F.lit(" "), F.lit(1)), F.split_part(entity, F.lit(" "), F.lit(2))
     other = None
     for names in FIRST_NAMES.values():
@@ -84,13 +112,13 @@ def draw(entity: Column, kind: Column, key: str, attempt: int) -> Column:
         other = F.when(first.isin(known), choice) if other is None else other.when(first.isin(known), choice)
     return (F.when(kind == "email", _letters(seed, entity, F.lit(1), end - domain))
             .when(kind == "phone", _letters(seed, entity, F.lit(3), end)).when(kind == "address", address)
-            .when(kind == "card", _letters(seed, entity, F.lit(1), end))
+            .when(kind == "card", _with_check_digit(_letters(seed, entity, F.lit(1), end)))
             .otherwise(F.concat_ws(" ", other, _letters(seed, last, F.lit(1), F.length(last)))))
 
 
 def fit(mention: Column, surrogate: Column) -> Column:
     """``surrogate`` with the separators and the case of one mention."""
-    separated = mention.rlike(r"^[+\d][\d ()-]+$")
+    separated = mention.rlike(SEPARATED)
 
     def place(i: Column) -> Column:
         old = F.substring(mention, i, F.lit(1))
@@ -98,8 +126,9 @@ def fit(mention: Column, surrogate: Column) -> Column:
         new = F.substring(surrogate, at, F.lit(1))
         return F.when(separated & old.rlike("[ ()-]"), old).when(old.rlike(r"\p{Lu}"), F.upper(new)).otherwise(new)
 
+    surplus = F.substring(surrogate, F.length(canonical(mention)) + 1, F.length(surrogate))
     return (F.when(kind_of(mention) == "name", F.initcap(surrogate))
-            .otherwise(F.array_join(F.transform(F.sequence(F.lit(1), F.length(mention)), place), "")))
+            .otherwise(F.concat(F.array_join(F.transform(F.sequence(F.lit(1), F.length(mention)), place), ""), surplus)))
 
 
 def surrogate_table(entities: DataFrame, key: str) -> DataFrame:
