@@ -5,6 +5,10 @@ A passage matches a template when the Dice coefficient of their word bigrams,
 passage's length by the template's, so only templates whose bigrams occur
 densely enough within that length are compared at all. The passages of a text
 are all runs of words that start and end with a bigram of the template.
+
+Notices of different licences, or of two versions of one, differ in few words.
+A passage therefore also has to hold the words that name the licence and its
+version, as far as the template has any.
 """
 
 from __future__ import annotations
@@ -61,12 +65,25 @@ TEXTS = {
         software distributed under the License is distributed on an "AS IS" BASIS, WITHOUT WARRANTIES OR CONDITIONS
         OF ANY KIND, either express or implied. See the License for the specific language governing permissions and
         limitations under the License.""",
-    "GPL-3.0": """This program is free software: you can redistribute it and/or modify it under the terms of the GNU
-        General Public License as published by the Free Software Foundation, either version 3 of the License, or
-        (at your option) any later version.""",
     "MPL-2.0": """This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the
         MPL was not distributed with this file, You can obtain one at http://mozilla.org/MPL/2.0/.""",
 }
+# What names the licence in these texts; those without a name are known by their wording alone.
+NAMES_IN_TEXTS = {"Apache-2.0": ["Apache License, Version 2.0"], "MPL-2.0": ["Mozilla Public License, v. 2.0"]}
+# The header that the GNU licences recommend, and what each of them puts into it.
+GNU_HEADER = """This program is free software: you can redistribute it and/or modify it under the terms of the {} as published
+    by the Free Software Foundation, either {} of the License, or (at your option) any later version."""
+GNU_NAMES = {
+    "GPL-2.0": ["GNU General Public License", "version 2"], "GPL-3.0": ["GNU General Public License", "version 3"],
+    "LGPL-2.1": ["GNU Lesser General Public License", "version 2.1"], "LGPL-3.0": ["GNU Lesser General Public License", "version 3"],
+    "AGPL-3.0": ["GNU Affero General Public License", "version 3"],
+}
+
+
+class Template(NamedTuple):
+    license: str
+    bigrams: frozenset[tuple[str, str]]
+    names: list[list[str]]  # runs of words that a passage must hold
 
 
 class Match(NamedTuple):
@@ -80,10 +97,23 @@ def words_of(text: str) -> list[str]:
     return list(map(str.lower, WORD.findall(text)))
 
 
-def templates() -> list[tuple[str, frozenset[tuple[str, str]]]]:
-    """(SPDX identifier, word bigrams) of every notice and text."""
-    notices = [(spdx, notice.format(name)) for spdx, names in NAMES.items() for name in names for notice in NOTICES]
-    return [(spdx, frozenset(zip(w, w[1:]))) for spdx, text in [*notices, *TEXTS.items()] for w in [words_of(text)]]
+def templates() -> list[Template]:
+    """Every notice, header and text."""
+    known = [(spdx, notice.format(name), [name.removeprefix("the ")]) for spdx, names in NAMES.items() for name in names for notice in NOTICES]
+    known += [(spdx, GNU_HEADER.format(*names), names) for spdx, names in GNU_NAMES.items()]
+    known += [(spdx, text, NAMES_IN_TEXTS.get(spdx, [])) for spdx, text in TEXTS.items()]
+    return [Template(spdx, frozenset(zip(w, w[1:])), [words_of(n) for n in names]) for spdx, text, names in known for w in [words_of(text)]]
+
+
+def named_upto(words: list[str], start: int, stop: int, names: list[list[str]]) -> int | None:
+    """The word by which all ``names`` have occurred in words[start:stop], or None."""
+    upto = start
+    for name in names:
+        place = next((i for i in range(start, stop - len(name) + 1) if words[i:i + len(name)] == name), None)
+        if place is None:
+            return None
+        upto = max(upto, place + len(name) - 1)
+    return upto
 
 
 class Finder:
@@ -94,8 +124,8 @@ class Finder:
         self.templates = templates()
         self.number: dict[tuple[str, str], int] = {}
         holders: dict[int, list[int]] = {}
-        for k, (_, bigrams) in enumerate(self.templates):
-            for bigram in sorted(bigrams):
+        for k, template in enumerate(self.templates):
+            for bigram in sorted(template.bigrams):
                 holders.setdefault(self.number.setdefault(bigram, len(self.number)), []).append(k)
         self.holders = [np.array(holders[i]) for i in range(len(self.number))]
 
@@ -110,7 +140,7 @@ class Finder:
         for at, bigram in hits:
             for k in self.holders[bigram]:
                 by_template.setdefault(int(k), []).append((at, bigram))
-        found = [m for k, own in by_template.items() for m in self._matches(k, own)]
+        found = [m for k, own in by_template.items() for m in self._matches(k, own, words)]
         taken, covered = [], bytearray(len(words))
         for m in sorted(found, key=lambda m: (-m.dice, m.start - m.end, m)):
             if 1 not in covered[m.start:m.end + 1]:
@@ -121,21 +151,25 @@ class Finder:
         spans = [w.span() for w in WORD.finditer(text)]
         return [m._replace(start=spans[m.start][0], end=spans[m.end][1]) for m in sorted(taken, key=lambda m: m.start)]
 
-    def _matches(self, k: int, hits: list[tuple[int, int]]) -> Iterator[Match]:
-        spdx, bigrams = self.templates[k]
+    def _matches(self, k: int, hits: list[tuple[int, int]], words: list[str]) -> Iterator[Match]:
+        spdx, bigrams, names = self.templates[k]
         size = len(bigrams)
         # 2c / (a + size) >= least with c <= a and c <= size bounds the common count c and the passage's size a.
         fewest, longest = self.least * size / (2 - self.least), (2 - self.least) / self.least * size
         places = np.array([at for at, _ in hits])
         within = np.searchsorted(places, places + longest, "left") - np.arange(len(places))
         for i in np.flatnonzero(within >= fewest):
+            start = int(places[i])
+            named = named_upto(words, start, min(len(words), start + int(longest) + 2), names)
+            if named is None:
+                continue
             seen: set[int] = set()
             best = None
             for at, bigram in hits[i:i + within[i]]:
                 seen.add(bigram)
-                dice = 2 * len(seen) / (at - places[i] + 1 + size)
-                if dice >= self.least and (best is None or dice >= best.dice):
-                    best = Match(float(dice), int(places[i]), at + 1, spdx)
+                dice = 2 * len(seen) / (at - start + 1 + size)
+                if dice >= self.least and at + 1 >= named and (best is None or dice >= best.dice):
+                    best = Match(dice, start, at + 1, spdx)
             if best:
                 yield best
 
