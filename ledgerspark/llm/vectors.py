@@ -5,7 +5,10 @@ random rotation it is cut into two halves, each half has ``WORDS`` random unit
 vectors, and a direction is one choice per half. A direction's cap holds the
 vectors whose product with it reaches ``CAP``. The structure lets a vector
 list all caps that hold it without going through all ``WORDS ** 2``
-directions, and ``CODES`` independent codes even out how many there are. Vectors that share a cap are compared
+directions, and ``CODES`` independent codes even out how many there are. With few
+components, near vectors lie further apart than such caps are wide; there caps
+are widened until a vector lies in ``CAPS_EACH`` of them on average, and the
+shortest vectors have fewer directions. Vectors that share a cap are compared
 exactly; a pair counts only in the first cap it shares.
 
 Equal vectors are one item throughout, a cap with many vectors is dealt into
@@ -30,6 +33,8 @@ from ledgerspark.sources.tables import table_path
 
 SIMILARITY = 0.93
 CODES, WORDS, CAP = 8, 128, 3.3  # CAP in standard deviations of a random product
+CAPS_EACH = 40
+SHORT, SHORT_WORDS = 10, 16  # vectors of up to SHORT components have SHORT_WORDS per half
 TILE = 1024
 PAIRS_AT_ONCE = 50_000
 
@@ -38,18 +43,33 @@ PAIRS_AT_ONCE = 50_000
 def _codes(size: int) -> list[tuple[np.ndarray, list[np.ndarray]]]:
     """A rotation and the unit vectors of both halves per code, the same on every executor."""
     rng = np.random.default_rng(size)
+    words = SHORT_WORDS if size <= SHORT else WORDS
     found = []
     for _ in range(CODES):
         rotation = np.linalg.qr(rng.normal(size=(size, size)))[0]
-        halves = [rng.normal(size=(n, WORDS)) for n in (size - size // 2, size // 2)]
+        halves = [rng.normal(size=(n, words)) for n in (size - size // 2, size // 2)]
         found.append((rotation, [h / np.maximum(np.linalg.norm(h, axis=0), 1e-12) for h in halves]))
     return found
 
 
+@cache
+def _least_product(size: int) -> float:
+    """The product with a direction from which on a vector lies in its cap, from a fixed sample of random vectors."""
+    if size < 4:
+        # A vector along one half reaches a product of 1 at most, and so few components leave many like that.
+        return 0.95
+    rotation, halves = _codes(size)[0]
+    sample = np.random.default_rng(0).normal(size=(200, size))
+    sample /= np.linalg.norm(sample, axis=1, keepdims=True)
+    first, second = (part @ words for part, words in zip(np.split(sample @ rotation, [size - size // 2], axis=1), halves, strict=True))
+    products = first[:, :, None] + second[:, None, :]
+    return min(CAP * (2 / size) ** 0.5, float(np.quantile(products, 1 - CAPS_EACH / (CODES * products[0].size))))
+
+
 def caps_of(vectors: np.ndarray) -> list[np.ndarray]:
     """For each row (of length one) the sorted numbers of the caps that hold it."""
     size = vectors.shape[1]
-    least = CAP * (2 / size) ** 0.5
+    least = _least_product(size)
     rows, caps = [], []
     for number, (rotation, halves) in enumerate(_codes(size)):
         first, second = (part @ words for part, words in

@@ -77,3 +77,17 @@ def test_near_vectors_equal_brute_force(spark):
     assert found >= 0.97 * (near.sum() - len(near))
     assert all(got[r[0]].n_links <= n - 1 for r, n in zip(usable, near.sum(axis=1)))
     assert all((got[i].n_links, got[i].component_id, got[i].kept) == (0, i, True) for i in (900, 901, 902, 903, 906))
+
+
+def test_short_vectors_are_linked_too(spark):
+    rng = np.random.default_rng(7)
+    rows = []
+    for size in (1, 2, 4, 11):
+        for c in rng.normal(size=(12, size)):
+            rows += [(len(rows) + k, (c / np.linalg.norm(c) + rng.normal(size=size) * 0.05).tolist(), 1) for k in range(3)]
+    got = {r.vec_id: r for r in near_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int")).collect()}
+    for size in (1, 2, 4, 11):
+        own = [(i, np.array(v) / np.linalg.norm(v)) for i, v, _ in rows if len(v) == size]
+        near = np.array([[float(a @ b) >= 0.93 for _, b in own] for _, a in own])
+        assert sum(got[i].n_links for i, _ in own) >= 0.97 * (near.sum() - len(own)) > 0
+        assert [got[i].component_id for i, _ in own] == [own[c][0] for c in _components(near)]
