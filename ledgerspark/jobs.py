@@ -244,7 +244,9 @@ def balance_reconciliation_job(spark: SparkSession, root: str) -> DataFrame:
 
 def balance_break_periods_job(spark: SparkSession, root: str) -> DataFrame:
     """When stored daily balances were off, by how much, for how long and whether it healed."""
-    return reconciliation.balance_break_periods(scan(spark, root, "daily_balance"), _ledger(spark, root))
+    entries = scan(spark, root, "ledger_entries").drop("location", "destination_customer")
+    balances = scan(spark, root, "daily_balance")
+    return reconciliation.balance_break_periods(balances, clean_ledger(entries), reconciliation.tasks_for(balances, entries))
 
 
 def outstanding_claims_job(spark: SparkSession, root: str) -> DataFrame:

@@ -16,6 +16,16 @@ from ledgerspark.operators.asof import latest_event
 from ledgerspark.plans.ledger import customer_rows
 
 
+# Days of customers that one task sorts; they take little room once compressed, so Spark would put too many in a task.
+DAYS_PER_TASK = 500_000
+
+
+def tasks_for(*tables: DataFrame) -> int:
+    """Into how many tasks the customers of stored ``tables`` are divided, so that none has to sort more as they grow."""
+    parallel = tables[0].sparkSession.sparkContext.defaultParallelism
+    return max(parallel, 1 + sum(t.count() for t in tables) // DAYS_PER_TASK)
+
+
 def _value() -> Column:
     """What a delivery adds to the balance; unknown amounts add nothing."""
     return F.coalesce(signed_amount(), F.lit(0)).cast("decimal(18,2)")
@@ -72,38 +82,40 @@ def balance_reconciliation(balances: DataFrame, ledger_entries: DataFrame) -> Da
         dated(F.coalesce("explaining", F.array().cast("array<bigint>"))).alias("explaining_transactions"))
 
 
-def stored_day_differences(daily_balances: DataFrame, ledger: DataFrame) -> DataFrame:
+def stored_day_differences(daily_balances: DataFrame, ledger: DataFrame, tasks: int) -> DataFrame:
     """Per customer and stored day: the stored balance less the ledger's closing balance of that day.
 
     Of several records for a day the one with the highest record_id counts;
-    incomplete records do not.
+    incomplete records do not. Customers are divided into ``tasks`` parts.
     """
     stored = (daily_balances.dropna().groupBy("customer_id", F.col("balance_date").alias("day"))
               .agg(F.max(F.struct("record_id", "balance")).alias("_newest"))
-              .select("customer_id", "day", F.col("_newest.balance").alias("stored")))
+              .select("customer_id", "day", F.col("_newest.balance").alias("stored")).repartition(tasks, "customer_id"))
     per_day = (customer_rows(ledger).where(F.col("day").isNotNull()).groupBy("customer_id", "day")
-               .agg(F.coalesce(F.sum("signed"), F.lit(0)).alias("total")))
+               .agg(F.coalesce(F.sum("signed"), F.lit(0)).alias("total")).repartition(tasks, "customer_id"))
     # A customer has at most one row per calendar day from here on.
     so_far = Window.partitionBy("customer_id").orderBy("day").rowsBetween(Window.unboundedPreceding, 0)
     closings = per_day.select("customer_id", "day", F.sum("total").over(so_far).alias("closing"))
-    found = latest_event(stored, closings, ["customer_id"], "day", ["closing"], F.trunc("day", "year"))
+    found = latest_event(stored, closings, ["customer_id"], "day", ["closing"])
     return found.select("customer_id", "day", money(F.col("stored") - F.coalesce("closing", F.lit(0))).alias("difference"))
 
 
-def balance_break_periods(daily_balances: DataFrame, ledger: DataFrame) -> DataFrame:
+def balance_break_periods(daily_balances: DataFrame, ledger: DataFrame, tasks: int) -> DataFrame:
     """Runs of successive stored days on which a customer's stored balance is off by the same amount.
 
     ``change`` is the step from the stored day before the run, and ``healed``
-    says that the stored day after it is right again.
+    says that the stored day after it is right again. ``tasks`` comes from
+    ``tasks_for`` the tables behind the arguments.
     """
     days = Window.partitionBy("customer_id").orderBy("day")
     before, after = F.lag("difference").over(days), F.lead("difference").over(days)
-    marked = (stored_day_differences(daily_balances, ledger).withColumn("before", before).withColumn("after", after)
-              .withColumn("begins", F.coalesce(F.col("difference") != F.col("before"), F.lit(True)).cast("int"))
-              .withColumn("run", F.sum("begins").over(days)))
+    marked = (stored_day_differences(daily_balances, ledger, tasks).withColumn("before", before).withColumn("after", after)
+              .withColumn("begins", F.coalesce(F.col("difference") != F.col("before"), F.lit(True)))
+              .withColumn("run", F.sum(F.col("begins").cast("int")).over(days)))
+    ends = F.col("difference") != F.col("after")
     runs = marked.where(F.col("difference") != 0).groupBy("customer_id", "run", "difference").agg(
         F.min("day").alias("first_day"), F.max("day").alias("last_day"), F.count(F.lit(1)).alias("stored_days"),
-        F.min(F.struct("day", "before"))["before"].alias("before"), F.max(F.struct("day", "after"))["after"].alias("after"))
+        F.max(F.when(F.col("begins"), F.col("before"))).alias("before"), F.max(F.when(ends, F.col("after"))).alias("after"))
     return runs.select(
         "customer_id", "first_day", "last_day", "stored_days", "difference",
         money(F.col("difference") - F.coalesce("before", F.lit(0))).alias("change"),
