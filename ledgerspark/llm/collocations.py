@@ -27,7 +27,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ledgerspark.session import scratch_path
+from ledgerspark.session import scratch_path, small_batches
 from ledgerspark.sources.tables import table_path
 
 LONGEST = 5
@@ -72,16 +72,16 @@ def extend(before: np.ndarray, longest: int) -> Iterator[tuple[np.ndarray, np.nd
     phrase's words without the last, and without the first one. ``starts`` has
     the end of the order as an additional last value.
     """
-    left = np.argsort(before, kind="stable")  # where the step to the left comes from
+    left = np.argsort(before, kind="stable").astype(np.int32)  # where the step to the left comes from
     first = before[left]
-    inside = np.zeros(len(before), np.int64)
+    inside = np.zeros(len(before), np.int32)
     for _ in range(longest):
         last = inside[left]
         new = np.ones(len(before), bool)
         new[1:] = (first[1:] != first[:-1]) | (last[1:] != last[:-1])
         starts = np.flatnonzero(new)
         yield np.append(starts, len(before)), first[starts], inside[starts], last[starts]
-        inside = np.cumsum(new) - 1
+        inside = np.cumsum(new, dtype=np.int32) - 1
 
 
 def index_shards(docs: DataFrame, shard_words: int = SHARD_WORDS) -> DataFrame:
@@ -132,15 +132,20 @@ def _phrases(hashes: bytes, before: bytes, longest: int, bitmaps: list[np.ndarra
     """
     word_hashes = np.frombuffer(hashes, np.int64)
     words: list[np.ndarray] = []
-    possible = np.ones(1, bool)
+    # Words are kept for possible phrases only: ``row`` has the place of an interval's words.
+    possible, row = np.ones(1, bool), np.zeros(1, np.int32)
     for n, (starts, first, start_part, end_part) in enumerate(extend(np.frombuffer(before, np.int32), longest)):
-        words = [word_hashes[first], *[w[end_part] for w in words]]
-        possible = (first > 0) & possible[start_part] & possible[end_part]
+        found = np.flatnonzero((first > 0) & possible[start_part] & possible[end_part])
+        rest = row[end_part[found]]
+        words = [word_hashes[first[found]], *[w[rest] for w in words]]
         if n < len(bitmaps):
             marks = _marks(words)
             bit = marks // PLACES * SLICE_BITS + marks % SLICE_BITS
-            possible &= (bitmaps[n][bit >> 3] >> (bit & 7) & 1).astype(bool)
-        yield [w[possible] for w in words], np.diff(starts)[possible]
+            passed = (bitmaps[n][bit >> 3] >> (bit & 7) & 1).astype(bool)
+            found, words = found[passed], [w[passed] for w in words]
+        possible, row = np.zeros(len(first), bool), np.zeros(len(first), np.int32)
+        possible[found], row[found] = True, np.arange(len(found))
+        yield words, starts[found + 1] - starts[found]
 
 
 def _bitmap(index: DataFrame, length: int, shorter: list[np.ndarray], least: int) -> np.ndarray:
@@ -266,7 +271,8 @@ def collocations(docs: DataFrame, top: int = TOP, least: int = LEAST_COUNT, shar
     spark = docs.sparkSession
     path, scored_path = scratch_path(spark, "collocation-index"), scratch_path(spark, "collocation-scores")
     index_shards(docs, shard_words).write.parquet(path)
-    totals, words, phrases = frequent_phrases(spark.read.parquet(path), least)
+    with small_batches(spark):
+        totals, words, phrases = frequent_phrases(spark.read.parquet(path), least)
 
     cut = (phrases.where("length > 1").select("lang", "words", "length", F.col("f").alias("a"),
                                               F.explode(F.expr("sequence(1, length - 1)")).alias("k"))

@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerspark.llm.linking import expand_ranges
-from ledgerspark.session import scratch_path
+from ledgerspark.session import scratch_path, small_batches
 from ledgerspark.sources.tables import table_path
 
 K1, B = 1.2, 0.75
@@ -275,7 +275,8 @@ def search(docs: DataFrame, queries: DataFrame, k: int = 10) -> DataFrame:
                                 "doc_id": np.concatenate([f[0] for f in found]),
                                 "score": np.concatenate([f[1] for f in found])})
 
-        index.mapInPandas(run, result).write.mode("append").parquet(found_path)
+        with small_batches(spark):
+            index.mapInPandas(run, result).write.mode("append").parquet(found_path)
         asked.unpersist()
 
     order = Window.partitionBy("query_id").orderBy(F.desc(F.round("score", 9)), "doc_id")

@@ -4,11 +4,13 @@ from __future__ import annotations
 
 import random
 import re
+import tracemalloc
 from collections import Counter
 
+import numpy as np
 import pytest
 
-from ledgerspark.llm.collocations import collocations
+from ledgerspark.llm.collocations import LONGEST, SLICE_BITS, SLICES, _phrases, collocations, transform
 
 
 def brute_force(rows, top: int, least: int) -> set[tuple]:
@@ -55,3 +57,16 @@ def test_collocations_equal_brute_force(spark, shard_words, top):
 
 def test_no_documents(spark):
     assert collocations(spark.createDataFrame([], "lang string, text string")).count() == 0
+
+
+def test_memory_follows_the_possible_phrases():
+    rng = np.random.default_rng(5)
+    ids = np.append(0, rng.integers(1, 5000, 200_000)).astype(np.int32)
+    hashes = rng.integers(1, 2 ** 62, 5000)
+    nothing_frequent = [np.zeros(SLICES * SLICE_BITS // 8, np.uint8)] * LONGEST
+    before = transform(ids).tobytes()
+    tracemalloc.start()
+    assert not any(len(counts) for _, counts in _phrases(hashes.tobytes(), before, LONGEST, nothing_frequent))
+    most = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert most < 100 * len(ids)
