@@ -37,6 +37,8 @@ SHARD_WORDS = 1_000_000
 # A phrase's mark has 32 bits: the slice it belongs to and its place there. A slice's bitmap joins places with equal low bits.
 SLICES, PLACES, SLICE_BITS = 1 << 10, 1 << 22, 1 << 16
 MARKS_AT_ONCE = 3_000_000
+# Counts of phrases are sent and added up in blocks of phrases, so many for each language and length.
+BLOCKS = 64
 UNKNOWN_LANGUAGE = "und"
 
 # A-Z become small by bytes.lower(); marks and line breaks end a piece; a tab divides words as a space does.
@@ -203,6 +205,76 @@ def _bitmap(index: DataFrame, length: int, shorter: list[np.ndarray], least: int
     return found.ravel()
 
 
+def _summed(blocks: list[np.ndarray]) -> np.ndarray:
+    """Rows (words..., count) with the counts of equal words added up."""
+    rows = np.concatenate(blocks)
+    rows = rows[np.lexsort(rows[:, :-1].T)]
+    starts = np.flatnonzero(np.append(True, (rows[1:, :-1] != rows[:-1, :-1]).any(axis=1)))
+    return np.column_stack([rows[starts, :-1], np.add.reduceat(rows[:, -1], starts)])
+
+
+def phrase_counts(index: DataFrame, bitmaps: list[np.ndarray]) -> DataFrame:
+    """Rows (lang, length, block, counts): what each task counts of the phrases that pass the bitmaps.
+
+    ``counts`` holds the word hashes and the count of every phrase of the block,
+    so a task returns no more rows for more phrases.
+    """
+    known = index.sparkSession.sparkContext.broadcast(bitmaps)
+
+    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        # A task's shards are added up first: a frequent phrase is in most of them.
+        held: dict[tuple[str, int], list[np.ndarray]] = {}
+
+        def added_up() -> pd.DataFrame:
+            sent = []
+            for (lang, length), found in held.items():
+                rows = _summed(found)
+                block = _marks(list(rows[:, :-1].T)) % BLOCKS
+                rows, ends = rows[np.argsort(block, kind="stable")], np.cumsum(np.bincount(block, minlength=BLOCKS))
+                sent += [(lang, length, k, part.tobytes()) for k, part in enumerate(np.split(rows, ends[:-1])) if len(part)]
+            held.clear()
+            return pd.DataFrame(sent, columns=["lang", "length", "block", "counts"])
+
+        for batch in batches:
+            for lang, hashes, before in zip(batch["lang"], batch["hashes"], batch["before"], strict=True):
+                for found, counts in _phrases(hashes, before, LONGEST, known.value):
+                    if len(found) > 1 and len(counts):
+                        held.setdefault((lang, len(found)), []).append(np.column_stack([*found, counts]))
+                if sum(len(f) for rows in held.values() for f in rows) >= MARKS_AT_ONCE // 3:
+                    yield added_up()
+        yield added_up()
+
+    return index.select("lang", "hashes", "before").mapInPandas(count, "lang string, length int, block int, counts binary")
+
+
+def add_up_blocks(blocks: DataFrame, least: int) -> DataFrame:
+    """Rows (lang, words as hashes, f) of the phrases that occur at least ``least`` times in all ``blocks`` together."""
+
+    def add_up(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        current, held = None, []
+
+        def frequent() -> pd.DataFrame:
+            rows = _summed(held)
+            rows = rows[rows[:, -1] >= least]
+            return pd.DataFrame({"lang": current[0], "words": pd.Series(list(rows[:, :-1]), dtype=object), "f": rows[:, -1]})
+
+        for batch in batches:
+            for *key, counts in zip(batch["lang"], batch["length"], batch["block"], batch["counts"], strict=True):
+                if key != current:
+                    if held:
+                        yield frequent()
+                    current, held = key, []
+                held.append(np.frombuffer(counts, np.int64).reshape(-1, key[1] + 1))
+                if sum(map(len, held)) >= max(MARKS_AT_ONCE // 3, 2 * len(held[0])):
+                    held = [_summed(held)]
+        if held:
+            yield frequent()
+
+    key = ["lang", "length", "block"]
+    return (blocks.repartition(*key).sortWithinPartitions(*key)
+            .mapInPandas(add_up, "lang string, words array<long>, f long"))
+
+
 def frequent_phrases(index: DataFrame, least: int = LEAST_COUNT) -> tuple[DataFrame, DataFrame, DataFrame]:
     """From stored shards: (lang, n), frequent (lang, word, w0) and phrases (lang, words as hashes, f) of each length.
 
@@ -225,32 +297,7 @@ def frequent_phrases(index: DataFrame, least: int = LEAST_COUNT) -> tuple[DataFr
     bitmaps: list[np.ndarray] = []
     for length in range(1, LONGEST + 1):
         bitmaps.append(_bitmap(index, length, bitmaps, least))
-    known = spark.sparkContext.broadcast(bitmaps)
-    key = [f"w{k}" for k in range(LONGEST)]
-
-    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        # A task's shards are added up first: a frequent phrase is in most of them.
-        held: dict[int, list[pd.DataFrame]] = {n: [] for n in range(2, LONGEST + 1)}
-
-        def added_up() -> Iterator[pd.DataFrame]:
-            for n, frames in held.items():
-                if frames:
-                    rows = pd.concat(frames).groupby(["lang", *key[:n]], as_index=False, sort=False)["f"].sum()
-                    yield rows.assign(**dict.fromkeys(key[n:]))
-                    frames.clear()
-
-        for batch in batches:
-            for lang, hashes, before in zip(batch["lang"], batch["hashes"], batch["before"], strict=True):
-                for found, counts in _phrases(hashes, before, LONGEST, known.value):
-                    if len(found) > 1 and len(counts):
-                        held[len(found)].append(pd.DataFrame({"lang": lang, **dict(zip(key, found)), "f": counts}))
-                if sum(len(f) for frames in held.values() for f in frames) >= MARKS_AT_ONCE // 3:
-                    yield from added_up()
-        yield from added_up()
-
-    (index.select("lang", "hashes", "before").mapInPandas(count, f"lang string, {', '.join(f'{k} long' for k in key)}, f long")
-     .groupBy("lang", *key).agg(F.sum("f").alias("f")).where(F.col("f") >= least)
-     .select("lang", F.array_compact(F.array(*key)).alias("words"), "f")
+    (add_up_blocks(phrase_counts(index, bitmaps), least)
      .union(words.select("lang", F.array("w0").alias("words"), "f")).write.parquet(phrases_path))
     phrases = spark.read.parquet(phrases_path).withColumn("length", F.size("words"))
     return totals.groupBy("lang").agg(F.sum("n").alias("n")), words.select("lang", "word", "w0"), phrases

@@ -10,7 +10,8 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from ledgerspark.llm.collocations import LONGEST, SLICE_BITS, SLICES, _phrases, collocations, transform
+from ledgerspark.llm.collocations import (BLOCKS, LONGEST, SLICE_BITS, SLICES, _phrases, add_up_blocks, collocations,
+                                          index_shards, phrase_counts, transform)
 
 
 def brute_force(rows, top: int, least: int) -> set[tuple]:
@@ -70,3 +71,14 @@ def test_memory_follows_the_possible_phrases():
     most = tracemalloc.get_traced_memory()[1]
     tracemalloc.stop()
     assert most < 100 * len(ids)
+
+
+def test_a_task_returns_no_more_rows_for_more_phrases(spark, tmp_path):
+    docs = spark.createDataFrame([("en", " ".join(f"w{k}" for k in range(3000)))] * 8, "lang string, text string")
+    index_shards(docs.repartition(4), 6000).write.parquet(str(tmp_path / "index"))
+    index = spark.read.parquet(str(tmp_path / "index"))
+    everything = [np.full(SLICES * SLICE_BITS // 8, 255, np.uint8)] * LONGEST
+    blocks = phrase_counts(index, everything)
+    assert 0 < blocks.count() <= index.rdd.getNumPartitions() * (LONGEST - 1) * BLOCKS
+    assert add_up_blocks(blocks, 8).where("f = 8").count() == sum(3001 - n for n in range(2, LONGEST + 1))
+    assert add_up_blocks(blocks, 9).count() == 0
